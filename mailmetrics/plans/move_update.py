@@ -175,3 +175,76 @@ def move_update_summary(tables: dict[str, DataFrame], requests: DataFrame, as_of
     periods = spine_periods(as_of, months, mode)
     wide, slots = move_update_frames(spine, tables, periods, mode=mode)
     return move_update_rows(wide, slots, mode)
+
+
+# DuckDB statement of the Move Update scorecard for the queued program-2 requests as of
+# 2024-12-15 (periods 2024-12-01 and 2024-11-01), with exact half-up rounding in integers.
+MOVE_UPDATE_SUMMARY_SQL = """
+WITH units AS (SELECT DISTINCT company_loc_id, program_id FROM summary_requests WHERE program_id = 2),
+months AS (SELECT * FROM (VALUES (0, DATE '2024-12-01'), (1, DATE '2024-11-01')) m(period_offset, period)),
+spine AS (SELECT u.company_loc_id, u.program_id, m.period_offset, m.period FROM units u CROSS JOIN months m),
+chosen AS (
+  SELECT company_loc_id, period, move_update_eligible FROM (
+    SELECT *, row_number() OVER (PARTITION BY company_loc_id, period
+      ORDER BY seamless_eligible ASC NULLS LAST, seamless_scanned ASC NULLS LAST,
+               move_update_eligible ASC NULLS LAST) AS rn
+    FROM combined_totals) WHERE rn = 1),
+ranked AS (
+  SELECT company_loc_id, period, mail_owner_name, coalesce(mu_error_count, 0)::BIGINT AS errors,
+    row_number() OVER (PARTITION BY company_loc_id, period ORDER BY mu_error_count DESC NULLS LAST,
+      mail_owner_crid ASC NULLS LAST, mail_owner_name ASC NULLS LAST) AS owner_rank
+  FROM owner_errors),
+agg AS (
+  SELECT company_loc_id, period, count(*) AS owner_rows, sum(errors) AS total_errors,
+    coalesce(sum(errors) FILTER (WHERE owner_rank > 5), 0) AS other_errors
+  FROM ranked GROUP BY 1, 2),
+wide AS (
+  SELECT s.*, c.move_update_eligible AS eligible, coalesce(a.owner_rows, 0) AS owner_rows,
+    coalesce(a.total_errors, 0)::HUGEINT AS total_errors, coalesce(a.other_errors, 0)::HUGEINT AS other_errors
+  FROM spine s
+  LEFT JOIN chosen c ON c.company_loc_id = s.company_loc_id AND c.period = s.period
+  LEFT JOIN agg a ON a.company_loc_id = s.company_loc_id AND a.period = s.period),
+rated AS (
+  SELECT *, CASE WHEN eligible > 0 THEN (2 * total_errors * 1000000000000 + (eligible * 100)::HUGEINT)
+                                        // (2 * (eligible * 100)::HUGEINT) ELSE 0 END AS rate_units
+  FROM wide),
+costed AS (
+  SELECT *, rate_units::DECIMAL(36,0) * 0.00000001::DECIMAL(9,8) AS error_rate,
+    CASE WHEN rate_units > 50000000 THEN
+      ((2 * (rate_units - 50000000) * 800 * total_errors + rate_units * 100) // (2 * rate_units * 100))
+        ::DECIMAL(36,0) * 0.01::DECIMAL(3,2)
+    ELSE 0 END AS excess_cost
+  FROM rated),
+main AS (
+  SELECT c.company_loc_id, c.program_id, c.period, v.category_id, v.summary_value, v.summary_pct,
+    NULL::VARCHAR AS summary_owner
+  FROM costed c, LATERAL (VALUES
+    (10, c.eligible::DECIMAL(24,8), NULL::DECIMAL(18,2)),
+    (13, c.owner_rows::DECIMAL(24,8), NULL),
+    (20, CASE WHEN c.total_errors = 0 THEN 0 ELSE c.other_errors END::DECIMAL(24,8),
+         CASE WHEN c.total_errors = 0 THEN NULL ELSE
+           ((2 * c.other_errors * 10000 + c.total_errors) // (2 * c.total_errors))::DECIMAL(36,0)
+             * 0.01::DECIMAL(3,2) END),
+    (11, c.total_errors::DECIMAL(24,8), NULL),
+    (12, CASE WHEN c.total_errors = 0 THEN 0 ELSE c.error_rate END::DECIMAL(24,8), NULL),
+    (14, CASE WHEN c.total_errors = 0 THEN 0 ELSE c.excess_cost END::DECIMAL(24,8), NULL)
+  ) v(category_id, summary_value, summary_pct)),
+slots AS (
+  SELECT c.company_loc_id, c.program_id, c.period, 14 + k.slot AS category_id,
+    CASE WHEN c.total_errors = 0 THEN 0 WHEN r.owner_rank IS NOT NULL THEN r.errors ELSE 0 END::DECIMAL(24,8)
+      AS summary_value,
+    CASE WHEN c.total_errors = 0 THEN NULL
+         WHEN r.owner_rank IS NOT NULL THEN
+           ((2 * r.errors::HUGEINT * 10000 + c.total_errors) // (2 * c.total_errors))::DECIMAL(36,0)
+             * 0.01::DECIMAL(3,2)
+         ELSE 0 END::DECIMAL(18,2) AS summary_pct,
+    CASE WHEN c.total_errors = 0 THEN NULL WHEN r.owner_rank IS NOT NULL THEN r.mail_owner_name
+         ELSE '' END AS summary_owner
+  FROM costed c CROSS JOIN (VALUES (1), (2), (3), (4), (5)) k(slot)
+  LEFT JOIN ranked r ON r.company_loc_id = c.company_loc_id AND r.period = c.period AND r.owner_rank = k.slot)
+SELECT company_loc_id, program_id, period, category_id::INTEGER AS category_id,
+  summary_value::DECIMAL(24,8) AS summary_value, summary_pct::DECIMAL(18,2) AS summary_pct, summary_owner
+FROM main UNION ALL
+SELECT company_loc_id, program_id, period, category_id::INTEGER, summary_value, summary_pct, summary_owner
+FROM slots
+"""

@@ -104,3 +104,75 @@ def seamless_summary(tables: dict[str, DataFrame], requests: DataFrame, as_of,
     periods = spine_periods(as_of, months, mode)
     wide = seamless_wide(spine, tables, periods, mode=mode)
     return summary_layout(seamless_rows(wide))
+
+
+# DuckDB statement of the Seamless scorecard for the queued requests as of 2024-12-15
+# (periods 2024-12-01 and 2024-11-01), with exact half-up rounding in integers.
+SEAMLESS_SUMMARY_SQL = """
+WITH units AS (
+  SELECT DISTINCT company_loc_id, program_id FROM summary_requests
+  WHERE program_id IS NOT NULL AND program_id <> 2),
+months AS (SELECT * FROM (VALUES (0, DATE '2024-12-01'), (1, DATE '2024-11-01')) m(period_offset, period)),
+spine AS (SELECT u.company_loc_id, u.program_id, m.period_offset, m.period FROM units u CROSS JOIN months m),
+chosen AS (
+  SELECT company_loc_id, period, seamless_eligible, seamless_scanned FROM (
+    SELECT *, row_number() OVER (PARTITION BY company_loc_id, period
+      ORDER BY seamless_eligible ASC NULLS LAST, seamless_scanned ASC NULLS LAST,
+               move_update_eligible ASC NULLS LAST) AS rn
+    FROM combined_totals) WHERE rn = 1),
+mailed AS (
+  SELECT company_loc_id, period,
+    count(*) FILTER (WHERE statement_piece_count >= job_piece_count) AS paid,
+    count(*) FILTER (WHERE statement_piece_count = 0 OR statement_piece_count IS NULL) AS unpaid,
+    count(*) FILTER (WHERE statement_piece_count > 0 AND statement_piece_count < job_piece_count) AS partly_paid
+  FROM mailed_errors GROUP BY company_loc_id, period),
+kul AS (SELECT company_loc_id, period, count(*) AS n FROM kul_errors GROUP BY 1, 2),
+r93 AS (SELECT company_loc_id, period, count(*) AS n FROM redirect93_errors GROUP BY 1, 2),
+unm AS (SELECT company_loc_id, period, count(*) AS n FROM unmatched_errors GROUP BY 1, 2),
+wide AS (
+  SELECT s.company_loc_id, s.program_id, s.period_offset, s.period,
+    c.seamless_eligible AS eligible, c.seamless_scanned AS scanned,
+    coalesce(m.paid, 0) AS paid, coalesce(k.n, 0) AS kul, coalesce(r.n, 0) AS r93,
+    coalesce(m.unpaid, 0) AS unpaid, coalesce(m.partly_paid, 0) AS partly_paid, coalesce(u.n, 0) AS unm
+  FROM spine s
+  LEFT JOIN chosen c ON c.company_loc_id = s.company_loc_id AND c.period = s.period
+  LEFT JOIN mailed m ON m.company_loc_id = s.company_loc_id AND m.period = s.period
+  LEFT JOIN kul k ON k.company_loc_id = s.company_loc_id AND k.period = s.period
+  LEFT JOIN r93 r ON r.company_loc_id = s.company_loc_id AND r.period = s.period
+  LEFT JOIN unm u ON u.company_loc_id = s.company_loc_id AND u.period = s.period),
+totals AS (SELECT *, paid + r93 + unpaid + partly_paid + unm AS total_errors FROM wide),
+rated AS (
+  SELECT *, CASE WHEN eligible > 0 THEN
+      ((2 * total_errors::HUGEINT * 1000000 + (eligible * 100)::HUGEINT)
+        // (2 * (eligible * 100)::HUGEINT))::DECIMAL(36,0) * 0.01::DECIMAL(3,2)
+    ELSE 0 END AS error_rate
+  FROM totals)
+SELECT r.company_loc_id, r.program_id, r.period, v.category_id::INTEGER AS category_id,
+  v.summary_value::DECIMAL(24,8) AS summary_value, NULL::DECIMAL(18,2) AS summary_pct,
+  NULL::VARCHAR AS summary_owner
+FROM rated r, LATERAL (VALUES
+  (22, r.eligible::DECIMAL(24,8)), (1, r.scanned::DECIMAL(24,8)), (4, r.paid::DECIMAL(24,8)),
+  (5, r.kul::DECIMAL(24,8)), (6, r.r93::DECIMAL(24,8)), (7, r.unpaid::DECIMAL(24,8)),
+  (8, r.partly_paid::DECIMAL(24,8)), (9, r.unm::DECIMAL(24,8)),
+  (2, r.total_errors::DECIMAL(24,8)), (3, r.error_rate::DECIMAL(24,8))) v(category_id, summary_value)
+"""
+
+# The legacy Seamless rows as of 2024-01-15: the first pass reads 2023-01-01 (year of
+# December, month of January) and the second 2023-12-01; a pass without a positive
+# eligible count keeps the rate of the pass before it.
+SEAMLESS_SUMMARY_AS_WRITTEN_SQL = (
+    SEAMLESS_SUMMARY_SQL
+    .replace("(VALUES (0, DATE '2024-12-01'), (1, DATE '2024-11-01'))",
+             "(VALUES (0, DATE '2023-01-01'), (1, DATE '2023-12-01'))")
+    .replace("""rated AS (
+  SELECT *, CASE WHEN eligible > 0 THEN""", """fresh AS (
+  SELECT *, CASE WHEN eligible > 0 THEN""")
+    .replace("""    ELSE 0 END AS error_rate
+  FROM totals)""", """    END AS fresh_rate
+  FROM totals),
+rated AS (
+  SELECT *, coalesce(last_value(fresh_rate IGNORE NULLS) OVER (
+      PARTITION BY company_loc_id, program_id ORDER BY period_offset
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS error_rate
+  FROM fresh)""")
+)
