@@ -12,12 +12,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mailmetrics.plans import move_update, seamless
+from mailmetrics.operators import keys as keyops
+from mailmetrics.plans import accounts, contacts, move_update, purge, refresh, requests, seamless
+from mailmetrics.session import new_run_dir
+from mailmetrics.sources.files import stage_table, write_once
 from mailmetrics.sources.tables import load_tables
 
 AS_OF = dt.date(2024, 12, 15)
 LEGACY_AS_OF = dt.date(2024, 1, 15)
+HISTORY_START = dt.date(2023, 1, 1)
+HISTORY_END = dt.date(2024, 12, 1)
 
 SUMMARY_INPUTS = ["summary_requests", "combined_totals", "mailed_errors", "kul_errors",
                   "redirect93_errors", "unmatched_errors", "owner_errors"]
@@ -49,3 +55,155 @@ def move_update_summary_as_written(spark: SparkSession, data_dir: str) -> DataFr
     """Move Update rows as the legacy loop wrote them, as of 2024-01-15."""
     t = _tables(spark, data_dir, SUMMARY_INPUTS)
     return move_update.move_update_summary(t, t["summary_requests"], LEGACY_AS_OF, mode="as_written")
+
+
+def refresh_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete/Incomplete status and branch of every queued request."""
+    return requests.refresh_status(_tables(spark, data_dir, ["summary_requests"])["summary_requests"])
+
+
+def request_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queue collapsed into distinct (location, program) work units."""
+    return requests.request_dedup(_tables(spark, data_dir, ["summary_requests"])["summary_requests"])
+
+
+def unknown_location_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests naming a location that no feed knows."""
+    t = _tables(spark, data_dir, SUMMARY_INPUTS)
+    return requests.unknown_location_requests(t["summary_requests"], t)
+
+
+def reporting_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two reporting months of every request with a program."""
+    return requests.reporting_periods(_tables(spark, data_dir, ["summary_requests"])["summary_requests"])
+
+
+def reporting_periods_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting months as the legacy procedure derived them."""
+    return requests.reporting_periods(_tables(spark, data_dir, ["summary_requests"])["summary_requests"],
+                                      mode="as_written")
+
+
+def summary_reference_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecards for the queue as of 2024-12-15, appended to an export in the stored layout."""
+    t = _tables(spark, data_dir, SUMMARY_INPUTS)
+    run = new_run_dir(spark, "summary_reference_layout")
+    rows = refresh.summary_rows(t, t["summary_requests"], AS_OF)
+    return refresh.export_reference_layout(rows, f"{run}/batch", f"{run}/export")
+
+
+def summary_all_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both scorecards for every known location as of 2024-12-15, stored by period."""
+    t = _tables(spark, data_dir, SUMMARY_INPUTS)
+    return refresh.summary_all_locations(t, AS_OF, new_run_dir(spark, "summary_all_locations"))
+
+
+def summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full scorecard history, 2023-01 to 2024-12, for every known location."""
+    t = _tables(spark, data_dir, SUMMARY_INPUTS)
+    return refresh.summary_backfill(t, HISTORY_START, HISTORY_END, new_run_dir(spark, "summary_backfill"))
+
+
+ACCOUNT_INPUTS = ["company", "company_crid", "incident", "incident_document", "known_undocumented_mail"]
+PURGE_IDS = (44,)
+
+
+def email_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All company emails, newest company first, as one contact string."""
+    return contacts.email_list(_tables(spark, data_dir, ["company"])["company"])
+
+
+def email_list_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contact string as the legacy procedure built it (NULL on any NULL email)."""
+    return contacts.email_list(_tables(spark, data_dir, ["company"])["company"], mode="as_written")
+
+
+def _purge(spark: SparkSession, data_dir: str, job: str):
+    t = _tables(spark, data_dir, ACCOUNT_INPUTS)
+    return purge.purge_company(t, PURGE_IDS, new_run_dir(spark, job))
+
+
+def purge_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge company 44; rows before, deleted and after per account table."""
+    return _purge(spark, data_dir, "purge_company")[0]
+
+
+def purge_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frozen (company, CRID) key set of a purge of company 44."""
+    t = _tables(spark, data_dir, ["company", "company_crid"])
+    keys = keyops.purge_keys(t["company"], t["company_crid"], purge.ids_frame(spark, PURGE_IDS))
+    return stage_table(keys, f"{new_run_dir(spark, 'purge_keys')}/keys")
+
+
+def purge_company_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company table after purging company 44."""
+    return _purge(spark, data_dir, "purge_company_rows")[1]["company"]
+
+
+def purge_company_crid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CRID table after purging company 44."""
+    return _purge(spark, data_dir, "purge_company_crid_rows")[1]["company_crid"]
+
+
+def purge_incident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incident table after purging company 44."""
+    return _purge(spark, data_dir, "purge_incident_rows")[1]["incident"]
+
+
+def purge_document_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incident-document table after purging company 44."""
+    return _purge(spark, data_dir, "purge_document_rows")[1]["incident_document"]
+
+
+def purge_kul_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known-undocumented-mail table after purging company 44."""
+    return _purge(spark, data_dir, "purge_kul_rows")[1]["known_undocumented_mail"]
+
+
+def purge_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company, what purging it alone would delete."""
+    return purge.purge_impact(_tables(spark, data_dir, ACCOUNT_INPUTS))
+
+
+def purge_company_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge every company whose id is a multiple of 7 in one pass; per-company report.
+
+    The multiple-of-7 rule only chooses which companies to purge; every table is read whole.
+    """
+    t = _tables(spark, data_dir, ACCOUNT_INPUTS)
+    chosen = t["company"].select("company_id").where(F.col("company_id") % 7 == 0)
+    return purge.purge_company_batch(t, chosen, new_run_dir(spark, "purge_company_batch"))[0]
+
+
+def rewrite_document_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents moved to the production folder ('Suppdoc' -> 'SuppdocPRO'), written anew."""
+    doc = _tables(spark, data_dir, ["incident_document"])["incident_document"]
+    return write_once(purge.rewrite_directory(doc), new_run_dir(spark, "rewrite_document_directory"))
+
+
+def restore_document_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents moved back ('SuppdocPRO' -> 'Suppdoc'), written anew."""
+    doc = _tables(spark, data_dir, ["incident_document"])["incident_document"]
+    return write_once(purge.rewrite_directory(doc, "SuppdocPRO", "Suppdoc"),
+                      new_run_dir(spark, "restore_document_directory"))
+
+
+def orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account rows whose parent reference dangles."""
+    return accounts.orphan_accounts(_tables(spark, data_dir, ACCOUNT_INPUTS))
+
+
+def kul_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known-undocumented-mail reports per company."""
+    return accounts.kul_by_company(_tables(spark, data_dir, ["company_crid", "known_undocumented_mail"]))
+
+
+def document_storage_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and bytes per company."""
+    return accounts.document_storage_by_company(
+        _tables(spark, data_dir, ["company_crid", "incident", "incident_document"]))
+
+
+def owner_errors_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move Update errors charged to each company through its CRIDs."""
+    return accounts.owner_errors_by_company(_tables(spark, data_dir, ["company_crid", "owner_errors"]))

@@ -162,7 +162,8 @@ def _slot_category(value, pct, owner):
 
 
 def move_update_summary(tables: dict[str, DataFrame], requests: DataFrame, as_of,
-                        months: int = 2, mode: str = "corrected") -> DataFrame:
+                        months: int = 2, mode: str = "corrected",
+                     scope_locations: bool = True) -> DataFrame:
     """Move Update category rows for every requested location with program 2.
 
     ``mode='as_written'`` reproduces the legacy loop: slots used only while the owner
@@ -173,7 +174,7 @@ def move_update_summary(tables: dict[str, DataFrame], requests: DataFrame, as_of
     units = summary_requests(requests, "move_update")
     spine = reporting_spine(units, as_of, months, mode)
     periods = spine_periods(as_of, months, mode)
-    wide, slots = move_update_frames(spine, tables, periods, mode=mode)
+    wide, slots = move_update_frames(spine, tables, periods, scope_locations, mode=mode)
     return move_update_rows(wide, slots, mode)
 
 

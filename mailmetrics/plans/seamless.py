@@ -91,7 +91,8 @@ def seamless_rows(wide: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 
 def seamless_summary(tables: dict[str, DataFrame], requests: DataFrame, as_of,
-                     months: int = 2, mode: str = "corrected") -> DataFrame:
+                     months: int = 2, mode: str = "corrected",
+                     scope_locations: bool = True) -> DataFrame:
     """Seamless category rows for every requested (location, non-2 program) pair.
 
     ``requests`` needs ``company_loc_id`` and ``program_id``; pairs are deduplicated
@@ -102,7 +103,7 @@ def seamless_summary(tables: dict[str, DataFrame], requests: DataFrame, as_of,
     units = summary_requests(requests, "seamless")
     spine = reporting_spine(units, as_of, months, mode)
     periods = spine_periods(as_of, months, mode)
-    wide = seamless_wide(spine, tables, periods, mode=mode)
+    wide = seamless_wide(spine, tables, periods, scope_locations, mode=mode)
     return summary_layout(seamless_rows(wide))
 
 

@@ -95,3 +95,62 @@ def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
     missing = [f for f in target.schema.fields if f.name not in rows.columns]
     filled = rows.select(*rows.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
     return target.unionByName(filled.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns]))
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small marker file (Spark's readers skip names starting with '_')."""
+    jvm = spark.sparkContext._jvm
+    p, fs = _hadoop_path(spark, path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        line = reader.readLine()
+    finally:
+        reader.close()
+    return (line or "").strip()
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Commit ``df`` to ``path`` exactly once and return the committed table.
+
+    Each attempt writes into its own ``attempt-<id>`` folder; the completion marker,
+    written last, names the attempt that counts. A rerun after a stop finds no marker,
+    writes a new attempt and never reads the unfinished one, so no row is duplicated;
+    a rerun after success returns the committed table unchanged.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    folder = path.rstrip("/")
+    if has_marker(spark, folder):
+        return spark.read.parquet(f"{folder}/{read_marker(spark, f'{folder}/{MARKER}')}")
+    attempt = f"attempt-{uuid.uuid4().hex}"
+    write_table(df, f"{folder}/{attempt}", partition_by=partition_by, marker=False)
+    write_marker(spark, folder, text=attempt)
+    return spark.read.parquet(f"{folder}/{attempt}")
+
+
+def committed_path(spark: SparkSession, path: str) -> str | None:
+    """The attempt folder a :func:`write_once` marker names, or None if not committed."""
+    folder = path.rstrip("/")
+    if not has_marker(spark, folder):
+        return None
+    return f"{folder}/{read_marker(spark, f'{folder}/{MARKER}')}"
+
+
+def write_tables_once(frames: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """Commit several tables under one folder with a single marker written last.
+
+    There is no transaction across tables; readers treat the folder as present only
+    once the marker exists, and the marker names the attempt that holds all tables.
+    """
+    import uuid
+
+    spark = next(iter(frames.values())).sparkSession
+    folder = path.rstrip("/")
+    if not has_marker(spark, folder):
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        for name, df in frames.items():
+            write_table(df, f"{folder}/{attempt}/{name}", marker=False)
+        write_marker(spark, folder, text=attempt)
+    base = committed_path(spark, folder)
+    return {name: spark.read.parquet(f"{base}/{name}") for name in frames}
