@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailmetrics.operators import keys as keyops
-from mailmetrics.plans import accounts, contacts, move_update, purge, refresh, requests, seamless
+from mailmetrics.plans import (
+    accounts, contacts, forecast, move_update, owners, purge, quality, refresh, reports, requests,
+    restatement, seamless,
+)
 from mailmetrics.session import new_run_dir
 from mailmetrics.sources.files import stage_table, write_once
 from mailmetrics.sources.tables import load_tables
@@ -24,6 +27,8 @@ AS_OF = dt.date(2024, 12, 15)
 LEGACY_AS_OF = dt.date(2024, 1, 15)
 HISTORY_START = dt.date(2023, 1, 1)
 HISTORY_END = dt.date(2024, 12, 1)
+RESTATED_MONTH = dt.date(2024, 11, 1)
+RESTATED_CUTOFF = dt.date(2024, 12, 1)
 
 SUMMARY_INPUTS = ["summary_requests", "combined_totals", "mailed_errors", "kul_errors",
                   "redirect93_errors", "unmatched_errors", "owner_errors"]
@@ -207,3 +212,139 @@ def document_storage_by_company(spark: SparkSession, data_dir: str) -> DataFrame
 def owner_errors_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move Update errors charged to each company through its CRIDs."""
     return accounts.owner_errors_by_company(_tables(spark, data_dir, ["company_crid", "owner_errors"]))
+
+
+REPORT_FEEDS = ["combined_totals", "mailed_errors", "kul_errors", "redirect93_errors",
+                "unmatched_errors", "owner_errors"]
+
+
+def chosen_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals row used per location-month, with how many competed."""
+    return reports.chosen_totals(_tables(spark, data_dir, ["combined_totals"])["combined_totals"])
+
+
+def seamless_scorecard_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seamless figures per location-month with totals, one wide row each."""
+    return reports.seamless_scorecard_wide(_tables(spark, data_dir, REPORT_FEEDS))
+
+
+def move_update_scorecard_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move Update figures per location-month with any input, one wide row each."""
+    return reports.move_update_scorecard_wide(_tables(spark, data_dir, REPORT_FEEDS))
+
+
+def location_error_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly Seamless error rate per location and its change from the month before."""
+    return reports.location_error_history(_tables(spark, data_dir, REPORT_FEEDS))
+
+
+def worst_seamless_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's ten locations with the highest Seamless error rate."""
+    return reports.worst_seamless_locations(_tables(spark, data_dir, REPORT_FEEDS))
+
+
+def top_owners_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's twenty owners with most Move Update errors."""
+    return reports.top_owners_overall(_tables(spark, data_dir, ["owner_errors"]))
+
+
+def move_update_cost_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly Move Update errors, eligible pieces, breaches and excess cost."""
+    return reports.move_update_cost_by_month(_tables(spark, data_dir, REPORT_FEEDS))
+
+
+def owner_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner CRIDs reported under more than one name."""
+    return reports.owner_name_conflicts(_tables(spark, data_dir, ["owner_errors"])["owner_errors"])
+
+
+def owner_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner CRIDs listed more than once in a location-month."""
+    return reports.owner_duplicate_rows(_tables(spark, data_dir, ["owner_errors"])["owner_errors"])
+
+
+def duplicate_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location-months with several totals rows."""
+    return reports.duplicate_totals_report(_tables(spark, data_dir, ["combined_totals"])["combined_totals"])
+
+
+def orphan_error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error rows of location-months without a totals row."""
+    return reports.orphan_error_rows(_tables(spark, data_dir, REPORT_FEEDS))
+
+
+def mail_class_error_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment buckets per month and normalised mail class."""
+    return reports.mail_class_error_mix(_tables(spark, data_dir, ["mailed_errors"])["mailed_errors"])
+
+
+def payment_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment buckets per location-month, with overlaps and gaps."""
+    return reports.payment_bucket_counts(_tables(spark, data_dir, ["mailed_errors"])["mailed_errors"])
+
+
+def error_counts_by_location_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the four error feeds per location-month."""
+    return reports.error_counts_by_location_period(_tables(spark, data_dir, REPORT_FEEDS))
+
+
+def owner_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every owner row ranked within its location-month."""
+    return reports.owner_ranking(_tables(spark, data_dir, ["owner_errors"])["owner_errors"])
+
+
+def top_owner_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five owner slots per location-month."""
+    return reports.top_owner_slots(_tables(spark, data_dir, ["owner_errors"])["owner_errors"])
+
+
+def top_and_other_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the five top owner rows and of the rest per location-month."""
+    return reports.top_and_other(_tables(spark, data_dir, ["owner_errors"])["owner_errors"])
+
+
+def load_summary_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schema-checked read of the six feeds with volume and dirt figures."""
+    return quality.load_summary_inputs(_tables(spark, data_dir, REPORT_FEEDS))
+
+
+def quarantine_error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that can never count, set aside per feed and reason."""
+    t = _tables(spark, data_dir, REPORT_FEEDS)
+    return quality.quarantine_error_rows(t, new_run_dir(spark, "quarantine_error_rows"))[0]
+
+
+def late_error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows loaded after their month left the refresh window."""
+    return quality.late_error_rows(_tables(spark, data_dir, REPORT_FEEDS))
+
+
+def approx_load_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate load-delay percentiles per feed."""
+    return quality.approx_load_delay_quantiles(_tables(spark, data_dir, REPORT_FEEDS))
+
+
+def approx_distinct_owner_crids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct owner CRIDs per month."""
+    return quality.approx_distinct_owner_crids(_tables(spark, data_dir, REPORT_FEEDS))
+
+
+def approx_heavy_owner_crids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner CRIDs with a large share of mailed errors."""
+    return quality.heavy_owner_crids(_tables(spark, data_dir, ["mailed_errors"])["mailed_errors"])
+
+
+def owner_crid_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner CRIDs grouped through shared names."""
+    return owners.owner_crid_components(_tables(spark, data_dir, ["owner_errors"])["owner_errors"])
+
+
+def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """November 2024 values as known on 1 December versus now."""
+    return restatement.restatement_diff(_tables(spark, data_dir, REPORT_FEEDS), RESTATED_MONTH, RESTATED_CUTOFF)
+
+
+def allowance_breach_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """December 2024 breach probability per location, learned from the months before."""
+    return forecast.allowance_breach_forecast(_tables(spark, data_dir, REPORT_FEEDS),
+                                              RESTATED_MONTH, RESTATED_CUTOFF)
