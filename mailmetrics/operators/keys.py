@@ -30,14 +30,14 @@ def delete_by_keys(df: DataFrame, keys: DataFrame, on: str, key_col: str | None
     """Rows of ``df`` whose ``on`` value is not among ``keys[key_col]``; NULL keys survive."""
     key_col = key_col or on
     k = keys.select(F.col(key_col).alias(on)).where(F.col(on).isNotNull()).distinct()
-    return df.join(k, on, "left_anti")
+    return df.join(k, on, "left_anti").select(*df.columns)
 
 
 def children_of(child: DataFrame, keys: DataFrame, on: str, key_col: str | None = None) -> DataFrame:
     """Rows of ``child`` whose ``on`` value is among the keys."""
     key_col = key_col or on
     k = keys.select(F.col(key_col).alias(on)).where(F.col(on).isNotNull()).distinct()
-    return child.join(k, on, "left_semi")
+    return child.join(k, on, "left_semi").select(*child.columns)
 
 
 def delete_via_parent(child: DataFrame, parent: DataFrame, keys: DataFrame,

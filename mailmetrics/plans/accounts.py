@@ -84,3 +84,48 @@ def owner_errors_by_company(tables: dict[str, DataFrame]) -> DataFrame:
                  F.sum("total_errors").cast("long").alias("total_errors"),
                  F.count_distinct("company_loc_id").alias("locations"),
                  F.min("period").alias("first_period"), F.max("period").alias("last_period")))
+
+
+# DuckDB: child rows whose non-NULL parent reference dangles.
+ORPHAN_ACCOUNTS_SQL = """
+SELECT 'company_crid' AS table_name, company_crid_id AS row_id, company_id AS missing_id FROM company_crid x
+WHERE company_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM company p WHERE p.company_id = x.company_id)
+UNION ALL
+SELECT 'incident', incident_id, company_crid_id FROM incident x
+WHERE company_crid_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM company_crid p WHERE p.company_crid_id = x.company_crid_id)
+UNION ALL
+SELECT 'incident_document', document_id, incident_id FROM incident_document x
+WHERE incident_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM incident p WHERE p.incident_id = x.incident_id)
+UNION ALL
+SELECT 'known_undocumented_mail', kul_id, company_crid_id FROM known_undocumented_mail x
+WHERE company_crid_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM company_crid p WHERE p.company_crid_id = x.company_crid_id)
+"""
+
+# DuckDB: known-undocumented-mail reports per company, unattributable ones under NULL.
+KUL_BY_COMPANY_SQL = """
+SELECT cc.company_id, count(*) AS reports, sum(m.piece_count) AS pieces,
+  count(DISTINCT m.company_crid_id) AS crids, min(m.period) AS first_period, max(m.period) AS last_period
+FROM known_undocumented_mail m LEFT JOIN company_crid cc ON cc.company_crid_id = m.company_crid_id
+GROUP BY cc.company_id
+"""
+
+# DuckDB: documents and bytes per company through incident and CRID.
+DOCUMENT_STORAGE_BY_COMPANY_SQL = """
+SELECT cc.company_id, count(*) AS documents, coalesce(sum(d.size_bytes), 0) AS total_bytes,
+  count(DISTINCT d.incident_id) AS incidents, max(d.uploaded_at) AS last_uploaded_at
+FROM incident_document d
+LEFT JOIN incident i ON i.incident_id = d.incident_id
+LEFT JOIN company_crid cc ON cc.company_crid_id = i.company_crid_id
+GROUP BY cc.company_id
+"""
+
+# DuckDB: Move Update errors charged to companies whose CRID equals the owner CRID.
+OWNER_ERRORS_BY_COMPANY_SQL = """
+WITH crids AS (SELECT DISTINCT company_id, crid FROM company_crid WHERE company_id IS NOT NULL)
+SELECT c.company_id, count(*) AS owner_rows, coalesce(sum(o.mu_error_count), 0) AS total_errors,
+  count(DISTINCT o.company_loc_id) AS locations, min(o.period) AS first_period, max(o.period) AS last_period
+FROM owner_errors o JOIN crids c ON c.crid = o.mail_owner_crid
+GROUP BY c.company_id
+"""

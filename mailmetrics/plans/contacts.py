@@ -36,3 +36,17 @@ def email_list(company: DataFrame, seed: str | None = "", max_length: int | None
                                               F.length(value).cast("string"))).cast("string")
                        ).otherwise(value)
     return grouped.select(*by, value.alias("email_list"))
+
+
+# DuckDB: non-NULL emails, each followed by ';', highest company id first, then the '' seed.
+EMAIL_LIST_SQL = """
+SELECT coalesce(string_agg(company_email || ';', '' ORDER BY company_id DESC), '') || '' AS email_list
+FROM company
+"""
+
+# DuckDB: as above, but NULL as soon as one email is NULL.
+EMAIL_LIST_AS_WRITTEN_SQL = """
+SELECT CASE WHEN count(*) FILTER (WHERE company_email IS NULL) > 0 THEN NULL
+  ELSE coalesce(string_agg(company_email || ';', '' ORDER BY company_id DESC), '') || '' END AS email_list
+FROM company
+"""

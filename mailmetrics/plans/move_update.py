@@ -178,11 +178,12 @@ def move_update_summary(tables: dict[str, DataFrame], requests: DataFrame, as_of
     return move_update_rows(wide, slots, mode)
 
 
-# DuckDB statement of the Move Update scorecard for the queued program-2 requests as of
-# 2024-12-15 (periods 2024-12-01 and 2024-11-01), with exact half-up rounding in integers.
-MOVE_UPDATE_SUMMARY_SQL = """
-WITH units AS (SELECT DISTINCT company_loc_id, program_id FROM summary_requests WHERE program_id = 2),
-months AS (SELECT * FROM (VALUES (0, DATE '2024-12-01'), (1, DATE '2024-11-01')) m(period_offset, period)),
+# DuckDB statements of Move Update scorecards. The template takes the work units
+# (location, program) and the months (offset, period); rounding is exact half up
+# in integers.
+MOVE_UPDATE_SQL_TEMPLATE = """
+WITH units AS ({units}),
+months AS (SELECT * FROM (VALUES {months}) m(period_offset, period)),
 spine AS (SELECT u.company_loc_id, u.program_id, m.period_offset, m.period FROM units u CROSS JOIN months m),
 chosen AS (
   SELECT company_loc_id, period, move_update_eligible FROM (
@@ -249,3 +250,10 @@ FROM main UNION ALL
 SELECT company_loc_id, program_id, period, category_id::INTEGER, summary_value, summary_pct, summary_owner
 FROM slots
 """
+
+# Queued requests routed to Move Update: distinct locations with program 2.
+QUEUED_MOVE_UPDATE_UNITS = "SELECT DISTINCT company_loc_id, program_id FROM summary_requests WHERE program_id = 2"
+
+# The Move Update scorecard for the queued requests as of 2024-12-15.
+MOVE_UPDATE_SUMMARY_SQL = MOVE_UPDATE_SQL_TEMPLATE.format(
+    units=QUEUED_MOVE_UPDATE_UNITS, months="(0, DATE '2024-12-01'), (1, DATE '2024-11-01')")

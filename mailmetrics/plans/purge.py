@@ -156,3 +156,68 @@ def rewrite_directory(document: DataFrame, old: str = "Suppdoc", new: str = "Sup
     cols = [F.replace(F.col("directory"), F.lit(old), F.lit(new)).alias("directory")
             if c == "directory" else F.col(c) for c in document.columns]
     return document.select(*cols)
+
+
+# DuckDB: the frozen key set of a purge of company 44.
+PURGE_KEYS_SQL = """
+SELECT cc.company_id, cc.company_crid_id FROM company_crid cc
+WHERE cc.company_id IN (44) AND EXISTS (SELECT 1 FROM company c WHERE c.company_id = cc.company_id)
+"""
+
+_KEYS = f"keys AS ({PURGE_KEYS_SQL})"
+
+# DuckDB: the account tables after purging company 44.
+PURGE_COMPANY_ROWS_SQL = f"""WITH {_KEYS}
+SELECT * FROM company c WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.company_id = c.company_id)
+"""
+PURGE_COMPANY_CRID_ROWS_SQL = f"""WITH {_KEYS}
+SELECT * FROM company_crid cc WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.company_id = cc.company_id)
+"""
+PURGE_INCIDENT_ROWS_SQL = f"""WITH {_KEYS}
+SELECT * FROM incident i WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.company_crid_id = i.company_crid_id)
+"""
+PURGE_DOCUMENT_ROWS_SQL = f"""WITH {_KEYS}
+SELECT * FROM incident_document d WHERE NOT EXISTS (
+  SELECT 1 FROM incident i JOIN keys k ON k.company_crid_id = i.company_crid_id WHERE i.incident_id = d.incident_id)
+"""
+PURGE_KUL_ROWS_SQL = f"""WITH {_KEYS}
+SELECT * FROM known_undocumented_mail m
+WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.company_crid_id = m.company_crid_id)
+"""
+
+# DuckDB: rows before, deleted and after per table for a purge of company 44.
+PURGE_COMPANY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_before, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM ({q})) AS rows_deleted, "
+    f"(SELECT count(*) FROM ({q})) AS rows_after"
+    for t, q in [("company", PURGE_COMPANY_ROWS_SQL), ("company_crid", PURGE_COMPANY_CRID_ROWS_SQL),
+                 ("incident", PURGE_INCIDENT_ROWS_SQL), ("incident_document", PURGE_DOCUMENT_ROWS_SQL),
+                 ("known_undocumented_mail", PURGE_KUL_ROWS_SQL)])
+
+_REACH = """
+SELECT c.company_id,
+  (SELECT count(*) FROM company_crid cc WHERE cc.company_id = c.company_id) AS crids,
+  (SELECT count(*) FROM incident i JOIN company_crid cc ON cc.company_crid_id = i.company_crid_id
+   WHERE cc.company_id = c.company_id) AS incidents,
+  (SELECT count(*) FROM incident_document d JOIN incident i ON i.incident_id = d.incident_id
+   JOIN company_crid cc ON cc.company_crid_id = i.company_crid_id WHERE cc.company_id = c.company_id) AS documents,
+  (SELECT count(*) FROM known_undocumented_mail m JOIN company_crid cc ON cc.company_crid_id = m.company_crid_id
+   WHERE cc.company_id = c.company_id) AS kul_reports
+FROM company c
+"""
+
+# DuckDB: per company, what purging it alone would delete.
+PURGE_IMPACT_SQL = f"SELECT *, crids > 0 AS company_deleted FROM ({_REACH})"
+
+# DuckDB: per company whose id is a multiple of 7, what the batch purge deleted.
+PURGE_COMPANY_BATCH_SQL = f"SELECT *, crids > 0 AS company_deleted FROM ({_REACH}) WHERE company_id % 7 = 0"
+
+# DuckDB: document directories moved to, and back from, the production folder.
+REWRITE_DOCUMENT_DIRECTORY_SQL = """
+SELECT document_id, incident_id, replace(directory, 'Suppdoc', 'SuppdocPRO') AS directory,
+  file_name, size_bytes, uploaded_at FROM incident_document
+"""
+RESTORE_DOCUMENT_DIRECTORY_SQL = """
+SELECT document_id, incident_id, replace(directory, 'SuppdocPRO', 'Suppdoc') AS directory,
+  file_name, size_bytes, uploaded_at FROM incident_document
+"""

@@ -161,3 +161,44 @@ def _token() -> str:
     import uuid
     return uuid.uuid4().hex[:12]
 
+
+
+def _union_sql(statements: list[str]) -> str:
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({s})" for s in statements)
+
+
+# DuckDB: every non-NULL location that any of the six summary feeds mentions.
+KNOWN_LOCATIONS_SQL = "\nUNION\n".join(
+    f"SELECT company_loc_id FROM {t} WHERE company_loc_id IS NOT NULL"
+    for t in ["combined_totals", "mailed_errors", "kul_errors", "redirect93_errors",
+              "unmatched_errors", "owner_errors"])
+
+
+def _all_locations_sql(months: str) -> str:
+    from mailmetrics.plans.move_update import MOVE_UPDATE_SQL_TEMPLATE
+    from mailmetrics.plans.seamless import SEAMLESS_SQL_TEMPLATE
+    units = "SELECT company_loc_id, {p}::BIGINT AS program_id FROM (" + KNOWN_LOCATIONS_SQL + ")"
+    return _union_sql([SEAMLESS_SQL_TEMPLATE.format(units=units.format(p=1), months=months),
+                       MOVE_UPDATE_SQL_TEMPLATE.format(units=units.format(p=2), months=months)])
+
+
+# DuckDB: both scorecards for every known location as of 2024-12-15.
+SUMMARY_ALL_LOCATIONS_SQL = _all_locations_sql("(0, DATE '2024-12-01'), (1, DATE '2024-11-01')")
+
+# DuckDB: both scorecards for every known location and every month 2023-01 to 2024-12.
+SUMMARY_BACKFILL_SQL = _all_locations_sql(", ".join(
+    f"(0, DATE '{m.isoformat()}')" for m in month_range(dt.date(2023, 1, 1), dt.date(2024, 12, 1))))
+
+
+def _queued_sql() -> str:
+    from mailmetrics.plans.move_update import MOVE_UPDATE_SUMMARY_SQL
+    from mailmetrics.plans.seamless import SEAMLESS_SUMMARY_SQL
+    return _union_sql([SEAMLESS_SUMMARY_SQL, MOVE_UPDATE_SUMMARY_SQL])
+
+
+# DuckDB: the queued requests' scorecards as of 2024-12-15 in the stored layout.
+SUMMARY_REFERENCE_LAYOUT_SQL = f"""
+SELECT company_loc_id AS pw_company_loc_id, program_id AS id_program, category_id AS id_category,
+  summary_value, strftime(period, '%Y%m%d') AS period, summary_pct AS summary_value_per, summary_owner
+FROM ({_queued_sql()})
+"""

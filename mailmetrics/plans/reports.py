@@ -218,3 +218,217 @@ def top_and_other(owners: DataFrame) -> DataFrame:
     return top_and_other_errors(owners).drop("null_counts")
 
 
+
+
+# DuckDB: the chosen totals row per located location-month, lowest by the three totals, NULLs last.
+_CHOSEN = """chosen AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY company_loc_id, period ORDER BY seamless_eligible ASC NULLS LAST,
+        seamless_scanned ASC NULLS LAST, move_update_eligible ASC NULLS LAST) AS rn,
+      count(*) OVER (PARTITION BY company_loc_id, period) AS total_rows
+    FROM combined_totals WHERE company_loc_id IS NOT NULL) WHERE rn = 1)"""
+
+CHOSEN_TOTALS_SQL = f"""WITH {_CHOSEN},
+versions AS (
+  SELECT company_loc_id, period, count(*) AS versions FROM (
+    SELECT DISTINCT company_loc_id, period, seamless_eligible, seamless_scanned, move_update_eligible
+    FROM combined_totals WHERE company_loc_id IS NOT NULL) GROUP BY 1, 2)
+SELECT c.company_loc_id, c.period, c.seamless_eligible, c.seamless_scanned, c.move_update_eligible,
+  c.total_rows, v.versions
+FROM chosen c JOIN versions v ON v.company_loc_id = c.company_loc_id AND v.period = c.period
+"""
+
+# DuckDB: every Seamless figure per location-month with a totals row.
+SEAMLESS_SCORECARD_WIDE_SQL = f"""WITH {_CHOSEN},
+mailed AS (
+  SELECT company_loc_id, period,
+    count(*) FILTER (WHERE statement_piece_count >= job_piece_count) AS paid,
+    count(*) FILTER (WHERE statement_piece_count = 0 OR statement_piece_count IS NULL) AS unpaid,
+    count(*) FILTER (WHERE statement_piece_count > 0 AND statement_piece_count < job_piece_count) AS partly_paid
+  FROM mailed_errors GROUP BY 1, 2),
+kul AS (SELECT company_loc_id, period, count(*) AS n FROM kul_errors GROUP BY 1, 2),
+r93 AS (SELECT company_loc_id, period, count(*) AS n FROM redirect93_errors GROUP BY 1, 2),
+unm AS (SELECT company_loc_id, period, count(*) AS n FROM unmatched_errors GROUP BY 1, 2),
+wide AS (
+  SELECT c.company_loc_id, c.period, c.seamless_eligible AS eligible, c.seamless_scanned AS scanned,
+    coalesce(m.paid, 0) AS paid, coalesce(k.n, 0) AS kul, coalesce(r.n, 0) AS redirect93,
+    coalesce(m.unpaid, 0) AS unpaid, coalesce(m.partly_paid, 0) AS partly_paid, coalesce(u.n, 0) AS unmatched
+  FROM chosen c
+  LEFT JOIN mailed m ON m.company_loc_id = c.company_loc_id AND m.period = c.period
+  LEFT JOIN kul k ON k.company_loc_id = c.company_loc_id AND k.period = c.period
+  LEFT JOIN r93 r ON r.company_loc_id = c.company_loc_id AND r.period = c.period
+  LEFT JOIN unm u ON u.company_loc_id = c.company_loc_id AND u.period = c.period),
+totals AS (SELECT *, paid + redirect93 + unpaid + partly_paid + unmatched AS total_errors FROM wide)
+SELECT *, (CASE WHEN eligible > 0 THEN
+    ((2 * total_errors::HUGEINT * 1000000 + (eligible * 100)::HUGEINT) // (2 * (eligible * 100)::HUGEINT))
+      ::DECIMAL(36,0) * 0.01::DECIMAL(3,2) ELSE 0 END)::DECIMAL(18,2) AS error_rate
+FROM totals
+"""
+
+# DuckDB: monthly Seamless error rate per location and its change from the calendar month before.
+LOCATION_ERROR_HISTORY_SQL = f"""WITH w AS ({SEAMLESS_SCORECARD_WIDE_SQL})
+SELECT w.company_loc_id, w.period, w.eligible, w.total_errors, w.error_rate, p.error_rate AS prev_error_rate,
+  (w.error_rate - p.error_rate)::DECIMAL(18,2) AS rate_change
+FROM w LEFT JOIN w p ON p.company_loc_id = w.company_loc_id AND p.period = CAST(w.period - INTERVAL 1 MONTH AS DATE)
+"""
+
+# DuckDB: each month's ten locations with the highest Seamless error rate.
+WORST_SEAMLESS_LOCATIONS_SQL = f"""WITH w AS ({SEAMLESS_SCORECARD_WIDE_SQL})
+SELECT * FROM (
+  SELECT period, row_number() OVER (PARTITION BY period ORDER BY error_rate DESC, total_errors DESC,
+      company_loc_id ASC)::INTEGER AS loc_rank, company_loc_id, eligible, total_errors, error_rate
+  FROM w WHERE eligible > 0) WHERE loc_rank <= 10
+"""
+
+# DuckDB: Move Update figures per location-month with totals or owner rows.
+MOVE_UPDATE_SCORECARD_WIDE_SQL = f"""WITH {_CHOSEN},
+owners AS (SELECT company_loc_id, period, count(*) AS owner_rows,
+    coalesce(sum(mu_error_count), 0)::HUGEINT AS total_errors
+  FROM owner_errors WHERE company_loc_id IS NOT NULL GROUP BY 1, 2),
+keys AS (SELECT company_loc_id, period FROM chosen UNION SELECT company_loc_id, period FROM owners),
+wide AS (
+  SELECT k.company_loc_id, k.period, c.move_update_eligible AS eligible, coalesce(o.owner_rows, 0) AS owner_rows,
+    coalesce(o.total_errors, 0) AS total_errors,
+    CASE WHEN c.move_update_eligible > 0 THEN (2 * coalesce(o.total_errors, 0) * 1000000000000
+        + (c.move_update_eligible * 100)::HUGEINT) // (2 * (c.move_update_eligible * 100)::HUGEINT)
+      ELSE 0 END AS rate_units
+  FROM keys k
+  LEFT JOIN chosen c ON c.company_loc_id = k.company_loc_id AND c.period = k.period
+  LEFT JOIN owners o ON o.company_loc_id = k.company_loc_id AND o.period = k.period)
+SELECT company_loc_id, period, eligible, owner_rows, total_errors::BIGINT AS total_errors,
+  (rate_units::DECIMAL(36,0) * 0.00000001::DECIMAL(9,8))::DECIMAL(18,8) AS error_rate,
+  (CASE WHEN rate_units > 50000000 THEN
+    ((2 * (rate_units - 50000000) * 800 * total_errors + rate_units * 100) // (2 * rate_units * 100))
+      ::DECIMAL(36,0) * 0.01::DECIMAL(3,2) ELSE 0 END)::DECIMAL(18,2) AS excess_cost
+FROM wide
+"""
+
+# DuckDB: monthly Move Update exposure across all locations.
+MOVE_UPDATE_COST_BY_MONTH_SQL = f"""WITH w AS ({MOVE_UPDATE_SCORECARD_WIDE_SQL})
+SELECT period, count(*) AS locations, sum(total_errors) AS total_errors,
+  coalesce(sum(eligible), 0)::DECIMAL(28,2) AS eligible, count(*) FILTER (WHERE error_rate > 0.5) AS over_allowance,
+  sum(excess_cost)::DECIMAL(28,2) AS excess_cost
+FROM w GROUP BY period
+"""
+
+# DuckDB: each month's twenty owner CRIDs with most Move Update errors.
+TOP_OWNERS_OVERALL_SQL = """
+SELECT * FROM (
+  SELECT period, row_number() OVER (PARTITION BY period ORDER BY total_errors DESC, mail_owner_crid ASC)::INTEGER
+      AS owner_rank, mail_owner_crid, total_errors, locations
+  FROM (SELECT period, mail_owner_crid, coalesce(sum(mu_error_count), 0) AS total_errors,
+          count(DISTINCT company_loc_id) AS locations FROM owner_errors GROUP BY 1, 2))
+WHERE owner_rank <= 20
+"""
+
+# DuckDB: owner CRIDs under two or more exactly different names.
+OWNER_NAME_CONFLICTS_SQL = """
+SELECT mail_owner_crid, count(DISTINCT mail_owner_name) AS name_count,
+  list_sort(list(DISTINCT mail_owner_name) FILTER (WHERE mail_owner_name IS NOT NULL)) AS names, count(*) AS rows
+FROM owner_errors GROUP BY mail_owner_crid HAVING count(DISTINCT mail_owner_name) >= 2
+"""
+
+# DuckDB: (location, month, CRID) listed more than once.
+OWNER_DUPLICATE_ROWS_SQL = """
+WITH g AS (
+  SELECT company_loc_id, period, mail_owner_crid, count(*) AS rows,
+    count(DISTINCT mu_error_count) AS distinct_counts, coalesce(sum(mu_error_count), 0) AS total_errors
+  FROM owner_errors GROUP BY 1, 2, 3 HAVING count(*) >= 2),
+d AS (SELECT company_loc_id, period, mail_owner_crid, count(*) AS distinct_rows
+      FROM (SELECT DISTINCT * FROM owner_errors) GROUP BY 1, 2, 3)
+SELECT g.company_loc_id, g.period, g.mail_owner_crid, g.rows, g.rows - d.distinct_rows AS exact_repeats,
+  g.distinct_counts, g.total_errors
+FROM g JOIN d ON d.company_loc_id IS NOT DISTINCT FROM g.company_loc_id AND d.period IS NOT DISTINCT FROM g.period
+  AND d.mail_owner_crid IS NOT DISTINCT FROM g.mail_owner_crid
+"""
+
+# DuckDB: location-months with several totals rows and whether they disagree.
+DUPLICATE_TOTALS_REPORT_SQL = """
+WITH g AS (SELECT company_loc_id, period, count(*) AS rows, min(seamless_eligible) AS min_eligible,
+    max(seamless_eligible) AS max_eligible FROM combined_totals GROUP BY 1, 2 HAVING count(*) >= 2),
+v AS (SELECT company_loc_id, period, count(*) AS versions FROM (
+    SELECT DISTINCT company_loc_id, period, seamless_eligible, seamless_scanned, move_update_eligible
+    FROM combined_totals) GROUP BY 1, 2)
+SELECT g.company_loc_id, g.period, g.rows, v.versions, g.min_eligible, g.max_eligible, v.versions > 1 AS conflicting
+FROM g JOIN v ON v.company_loc_id IS NOT DISTINCT FROM g.company_loc_id AND v.period IS NOT DISTINCT FROM g.period
+"""
+
+# DuckDB: error rows of location-months without a totals row, per feed.
+ORPHAN_ERROR_ROWS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS table_name, company_loc_id, period, count(*) AS error_rows FROM {t} f
+WHERE company_loc_id IS NOT NULL AND period IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM combined_totals c WHERE c.company_loc_id = f.company_loc_id AND c.period = f.period)
+GROUP BY company_loc_id, period""" for t in ["mailed_errors", "kul_errors", "redirect93_errors",
+                                           "unmatched_errors", "owner_errors"])
+
+# DuckDB: payment buckets per month and normalised mail class.
+MAIL_CLASS_ERROR_MIX_SQL = r"""
+SELECT period, lower(regexp_replace(mail_class, '^\s+|\s+$', '', 'g')) AS mail_class, count(*) AS rows,
+  count(*) FILTER (WHERE statement_piece_count >= job_piece_count) AS paid,
+  count(*) FILTER (WHERE statement_piece_count = 0 OR statement_piece_count IS NULL) AS unpaid,
+  count(*) FILTER (WHERE statement_piece_count > 0 AND statement_piece_count < job_piece_count) AS partly_paid
+FROM mailed_errors GROUP BY 1, 2
+"""
+
+# DuckDB: payment buckets per location-month with overlaps and gaps.
+PAYMENT_BUCKET_COUNTS_SQL = """
+WITH b AS (SELECT company_loc_id, period,
+    coalesce(statement_piece_count >= job_piece_count, false) AS paid,
+    coalesce(statement_piece_count = 0 OR statement_piece_count IS NULL, false) AS unpaid,
+    coalesce(statement_piece_count > 0 AND statement_piece_count < job_piece_count, false) AS partly
+  FROM mailed_errors WHERE company_loc_id IS NOT NULL)
+SELECT company_loc_id, period, count(*) AS mailed_rows, count(*) FILTER (WHERE paid) AS paid,
+  count(*) FILTER (WHERE unpaid) AS unpaid, count(*) FILTER (WHERE partly) AS partly_paid,
+  count(*) FILTER (WHERE paid AND unpaid) AS in_two_buckets,
+  count(*) FILTER (WHERE NOT paid AND NOT unpaid AND NOT partly) AS in_no_bucket
+FROM b GROUP BY 1, 2
+"""
+
+# DuckDB: rows of the four error feeds per location-month.
+ERROR_COUNTS_BY_LOCATION_PERIOD_SQL = """
+WITH f AS (
+  SELECT company_loc_id, period, 'm' AS feed FROM mailed_errors UNION ALL
+  SELECT company_loc_id, period, 'k' FROM kul_errors UNION ALL
+  SELECT company_loc_id, period, 'r' FROM redirect93_errors UNION ALL
+  SELECT company_loc_id, period, 'u' FROM unmatched_errors)
+SELECT company_loc_id, period, count(*) FILTER (WHERE feed = 'm') AS mailed_rows,
+  count(*) FILTER (WHERE feed = 'k') AS kul_rows, count(*) FILTER (WHERE feed = 'r') AS redirect93_rows,
+  count(*) FILTER (WHERE feed = 'u') AS unmatched_rows
+FROM f WHERE company_loc_id IS NOT NULL GROUP BY 1, 2
+"""
+
+_RANKED = """ranked AS (
+  SELECT company_loc_id, period, mail_owner_crid, mail_owner_name, coalesce(mu_error_count, 0) AS errors,
+    row_number() OVER (PARTITION BY company_loc_id, period ORDER BY mu_error_count DESC NULLS LAST,
+      mail_owner_crid ASC NULLS LAST, mail_owner_name ASC NULLS LAST) AS owner_rank,
+    sum(coalesce(mu_error_count, 0)) OVER (PARTITION BY company_loc_id, period) AS total
+  FROM owner_errors)"""
+
+# DuckDB: every owner row ranked within its location-month with its share.
+OWNER_RANKING_SQL = f"""WITH {_RANKED}
+SELECT company_loc_id, period, owner_rank::INTEGER AS owner_rank, mail_owner_crid, mail_owner_name, errors,
+  (CASE WHEN total <> 0 THEN ((2 * errors::HUGEINT * 10000 + total) // (2 * total))::DECIMAL(36,0)
+     * 0.01::DECIMAL(3,2) END)::DECIMAL(18,2) AS share_pct
+FROM ranked
+"""
+
+# DuckDB: five owner slots per location-month, padded.
+TOP_OWNER_SLOTS_SQL = f"""WITH {_RANKED},
+keys AS (SELECT company_loc_id, period, sum(coalesce(mu_error_count, 0)) AS total FROM owner_errors GROUP BY 1, 2)
+SELECT k.company_loc_id, k.period, s.slot::INTEGER AS slot, r.mail_owner_crid,
+  CASE WHEN r.owner_rank IS NULL THEN '' ELSE r.mail_owner_name END AS mail_owner_name,
+  coalesce(r.errors, 0) AS errors,
+  (CASE WHEN r.owner_rank IS NULL THEN 0 WHEN k.total <> 0 THEN
+     ((2 * r.errors::HUGEINT * 10000 + k.total) // (2 * k.total))::DECIMAL(36,0) * 0.01::DECIMAL(3,2)
+   END)::DECIMAL(18,2) AS share_pct
+FROM keys k CROSS JOIN (VALUES (1), (2), (3), (4), (5)) s(slot)
+LEFT JOIN ranked r ON r.company_loc_id = k.company_loc_id AND r.period = k.period AND r.owner_rank = s.slot
+"""
+
+# DuckDB: errors of the five top owner rows and of the rest per location-month.
+TOP_AND_OTHER_ERRORS_SQL = f"""WITH {_RANKED}
+SELECT company_loc_id, period, count(*) AS owner_rows,
+  coalesce(sum(errors) FILTER (WHERE owner_rank <= 5), 0) AS top_errors,
+  coalesce(sum(errors) FILTER (WHERE owner_rank > 5), 0) AS other_errors, sum(errors) AS total_errors
+FROM ranked GROUP BY 1, 2
+"""

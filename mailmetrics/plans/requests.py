@@ -69,3 +69,52 @@ def reporting_periods(requests: DataFrame, months: int = 2, mode: str = "correct
            .withColumn("period", build(F.col("as_of"), F.col("period_offset"))))
     return out.select("request_id", F.col("period_offset").cast("int"), "period",
                       period_key(F.col("period")).alias("period_key"))
+
+
+# DuckDB: status and branch of every queued request.
+REFRESH_STATUS_SQL = """
+SELECT request_id, company_loc_id, program_id,
+  CASE WHEN program_id = 2 THEN 'move_update' WHEN program_id IS NOT NULL THEN 'seamless' END AS branch,
+  CASE WHEN program_id IS NULL THEN 'Incomplete' ELSE 'Complete' END AS status
+FROM summary_requests
+"""
+
+# DuckDB: distinct (location, program) work units, NULL forming its own group.
+REQUEST_DEDUP_SQL = """
+SELECT company_loc_id, program_id, count(*) AS request_count,
+  min(requested_at) AS first_requested_at, max(requested_at) AS last_requested_at,
+  arg_max(request_id, (requested_at, request_id)) AS last_request_id
+FROM summary_requests GROUP BY company_loc_id, program_id
+"""
+
+# DuckDB: requests for a location that none of the six feeds mentions.
+UNKNOWN_LOCATION_REQUESTS_SQL = """
+SELECT request_id, company_loc_id, program_id, requested_at FROM summary_requests r
+WHERE company_loc_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM (
+    SELECT company_loc_id FROM combined_totals UNION SELECT company_loc_id FROM mailed_errors
+    UNION SELECT company_loc_id FROM kul_errors UNION SELECT company_loc_id FROM redirect93_errors
+    UNION SELECT company_loc_id FROM unmatched_errors UNION SELECT company_loc_id FROM owner_errors) k
+  WHERE k.company_loc_id = r.company_loc_id)
+"""
+
+# DuckDB: the two reporting months of each request with a program (UTC dates).
+REPORTING_PERIODS_SQL = """
+SELECT request_id, o.period_offset::INTEGER AS period_offset,
+  CAST(date_trunc('month', CAST(requested_at AS DATE)) - to_months(o.period_offset) AS DATE) AS period,
+  strftime(CAST(date_trunc('month', CAST(requested_at AS DATE)) - to_months(o.period_offset) AS DATE), '%Y%m%d')
+    AS period_key
+FROM summary_requests CROSS JOIN (VALUES (0), (1)) o(period_offset)
+WHERE program_id IS NOT NULL
+"""
+
+# DuckDB: the legacy months: year of (as_of - x months), month of (as_of - (x - 1) months).
+REPORTING_PERIODS_AS_WRITTEN_SQL = """
+WITH p AS (
+  SELECT request_id, o.x - 1 AS period_offset,
+    make_date(year(CAST(requested_at AS DATE) - to_months(o.x)),
+              month(CAST(requested_at AS DATE) - to_months(o.x - 1)), 1) AS period
+  FROM summary_requests CROSS JOIN (VALUES (1), (2)) o(x)
+  WHERE program_id IS NOT NULL)
+SELECT request_id, period_offset::INTEGER AS period_offset, period, strftime(period, '%Y%m%d') AS period_key FROM p
+"""

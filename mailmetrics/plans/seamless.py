@@ -107,13 +107,12 @@ def seamless_summary(tables: dict[str, DataFrame], requests: DataFrame, as_of,
     return summary_layout(seamless_rows(wide))
 
 
-# DuckDB statement of the Seamless scorecard for the queued requests as of 2024-12-15
-# (periods 2024-12-01 and 2024-11-01), with exact half-up rounding in integers.
-SEAMLESS_SUMMARY_SQL = """
-WITH units AS (
-  SELECT DISTINCT company_loc_id, program_id FROM summary_requests
-  WHERE program_id IS NOT NULL AND program_id <> 2),
-months AS (SELECT * FROM (VALUES (0, DATE '2024-12-01'), (1, DATE '2024-11-01')) m(period_offset, period)),
+# DuckDB statements of Seamless scorecards. The template takes the work units
+# (location, program) and the months (offset, period); rounding is exact half up
+# in integers.
+SEAMLESS_SQL_TEMPLATE = """
+WITH units AS ({units}),
+months AS (SELECT * FROM (VALUES {months}) m(period_offset, period)),
 spine AS (SELECT u.company_loc_id, u.program_id, m.period_offset, m.period FROM units u CROSS JOIN months m),
 chosen AS (
   SELECT company_loc_id, period, seamless_eligible, seamless_scanned FROM (
@@ -158,13 +157,21 @@ FROM rated r, LATERAL (VALUES
   (2, r.total_errors::DECIMAL(24,8)), (3, r.error_rate::DECIMAL(24,8))) v(category_id, summary_value)
 """
 
+# Queued requests routed to Seamless: distinct pairs with a program other than 2.
+QUEUED_SEAMLESS_UNITS = ("SELECT DISTINCT company_loc_id, program_id FROM summary_requests "
+                         "WHERE program_id IS NOT NULL AND program_id <> 2")
+# The two reporting months as of 2024-12-15.
+DECEMBER_2024_MONTHS = "(0, DATE '2024-12-01'), (1, DATE '2024-11-01')"
+
+# The Seamless scorecard for the queued requests as of 2024-12-15.
+SEAMLESS_SUMMARY_SQL = SEAMLESS_SQL_TEMPLATE.format(units=QUEUED_SEAMLESS_UNITS, months=DECEMBER_2024_MONTHS)
+
 # The legacy Seamless rows as of 2024-01-15: the first pass reads 2023-01-01 (year of
 # December, month of January) and the second 2023-12-01; a pass without a positive
 # eligible count keeps the rate of the pass before it.
 SEAMLESS_SUMMARY_AS_WRITTEN_SQL = (
-    SEAMLESS_SUMMARY_SQL
-    .replace("(VALUES (0, DATE '2024-12-01'), (1, DATE '2024-11-01'))",
-             "(VALUES (0, DATE '2023-01-01'), (1, DATE '2023-12-01'))")
+    SEAMLESS_SQL_TEMPLATE.format(units=QUEUED_SEAMLESS_UNITS,
+                                 months="(0, DATE '2023-01-01'), (1, DATE '2023-12-01')")
     .replace("""rated AS (
   SELECT *, CASE WHEN eligible > 0 THEN""", """fresh AS (
   SELECT *, CASE WHEN eligible > 0 THEN""")

@@ -121,12 +121,12 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
     spark = df.sparkSession
     folder = path.rstrip("/")
-    if has_marker(spark, folder):
-        return spark.read.parquet(f"{folder}/{read_marker(spark, f'{folder}/{MARKER}')}")
-    attempt = f"attempt-{uuid.uuid4().hex}"
-    write_table(df, f"{folder}/{attempt}", partition_by=partition_by, marker=False)
-    write_marker(spark, folder, text=attempt)
-    return spark.read.parquet(f"{folder}/{attempt}")
+    if not has_marker(spark, folder):
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        write_table(df, f"{folder}/{attempt}", partition_by=partition_by, marker=False)
+        write_marker(spark, folder, text=attempt)
+    # Partition columns come back last; restore the written column order.
+    return spark.read.parquet(committed_path(spark, folder)).select(*df.columns)
 
 
 def committed_path(spark: SparkSession, path: str) -> str | None:
