@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -41,54 +39,3 @@ def sf0001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return str(data_root / "odd")
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if v != v:
-            return None
-        return round(v, 9)
-    if isinstance(v, Decimal):
-        return v.normalize() if v == v else None
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in v.tolist())
-    if isinstance(v, int) and not isinstance(v, bool):
-        return Decimal(v).normalize()
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def duck_rows(sql: str, data_dir: str, tables: list[str]) -> list[tuple]:
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    out = con.execute(sql).fetchall()
-    return sorted((tuple(_norm(x) for x in r) for r in out), key=repr)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    missing = [r for r in expected if r not in set(actual)]
-    extra = [r for r in actual if r not in set(expected)]
-    assert not missing and not extra, f"missing {missing[:5]} extra {extra[:5]}"
-
-
-def make_df(spark, table: str, rows: list[dict]):
-    """A DataFrame with the declared schema of ``table``; unnamed columns are NULL."""
-    from mailmetrics.schemas import SCHEMAS
-    schema = SCHEMAS[table]
-    data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
-    return spark.createDataFrame(data, schema)

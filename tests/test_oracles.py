@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows, rows_of
+from helpers import assert_same_rows, duck_rows, rows_of
 from mailmetrics import jobs
 from mailmetrics.plans import (
     accounts, contacts, move_update, purge, quality, refresh, reports, requests, seamless,

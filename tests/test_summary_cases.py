@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from conftest import make_df
+from helpers import make_df
 from mailmetrics.plans.move_update import move_update_summary
 from mailmetrics.plans.seamless import seamless_summary
 
