@@ -30,9 +30,9 @@ def unpivot_metrics(wide: DataFrame, keys: list[str], rows: list[Column]) -> Dat
     return wide.select(*keys, F.inline(F.array(*rows)))
 
 
-def summary_layout(df: DataFrame) -> DataFrame:
-    """Select and type the summary columns in their fixed order."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SUMMARY.fields])
+def summary_layout(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Select and type the summary columns in their fixed order, then any ``extra`` columns."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SUMMARY.fields], *(extra or []))
 
 
 def zero_if(condition: Column, value: Column) -> Column:

@@ -89,3 +89,16 @@ def filter_scope(df: DataFrame, periods: list[dt.date] | None = None,
         keys = locations.select("company_loc_id").where(F.col("company_loc_id").isNotNull()).distinct()
         df = df.join(bounded_broadcast(keys), "company_loc_id", "left_semi")
     return df
+
+
+def view_scope(df: DataFrame, views: DataFrame, periods: list[dt.date] | None = None) -> DataFrame:
+    """Feed rows as each view saw them: rows of its location-months loaded by its cutoff.
+
+    ``views`` holds ``company_loc_id``, ``period``, the view's own key columns and
+    ``cutoff``; a feed row joins every view of its location-month and stays in those
+    whose cutoff it does not pass. The view set is counted before it is broadcast.
+    """
+    if periods is not None:
+        df = df.where(F.col("period").isin(periods))
+    joined = df.join(bounded_broadcast(views), ["company_loc_id", "period"])
+    return joined.where(F.col("loaded_at") <= F.col("cutoff")).drop("cutoff")

@@ -16,7 +16,7 @@ def _nulls_last(cols: list[str]):
     return F.struct(*parts)
 
 
-def first_totals_row(totals: DataFrame, with_counts: bool = False) -> DataFrame:
+def first_totals_row(totals: DataFrame, with_counts: bool = False, keys: list[str] | None = None) -> DataFrame:
     """One row per (company_loc_id, period): the lowest by the three totals, NULLs last.
 
     The feed may hold several rows for a location-month (restatements and exact
@@ -24,13 +24,14 @@ def first_totals_row(totals: DataFrame, with_counts: bool = False) -> DataFrame:
     over a struct, so it aggregates partially before the shuffle. ``with_counts`` adds
     ``total_rows`` and ``versions`` (distinct value triples, NULL equal to NULL).
     """
+    keys = keys or KEY
     aggs = [F.min(_nulls_last(TOTAL_COLUMNS)).alias("chosen")]
     if with_counts:
         aggs += [F.count(F.lit(1)).alias("total_rows"),
                  F.count_distinct(F.struct(*TOTAL_COLUMNS)).alias("versions")]
-    out = totals.groupBy(*KEY).agg(*aggs)
+    out = totals.groupBy(*keys).agg(*aggs)
     extra = ["total_rows", "versions"] if with_counts else []
-    return out.select(*KEY, *[F.col(f"chosen.{c}").alias(c) for c in TOTAL_COLUMNS], *extra)
+    return out.select(*keys, *[F.col(f"chosen.{c}").alias(c) for c in TOTAL_COLUMNS], *extra)
 
 
 def lookup_totals(spine: DataFrame, totals: DataFrame, columns: list[str]) -> DataFrame:

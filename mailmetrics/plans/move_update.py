@@ -29,7 +29,7 @@ from mailmetrics.operators.carry import carry_forward, running_sum_strict
 from mailmetrics.operators.ranking import owner_totals, rank_owners, slot_frame
 from mailmetrics.operators.reshape import category, summary_layout, unpivot_metrics
 from mailmetrics.operators.scope import (
-    filter_scope, reporting_spine, spine_periods, summary_requests,
+    filter_scope, reporting_spine, spine_periods, summary_requests, view_scope,
 )
 from mailmetrics.operators.totals import first_totals_row
 
@@ -43,36 +43,47 @@ RATE = "decimal(18,8)"
 MONEY = "decimal(18,2)"
 
 
-def _inputs(spine, tables, periods, scope_locations):
-    locs = spine.select("company_loc_id") if scope_locations else None
-    totals = filter_scope(tables["combined_totals"], periods, locs)
-    owners = filter_scope(tables["owner_errors"], periods, locs)
-    chosen = first_totals_row(totals).select(*KEY, F.col("move_update_eligible").alias("eligible"))
-    top = (rank_owners(owners, KEY, TOP)
-           .select(*KEY, F.col("owner_rank").alias("slot"), "mail_owner_crid",
+def _inputs(spine, tables, periods, scope_locations, group, view_keys):
+    if view_keys:
+        views = spine.select(*group, "cutoff").distinct()
+        totals = view_scope(tables["combined_totals"], views, periods)
+        owners = view_scope(tables["owner_errors"], views, periods)
+    else:
+        locs = spine.select("company_loc_id") if scope_locations else None
+        totals = filter_scope(tables["combined_totals"], periods, locs)
+        owners = filter_scope(tables["owner_errors"], periods, locs)
+    chosen = first_totals_row(totals, keys=group).select(*group, F.col("move_update_eligible").alias("eligible"))
+    top = (rank_owners(owners, group, TOP)
+           .select(*group, F.col("owner_rank").alias("slot"), "mail_owner_crid",
                    "mail_owner_name", "mu_error_count"))
-    return chosen, owner_totals(owners, KEY), top
+    return chosen, owner_totals(owners, group), top
 
 
 def move_update_frames(spine: DataFrame, tables: dict[str, DataFrame], periods=None,
                        scope_locations: bool = True, mode: str = "corrected",
-                       keys: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """The wide row per spine row and the five slot rows per spine row."""
+                       keys: list[str] | None = None,
+                       view_keys: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The wide row per spine row and the five slot rows per spine row.
+
+    With ``view_keys`` the spine carries a ``cutoff`` per view and each view sees only
+    rows loaded by it.
+    """
     keys = keys or SPINE
-    chosen, totals, top = _inputs(spine, tables, periods, scope_locations)
+    group = [*KEY, *(view_keys or [])]
+    chosen, totals, top = _inputs(spine, tables, periods, scope_locations, group, view_keys)
     zero = F.lit(0).cast("long")
-    wide = spine.join(chosen, KEY, "left").join(totals, KEY, "left").select(
+    wide = spine.join(chosen, group, "left").join(totals, group, "left").select(
         *keys, "eligible",
         F.coalesce("owner_rows", zero).alias("owner_rows"),
         F.coalesce("total_errors", zero).alias("all_errors"),
         F.coalesce("null_counts", zero).alias("null_counts"))
-    top_sums = top.groupBy(*KEY).agg(
+    top_sums = top.groupBy(*group).agg(
         F.coalesce(F.sum(F.col("mu_error_count").cast("long")), zero).alias("top_errors"),
         F.struct(*[F.max(F.when(F.col("slot") == k, F.col("mu_error_count").isNull()))
                    .alias(f"null_{k}") for k in range(1, TOP + 1)]).alias("slot_nulls"),
         *[F.sum(F.when(F.col("slot") == k, F.col("mu_error_count"))).cast("long").alias(f"count_{k}")
           for k in range(1, TOP + 1)])
-    wide = wide.join(top_sums, KEY, "left")
+    wide = wide.join(top_sums, group, "left")
     n = F.col("owner_rows")
     has_base = F.coalesce(F.col("eligible") > 0, F.lit(False))
 
@@ -110,7 +121,7 @@ def move_update_frames(spine: DataFrame, tables: dict[str, DataFrame], periods=N
 
     wide = wide.withColumn("zero_case", F.coalesce(F.col("total_errors") == 0, F.lit(False)))
     slots = slot_frame(wide.select(*keys, "owner_rows", "total_errors", "zero_case"), TOP)
-    slots = slots.join(top, [*KEY, "slot"], "left")
+    slots = slots.join(top, [*group, "slot"], "left")
     return wide, slots
 
 
@@ -120,9 +131,13 @@ def _share(part, total):
 
 
 def move_update_rows(wide: DataFrame, slots: DataFrame, mode: str = "corrected",
-                     keys: list[str] | None = None) -> DataFrame:
-    """The eleven category rows from the wide and slot frames."""
-    keys = keys or ["company_loc_id", "program_id", "period"]
+                     keys: list[str] | None = None, extra: list[str] | None = None) -> DataFrame:
+    """The eleven category rows from the wide and slot frames.
+
+    ``extra`` names further key columns of the frames to carry into the output.
+    """
+    extra = extra or []
+    keys = [*(keys or ["company_loc_id", "program_id", "period"]), *extra]
     z = F.col("zero_case")
     total = F.col("total_errors")
     zero = F.lit(0)
@@ -150,7 +165,7 @@ def move_update_rows(wide: DataFrame, slots: DataFrame, mode: str = "corrected",
                 .when(filled, _slot_category(value, pct, owner))
                 .otherwise(_slot_category(zero, zero, F.lit(""))))
     slot_rows = slots.select(*keys, F.inline(F.array(slot_row)))
-    return summary_layout(main.unionByName(slot_rows))
+    return summary_layout(main.unionByName(slot_rows), extra)
 
 
 def _slot_category(value, pct, owner):

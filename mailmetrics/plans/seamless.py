@@ -24,7 +24,7 @@ from mailmetrics.operators.carry import carry_forward
 from mailmetrics.operators.counts import error_counts, tagged_feeds
 from mailmetrics.operators.reshape import category, summary_layout, unpivot_metrics
 from mailmetrics.operators.scope import (
-    filter_scope, reporting_spine, spine_periods, summary_requests,
+    filter_scope, reporting_spine, spine_periods, summary_requests, view_scope,
 )
 from mailmetrics.operators.totals import first_totals_row
 from mailmetrics.schemas import ERROR_FEEDS
@@ -42,20 +42,27 @@ def scoped_inputs(tables: dict[str, DataFrame], names: list[str], periods=None,
 
 def seamless_wide(spine: DataFrame, tables: dict[str, DataFrame], periods=None,
                   scope_locations: bool = True, mode: str = "corrected",
-                  keys: list[str] | None = None) -> DataFrame:
+                  keys: list[str] | None = None, view_keys: list[str] | None = None) -> DataFrame:
     """One wide row per spine row with every Seamless figure.
 
     ``periods`` (a list of dates) prunes the scans; ``scope_locations`` semi-joins the
-    feeds to the spine's locations before aggregating.
+    feeds to the spine's locations before aggregating. With ``view_keys`` the spine
+    also carries a ``cutoff`` per view, and each view counts only rows loaded by it.
     """
     keys = keys or SPINE
-    locs = spine.select("company_loc_id") if scope_locations else None
-    scoped = scoped_inputs(tables, ["combined_totals", *ERROR_FEEDS], periods, locs)
-    chosen = (first_totals_row(scoped["combined_totals"])
-              .select(*KEY, F.col("seamless_eligible").alias("eligible"),
+    names = ["combined_totals", *ERROR_FEEDS]
+    group = [*KEY, *(view_keys or [])]
+    if view_keys:
+        views = spine.select(*group, "cutoff").distinct()
+        scoped = {n: view_scope(tables[n], views, periods) for n in names}
+    else:
+        locs = spine.select("company_loc_id") if scope_locations else None
+        scoped = scoped_inputs(tables, names, periods, locs)
+    chosen = (first_totals_row(scoped["combined_totals"], keys=group)
+              .select(*group, F.col("seamless_eligible").alias("eligible"),
                       F.col("seamless_scanned").alias("scanned")))
-    counts = error_counts(tagged_feeds({n: scoped[n] for n in ERROR_FEEDS}))
-    wide = spine.join(chosen, KEY, "left").join(counts, KEY, "left")
+    counts = error_counts(tagged_feeds({n: scoped[n] for n in ERROR_FEEDS}, keep=view_keys), keys=group)
+    wide = spine.join(chosen, group, "left").join(counts, group, "left")
     zero = F.lit(0).cast("long")
     wide = wide.select(*keys, "eligible", "scanned",
                        *[F.coalesce(F.col(c), zero).alias(c) for c in COUNT_COLUMNS])
