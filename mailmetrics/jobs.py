@@ -32,6 +32,8 @@ RESTATED_CUTOFF = dt.date(2024, 12, 1)
 
 SUMMARY_INPUTS = ["summary_requests", "combined_totals", "mailed_errors", "kul_errors",
                   "redirect93_errors", "unmatched_errors", "owner_errors"]
+SEAMLESS_INPUTS = SUMMARY_INPUTS[:-1]
+MOVE_UPDATE_INPUTS = ["summary_requests", "combined_totals", "owner_errors"]
 
 
 def _tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
@@ -40,25 +42,25 @@ def _tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, D
 
 def seamless_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seamless scorecard rows for the queued requests, as of 2024-12-15."""
-    t = _tables(spark, data_dir, SUMMARY_INPUTS)
+    t = _tables(spark, data_dir, SEAMLESS_INPUTS)
     return seamless.seamless_summary(t, t["summary_requests"], AS_OF)
 
 
 def seamless_summary_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seamless rows as the legacy procedure wrote them, as of 2024-01-15."""
-    t = _tables(spark, data_dir, SUMMARY_INPUTS)
+    t = _tables(spark, data_dir, SEAMLESS_INPUTS)
     return seamless.seamless_summary(t, t["summary_requests"], LEGACY_AS_OF, mode="as_written")
 
 
 def move_update_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move Update scorecard rows for the queued program-2 requests, as of 2024-12-15."""
-    t = _tables(spark, data_dir, SUMMARY_INPUTS)
+    t = _tables(spark, data_dir, MOVE_UPDATE_INPUTS)
     return move_update.move_update_summary(t, t["summary_requests"], AS_OF)
 
 
 def move_update_summary_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move Update rows as the legacy loop wrote them, as of 2024-01-15."""
-    t = _tables(spark, data_dir, SUMMARY_INPUTS)
+    t = _tables(spark, data_dir, MOVE_UPDATE_INPUTS)
     return move_update.move_update_summary(t, t["summary_requests"], LEGACY_AS_OF, mode="as_written")
 
 

@@ -29,7 +29,7 @@ from mailmetrics.operators.carry import carry_forward, running_sum_strict
 from mailmetrics.operators.ranking import owner_totals, rank_owners, slot_frame
 from mailmetrics.operators.reshape import category, summary_layout, unpivot_metrics
 from mailmetrics.operators.scope import (
-    filter_scope, reporting_spine, spine_periods, summary_requests, view_scope,
+    LocationScope, filter_scope, reporting_spine, spine_periods, summary_requests, view_scope,
 )
 from mailmetrics.operators.totals import first_totals_row
 
@@ -49,7 +49,7 @@ def _inputs(spine, tables, periods, scope_locations, group, view_keys):
         totals = view_scope(tables["combined_totals"], views, periods)
         owners = view_scope(tables["owner_errors"], views, periods)
     else:
-        locs = spine.select("company_loc_id") if scope_locations else None
+        locs = LocationScope(spine.select("company_loc_id")) if scope_locations else None
         totals = filter_scope(tables["combined_totals"], periods, locs)
         owners = filter_scope(tables["owner_errors"], periods, locs)
     chosen = first_totals_row(totals, keys=group).select(*group, F.col("move_update_eligible").alias("eligible"))

@@ -24,7 +24,7 @@ from mailmetrics.operators.carry import carry_forward
 from mailmetrics.operators.counts import error_counts, tagged_feeds
 from mailmetrics.operators.reshape import category, summary_layout, unpivot_metrics
 from mailmetrics.operators.scope import (
-    filter_scope, reporting_spine, spine_periods, summary_requests, view_scope,
+    LocationScope, filter_scope, reporting_spine, spine_periods, summary_requests, view_scope,
 )
 from mailmetrics.operators.totals import first_totals_row
 from mailmetrics.schemas import ERROR_FEEDS
@@ -56,7 +56,7 @@ def seamless_wide(spine: DataFrame, tables: dict[str, DataFrame], periods=None,
         views = spine.select(*group, "cutoff").distinct()
         scoped = {n: view_scope(tables[n], views, periods) for n in names}
     else:
-        locs = spine.select("company_loc_id") if scope_locations else None
+        locs = LocationScope(spine.select("company_loc_id")) if scope_locations else None
         scoped = scoped_inputs(tables, names, periods, locs)
     chosen = (first_totals_row(scoped["combined_totals"], keys=group)
               .select(*group, F.col("seamless_eligible").alias("eligible"),
