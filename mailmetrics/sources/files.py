@@ -84,10 +84,10 @@ def stage_table(df: DataFrame, path: str) -> DataFrame:
     """Materialise ``df`` at ``path`` and read it back.
 
     The staged copy is a snapshot: later changes to the tables ``df`` was built
-    from cannot alter it, which ``cache()`` does not promise.
+    from cannot alter it, which ``cache()`` does not promise. It is committed once;
+    a rerun reads the snapshot taken first.
     """
-    write_table(df, path, mode="errorifexists")
-    return df.sparkSession.read.parquet(path)
+    return write_once(df, path)
 
 
 def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
