@@ -55,7 +55,14 @@ def allowance_breach_forecast(tables: dict[str, DataFrame], last_closed: dt.date
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     model = LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0,
                                standardization=True).fit(assembler.transform(train))
-    current = feats.where(F.col("period") == F.lit(last_closed))
+    # Every location with a row for the closed month in the full feeds is scored, from its
+    # latest month visible when the forecast is made (no history gives neutral features).
+    targets = (move_update_scorecard_wide(tables).where(F.col("period") == F.lit(last_closed))
+               .select("company_loc_id").distinct())
+    latest = feats.groupBy("company_loc_id").agg(F.max("period").alias("period"))
+    current = (targets.join(latest, "company_loc_id", "left")
+               .join(feats.drop("next_breach", "next_period"), ["company_loc_id", "period"], "left")
+               .fillna(0.0, subset=FEATURES))
     scored = model.transform(assembler.transform(current))
     from pyspark.ml.functions import vector_to_array
     return scored.select("company_loc_id",
