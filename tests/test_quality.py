@@ -45,5 +45,5 @@ def test_quarantine_sets_aside_rows_that_cannot_count(spark, odd, tmp_path):
     months = month_range(dt.date(2024, 1, 1), dt.date(2024, 6, 1))
     passed = {n: committed[n] for n in SUMMARY_FEEDS}
     raw = backfill_rows(tables, known_locations(tables), months)
-    clean = backfill_rows(passed, known_locations(passed), months)
+    clean = backfill_rows(passed, known_locations(tables), months)
     assert rows_of(raw) == rows_of(clean)
