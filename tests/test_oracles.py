@@ -7,7 +7,7 @@ import pytest
 from helpers import assert_same_rows, duck_rows, rows_of
 from mailmetrics import jobs
 from mailmetrics.plans import (
-    accounts, contacts, move_update, purge, quality, refresh, reports, requests, seamless,
+    accounts, contacts, move_update, purge, quality, refresh, reports, requests, restatement, seamless,
 )
 
 FEEDS = ["combined_totals", "mailed_errors", "kul_errors", "redirect93_errors", "unmatched_errors",
@@ -69,6 +69,7 @@ CASES = {
     "load_summary_inputs": (jobs.load_summary_inputs, quality.LOAD_SUMMARY_INPUTS_SQL, FEEDS),
     "quarantine_error_rows": (jobs.quarantine_error_rows, quality.QUARANTINE_ERROR_ROWS_SQL, FEEDS),
     "late_error_rows": (jobs.late_error_rows, quality.LATE_ERROR_ROWS_SQL, FEEDS),
+    "restatement_diff": (jobs.restatement_diff, restatement.RESTATEMENT_DIFF_SQL, FEEDS),
 }
 
 
