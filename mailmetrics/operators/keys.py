@@ -40,6 +40,11 @@ def children_of(child: DataFrame, keys: DataFrame, on: str, key_col: str | None
     return child.join(k, on, "left_semi").select(*child.columns)
 
 
+def incidents_for_keys(incident: DataFrame, keys: DataFrame) -> DataFrame:
+    """Incidents whose CRID is in the key set."""
+    return children_of(incident, keys, "company_crid_id")
+
+
 def delete_via_parent(child: DataFrame, parent: DataFrame, keys: DataFrame,
                       child_on: str, parent_key: str, parent_on: str) -> DataFrame:
     """Delete ``child`` rows attached to ``parent`` rows whose ``parent_on`` is a key.
@@ -49,3 +54,8 @@ def delete_via_parent(child: DataFrame, parent: DataFrame, keys: DataFrame,
     """
     reached = children_of(parent, keys, parent_on).select(F.col(parent_key).alias(child_on))
     return delete_by_keys(child, reached, child_on)
+
+
+def truncate_tables(tables: dict[str, DataFrame], names) -> dict[str, DataFrame]:
+    """The named tables emptied, schemas kept; the others unchanged."""
+    return {n: (df.limit(0) if n in names else df) for n, df in tables.items()}

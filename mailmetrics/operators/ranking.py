@@ -59,6 +59,12 @@ def top_and_other_errors(owners: DataFrame, keys: list[str] | None = None, n: in
                     "total_errors", "null_counts"))
 
 
+def owner_share(part, total):
+    """``100 * part / total`` to 2 places, half up; NULL when either is NULL or the total is 0."""
+    from mailmetrics.functions.decimals import percent_half_up
+    return F.when(total.isNotNull() & (total != 0) & part.isNotNull(), percent_half_up(part, total, 2))
+
+
 def slot_frame(keys_df: DataFrame, n: int = 5) -> DataFrame:
     """Every key crossed with slots 1..n, generated in place (no join)."""
     return keys_df.select("*", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("slot"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from mailmetrics.functions.decimals import excess_cost, percent_half_up
 from mailmetrics.operators.carry import carry_forward, running_sum_strict
-from mailmetrics.operators.ranking import owner_totals, rank_owners, slot_frame
+from mailmetrics.operators.ranking import owner_share, owner_totals, rank_owners, slot_frame
 from mailmetrics.operators.reshape import category, summary_layout, unpivot_metrics
 from mailmetrics.operators.scope import (
     LocationScope, filter_scope, reporting_spine, spine_periods, summary_requests, view_scope,
@@ -125,11 +125,6 @@ def move_update_frames(spine: DataFrame, tables: dict[str, DataFrame], periods=N
     return wide, slots
 
 
-def _share(part, total):
-    return F.when(total.isNotNull() & (total != 0) & part.isNotNull(),
-                  percent_half_up(part, total, 2))
-
-
 def move_update_rows(wide: DataFrame, slots: DataFrame, mode: str = "corrected",
                      keys: list[str] | None = None, extra: list[str] | None = None) -> DataFrame:
     """The eleven category rows from the wide and slot frames.
@@ -148,7 +143,7 @@ def move_update_rows(wide: DataFrame, slots: DataFrame, mode: str = "corrected",
     main = unpivot_metrics(wide, keys, [
         category(10, F.col("eligible")),
         category(13, F.col("owner_rows")),
-        zeroed(20, F.col("other_errors"), _share(F.col("other_errors"), total)),
+        zeroed(20, F.col("other_errors"), owner_share(F.col("other_errors"), total)),
         zeroed(11, total),
         zeroed(12, F.col("error_rate")),
         zeroed(14, F.col("excess_cost")),
@@ -157,10 +152,10 @@ def move_update_rows(wide: DataFrame, slots: DataFrame, mode: str = "corrected",
     count = F.col("mu_error_count").cast("long")
     if mode == "as_written":
         value, owner = count, F.lit(None).cast("string")
-        pct = _share(count, total)
+        pct = owner_share(count, total)
     else:
         value, owner = F.coalesce(count, zero.cast("long")), F.col("mail_owner_name")
-        pct = _share(value, total)
+        pct = owner_share(value, total)
     slot_row = (F.when(z, category(14 + F.col("slot"), zero))
                 .when(filled, _slot_category(value, pct, owner))
                 .otherwise(_slot_category(zero, zero, F.lit(""))))

@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailmetrics.operators.keys import delete_by_keys, delete_via_parent, purge_keys
+from mailmetrics.operators.keys import (
+    delete_by_keys, delete_via_parent, incidents_for_keys, purge_keys, truncate_tables,
+)
 from mailmetrics.sources.files import stage_table, write_tables_once
 
 # Tables that only ever get emptied, for every company, when named in ``wipe``.
@@ -37,8 +39,8 @@ def surviving_tables(tables: dict[str, DataFrame], keys: DataFrame,
         "company": delete_by_keys(tables["company"], keys, "company_id"),
         "company_crid": delete_by_keys(tables["company_crid"], keys, "company_id"),
         "incident": delete_by_keys(tables["incident"], keys, "company_crid_id"),
-        "incident_document": delete_via_parent(tables["incident_document"], tables["incident"], keys,
-                                               "incident_id", "incident_id", "company_crid_id"),
+        "incident_document": delete_by_keys(tables["incident_document"],
+                                            incidents_for_keys(tables["incident"], keys), "incident_id"),
         "known_undocumented_mail": delete_by_keys(tables["known_undocumented_mail"], keys, "company_crid_id"),
     }
     if "incident_detail" in tables:
@@ -46,9 +48,7 @@ def surviving_tables(tables: dict[str, DataFrame], keys: DataFrame,
                                                    "incident_id", "incident_id", "company_crid_id")
     if "app_user" in tables:
         out["app_user"] = delete_by_keys(tables["app_user"], keys, "company_crid_id")
-    for name in WIPE_TABLES:
-        if name in tables:
-            out[name] = tables[name].limit(0) if name in wipe else tables[name]
+    out.update(truncate_tables({n: tables[n] for n in WIPE_TABLES if n in tables}, wipe))
     return out
 
 
