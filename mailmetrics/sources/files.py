@@ -112,7 +112,7 @@ def read_marker(spark: SparkSession, path: str) -> str:
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Commit ``df`` to ``path`` exactly once and return the committed table.
 
-    Each attempt writes into its own ``attempt-<id>`` folder; the completion marker,
+    Each attempt writes into its own ``attempt=<id>`` folder; the completion marker,
     written last, names the attempt that counts. A rerun after a stop finds no marker,
     writes a new attempt and never reads the unfinished one, so no row is duplicated;
     a rerun after success returns the committed table unchanged.
@@ -122,7 +122,7 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     spark = df.sparkSession
     folder = path.rstrip("/")
     if not has_marker(spark, folder):
-        attempt = f"attempt-{uuid.uuid4().hex}"
+        attempt = f"attempt={uuid.uuid4().hex}"
         write_table(df, f"{folder}/{attempt}", partition_by=partition_by, marker=False)
         write_marker(spark, folder, text=attempt)
     # Partition columns come back last; restore the written column order.
@@ -148,7 +148,7 @@ def write_tables_once(frames: dict[str, DataFrame], path: str) -> dict[str, Data
     spark = next(iter(frames.values())).sparkSession
     folder = path.rstrip("/")
     if not has_marker(spark, folder):
-        attempt = f"attempt-{uuid.uuid4().hex}"
+        attempt = f"attempt={uuid.uuid4().hex}"
         for name, df in frames.items():
             write_table(df, f"{folder}/{attempt}/{name}", marker=False)
         write_marker(spark, folder, text=attempt)

@@ -18,16 +18,18 @@ BATCH = "_batch_id"
 
 
 class ChangeLog:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id:012d}"
 
+    def __init__(self, spark: SparkSession, path: str, partition_by: list[str] | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_by = partition_by
+
     def commit(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Commit ``rows`` as micro-batch ``batch_id``; a second commit of the same id is a no-op."""
-        return write_once(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), self.batch_path(batch_id))
+        return write_once(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), self.batch_path(batch_id),
+                          partition_by=self.partition_by)
 
     def committed_batches(self, before: int | None = None) -> list[str]:
         paths = []
@@ -42,9 +44,16 @@ class ChangeLog:
         return paths
 
     def history(self, before: int | None = None) -> DataFrame | None:
-        """Every committed row (with its batch id), optionally only of batches before ``before``."""
+        """Every committed row (with its batch id), optionally only of batches before ``before``.
+
+        All committed attempt folders are read as one table rooted at the log, so a
+        filter on a partition column (such as ``period``) skips whole folders.
+        """
         paths = self.committed_batches(before)
-        return self.spark.read.parquet(*paths) if paths else None
+        if not paths:
+            return None
+        df = self.spark.read.option("basePath", self.path).parquet(*paths)
+        return df.drop("batch", "attempt")
 
     def current(self, keys: list[str], order: list[str] | None = None) -> DataFrame | None:
         """The latest committed row per key; ``order`` ranks rows within a key (default: batch id)."""

@@ -54,7 +54,7 @@ class IncrementalSummary:
     def __init__(self, spark: SparkSession, out_dir: str, first: dt.date, last: dt.date):
         self.spark = spark
         self.months = month_range(first, last)
-        self.landed = ChangeLog(spark, f"{out_dir}/landed")
+        self.landed = ChangeLog(spark, f"{out_dir}/landed", partition_by=["period"])
         self.locations = ChangeLog(spark, f"{out_dir}/locations")
         self.summary = ChangeLog(spark, f"{out_dir}/summary")
 
@@ -71,10 +71,10 @@ class IncrementalSummary:
                    .union(new_locs.select("company_loc_id",
                                           F.explode(F.array(*[F.lit(m) for m in self.months])).alias("period")))
                    .distinct())
-        history = self.landed.history().where(F.col(BATCH) <= batch_id)
         periods = sorted(r.period for r in touched.select("period").distinct().collect())
         if not periods:
             return
+        history = self.landed.history().where(F.col("period").isin(periods) & (F.col(BATCH) <= batch_id))
         self.summary.commit(scorecard_rows(feeds_from_envelope(history), touched, periods), batch_id)
 
     def current(self) -> DataFrame | None:
