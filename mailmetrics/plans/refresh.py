@@ -20,7 +20,7 @@ from mailmetrics.plans.move_update import move_update_frames, move_update_rows,
 from mailmetrics.plans.requests import known_locations
 from mailmetrics.plans.seamless import seamless_rows, seamless_summary, seamless_wide
 from mailmetrics.sources.files import (
-    has_marker, list_names, read_marker, write_marker, write_once, write_table,
+    committed_path, has_marker, list_names, read_marker, write_marker, write_once, write_table,
 )
 
 PAIR = ["company_loc_id", "program_id"]
@@ -80,15 +80,25 @@ def reference_layout(summary: DataFrame) -> DataFrame:
         "summary_owner")
 
 
-def export_reference_layout(summary: DataFrame, staging_path: str, export_path: str) -> DataFrame:
-    """Stage a whole batch in the stored layout, then append it to the export table.
+def export_reference_layout(summary: DataFrame, export_path: str, batch: str) -> DataFrame:
+    """Append one whole batch, in the stored layout, to the export table at ``export_path``.
 
-    Staging first means the export only ever receives a completely computed batch.
-    Returns the staged batch.
+    The batch is computed completely into its own attempt folder under
+    ``batch=<batch>`` and becomes part of the export only when its marker is written,
+    so readers never see half a batch and a rerun of the same batch appends nothing.
+    Returns the committed batch.
     """
-    batch = write_once(reference_layout(summary), staging_path)
-    batch.write.mode("append").parquet(export_path)
-    return batch
+    return write_once(reference_layout(summary), f"{export_path.rstrip('/')}/batch={batch}")
+
+
+def read_export(spark: SparkSession, export_path: str) -> DataFrame | None:
+    """Every committed batch of the export table, with its ``batch`` name."""
+    base = export_path.rstrip("/")
+    paths = [committed_path(spark, f"{base}/{n}") for n in sorted(list_names(spark, base)) if n.startswith("batch=")]
+    paths = [p for p in paths if p]
+    if not paths:
+        return None
+    return spark.read.option("basePath", base).parquet(*paths).drop("attempt")
 
 
 def location_program_units(locations: DataFrame, programs: tuple[int, ...] = (1, 2)) -> DataFrame:
