@@ -91,12 +91,12 @@ def reporting_periods_as_written(spark: SparkSession, data_dir: str) -> DataFram
                                       mode="as_written")
 
 
-def summary_reference_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_stored_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecards for the queue as of 2024-12-15, appended to an export in the stored layout."""
     t = _tables(spark, data_dir, SUMMARY_INPUTS)
-    export = f"{new_run_dir(spark, 'summary_reference_layout')}/export"
+    export = f"{new_run_dir(spark, 'summary_stored_layout')}/export"
     rows = refresh.summary_rows(t, t["summary_requests"], AS_OF)
-    return refresh.export_reference_layout(rows, export, AS_OF.isoformat())
+    return refresh.export_stored_layout(rows, export, AS_OF.isoformat())
 
 
 def summary_all_locations(spark: SparkSession, data_dir: str) -> DataFrame:

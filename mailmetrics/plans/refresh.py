@@ -68,7 +68,7 @@ def refresh_summary(old: DataFrame, tables: dict[str, DataFrame], requests: Data
     return write_once(replace_summary(old, new, requests, scope), out_path)
 
 
-def reference_layout(summary: DataFrame) -> DataFrame:
+def stored_layout(summary: DataFrame) -> DataFrame:
     """Summary rows in the stored layout of the original table (``YYYYMM01`` text period)."""
     return summary.select(
         F.col("company_loc_id").alias("pw_company_loc_id"),
@@ -80,7 +80,7 @@ def reference_layout(summary: DataFrame) -> DataFrame:
         "summary_owner")
 
 
-def export_reference_layout(summary: DataFrame, export_path: str, batch: str) -> DataFrame:
+def export_stored_layout(summary: DataFrame, export_path: str, batch: str) -> DataFrame:
     """Append one whole batch, in the stored layout, to the export table at ``export_path``.
 
     The batch is computed completely into its own attempt folder under
@@ -88,7 +88,7 @@ def export_reference_layout(summary: DataFrame, export_path: str, batch: str) ->
     so readers never see half a batch and a rerun of the same batch appends nothing.
     Returns the committed batch.
     """
-    return write_once(reference_layout(summary), f"{export_path.rstrip('/')}/batch={batch}")
+    return write_once(stored_layout(summary), f"{export_path.rstrip('/')}/batch={batch}")
 
 
 def read_export(spark: SparkSession, export_path: str) -> DataFrame | None:
@@ -207,7 +207,7 @@ def _queued_sql() -> str:
 
 
 # DuckDB: the queued requests' scorecards as of 2024-12-15 in the stored layout.
-SUMMARY_REFERENCE_LAYOUT_SQL = f"""
+SUMMARY_STORED_LAYOUT_SQL = f"""
 SELECT company_loc_id AS pw_company_loc_id, program_id AS id_program, category_id AS id_category,
   summary_value, strftime(period, '%Y%m%d') AS period, summary_pct AS summary_value_per, summary_owner
 FROM ({_queued_sql()})

@@ -22,7 +22,7 @@ CASES = {
     "move_update_summary": (jobs.move_update_summary, move_update.MOVE_UPDATE_SUMMARY_SQL, QUEUE),
     "summary_all_locations": (jobs.summary_all_locations, refresh.SUMMARY_ALL_LOCATIONS_SQL, FEEDS),
     "summary_backfill": (jobs.summary_backfill, refresh.SUMMARY_BACKFILL_SQL, FEEDS),
-    "summary_reference_layout": (jobs.summary_reference_layout, refresh.SUMMARY_REFERENCE_LAYOUT_SQL, QUEUE),
+    "summary_stored_layout": (jobs.summary_stored_layout, refresh.SUMMARY_STORED_LAYOUT_SQL, QUEUE),
     "refresh_status": (jobs.refresh_status, requests.REFRESH_STATUS_SQL, QUEUE),
     "request_dedup": (jobs.request_dedup, requests.REQUEST_DEDUP_SQL, QUEUE),
     "unknown_location_requests": (jobs.unknown_location_requests, requests.UNKNOWN_LOCATION_REQUESTS_SQL, QUEUE),

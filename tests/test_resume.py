@@ -39,13 +39,13 @@ def test_write_once_returns_the_first_commit(spark, tmp_path):
 
 def test_export_appends_each_batch_once(spark, tmp_path):
     import datetime as dt
-    from mailmetrics.plans.refresh import export_reference_layout, read_export
+    from mailmetrics.plans.refresh import export_stored_layout, read_export
     from mailmetrics.schemas import SUMMARY
     rows = spark.createDataFrame([(1, 1, dt.date(2024, 11, 1), 3, None, None, None)], SUMMARY)
     export = str(tmp_path / "export")
-    export_reference_layout(rows, export, "2024-12-15")
-    export_reference_layout(rows, export, "2024-12-15")
-    export_reference_layout(rows, export, "2025-01-15")
+    export_stored_layout(rows, export, "2024-12-15")
+    export_stored_layout(rows, export, "2024-12-15")
+    export_stored_layout(rows, export, "2025-01-15")
     out = read_export(spark, export)
     assert sorted(str(r.batch) for r in out.collect()) == ["2024-12-15", "2025-01-15"]
     assert out.first().period == "20241101"
