@@ -68,3 +68,39 @@ def owner_share(part, total):
 def slot_frame(keys_df: DataFrame, n: int = 5) -> DataFrame:
     """Every key crossed with slots 1..n, generated in place (no join)."""
     return keys_df.select("*", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("slot"))
+
+
+def balanced_row_number(df: DataFrame, keys: list[str], order: list, name: str = "row_number") -> DataFrame:
+    """``row_number()`` within ``keys`` by ``order``, without putting a whole group in one task.
+
+    A window sends every row of a group to one task, so one group holding a large share
+    of the rows makes one task do that share. Here a global sort range-partitions the
+    rows, which splits a large group over many tasks. Each task's slice of a group is a
+    contiguous run; a small table of runs (one row per task and group) gives each run
+    the number of the group's rows in earlier tasks, and that offset is joined back on
+    (task, group), a key that is balanced by construction. Rows equal in ``keys`` and
+    ``order`` take consecutive numbers in any order. The sorted rows are checkpointed
+    (in the shared folder) so both uses see the same placement.
+    """
+    from mailmetrics.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    part, pos = "_part", "_pos"
+    sort_cols = [F.col(k).asc_nulls_last() for k in keys] + list(order)
+    placed = (df.sort(*sort_cols)
+              .withColumn(part, F.spark_partition_id())
+              .withColumn(pos, F.monotonically_increasing_id())
+              .checkpoint())
+    runs = placed.groupBy(part, *keys).agg(F.min(pos).alias("_run_start"), F.count(F.lit(1)).alias("_run_rows"))
+    earlier = (Window.partitionBy(*keys).orderBy(part)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    runs = runs.withColumn("_before", F.coalesce(F.sum("_run_rows").over(earlier), F.lit(0)))
+    joined = _join_runs(placed, runs, part, keys)
+    number = (F.col("_before") + (F.col(pos) - F.col("_run_start")) + F.lit(1)).cast("int")
+    return joined.withColumn(name, number).drop(part, pos, "_run_start", "_before")
+
+
+def _join_runs(placed: DataFrame, runs: DataFrame, part: str, keys: list[str]) -> DataFrame:
+    r = runs.select(*[F.col(c).alias(f"_r_{c}") for c in [part, *keys]], "_run_start", "_before")
+    cond = [placed[c].eqNullSafe(r[f"_r_{c}"]) for c in [part, *keys]]
+    return placed.join(r, cond).drop(*[f"_r_{c}" for c in [part, *keys]])

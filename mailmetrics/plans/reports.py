@@ -14,7 +14,9 @@ from mailmetrics.functions.decimals import excess_cost, percent_half_up
 from mailmetrics.functions.predicates import is_paid, is_partly_paid, is_unpaid
 from mailmetrics.functions.text import normalize_label
 from mailmetrics.operators.counts import error_counts, tagged_feeds
-from mailmetrics.operators.ranking import owner_totals, rank_owners, slot_frame, top_and_other_errors
+from mailmetrics.operators.ranking import (
+    balanced_row_number, owner_order, owner_totals, rank_owners, slot_frame, top_and_other_errors,
+)
 from mailmetrics.operators.totals import first_totals_row
 from mailmetrics.plans.move_update import THRESHOLD, UNIT_COST
 from mailmetrics.schemas import ERROR_FEEDS
@@ -188,12 +190,19 @@ def error_counts_by_location_period(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def owner_ranking(owners: DataFrame) -> DataFrame:
-    """Every owner row ranked within its location-month, with its share of the errors."""
+    """Every owner row ranked within its location-month, with its share of the errors.
+
+    Ranks come from a balanced global sort rather than a per-group window, so even a
+    location-month holding a large share of all owner rows is numbered by many tasks.
+    The group totals are a partial aggregate joined back on the group key.
+    """
     errors = F.coalesce(F.col("mu_error_count").cast("long"), F.lit(0).cast("long"))
-    ranked = rank_owners(owners).withColumn("errors", errors)
-    total = F.sum("errors").over(Window.partitionBy(*KEY))
-    share = F.when(total != 0, percent_half_up(F.col("errors"), total, 2))
-    return ranked.select(*KEY, F.col("owner_rank").cast("int"), "mail_owner_crid", "mail_owner_name",
+    rows = owners.select(*KEY, "mail_owner_crid", "mail_owner_name", "mu_error_count", errors.alias("errors"))
+    ranked = balanced_row_number(rows, KEY, owner_order(), "owner_rank")
+    totals = rows.groupBy(*KEY).agg(F.sum("errors").alias("group_errors"))
+    joined = ranked.join(totals, KEY)
+    share = F.when(F.col("group_errors") != 0, percent_half_up(F.col("errors"), F.col("group_errors"), 2))
+    return joined.select(*KEY, F.col("owner_rank").cast("int"), "mail_owner_crid", "mail_owner_name",
                          "errors", share.cast("decimal(18,2)").alias("share_pct"))
 
 
