@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mailmetrics.schemas import SUMMARY, SUMMARY_COLUMNS
+from mailmetrics.schemas import SUMMARY
 
 VALUE = T.DecimalType(24, 8)
 PCT = T.DecimalType(18, 2)
@@ -35,9 +35,7 @@ def summary_layout(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SUMMARY.fields], *(extra or []))
 
 
-def zero_if(condition: Column, value: Column) -> Column:
-    """``value``, or 0 when ``condition`` holds (the Move Update zero case)."""
-    return F.when(condition, F.lit(0)).otherwise(value)
-
-
-__all__ = ["category", "unpivot_metrics", "summary_layout", "zero_if", "SUMMARY_COLUMNS"]
+def zero_filled(zero_case: Column, cid, value: Column, pct: Column | None = None,
+                owner: Column | None = None) -> Column:
+    """A category row, written as a bare 0 (no share, no owner) in the zero case."""
+    return F.when(zero_case, category(cid, F.lit(0))).otherwise(category(cid, value, pct, owner))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from mailmetrics.functions.decimals import excess_cost, percent_half_up
 from mailmetrics.operators.carry import carry_forward, running_sum_strict
 from mailmetrics.operators.ranking import owner_share, owner_totals, rank_owners, slot_frame
-from mailmetrics.operators.reshape import category, summary_layout, unpivot_metrics
+from mailmetrics.operators.reshape import category, summary_layout, unpivot_metrics, zero_filled
 from mailmetrics.operators.scope import (
     LocationScope, filter_scope, reporting_spine, spine_periods, summary_requests, view_scope,
 )
@@ -137,16 +137,13 @@ def move_update_rows(wide: DataFrame, slots: DataFrame, mode: str = "corrected",
     total = F.col("total_errors")
     zero = F.lit(0)
 
-    def zeroed(cid, value, pct=None, owner=None):
-        return F.when(z, category(cid, zero)).otherwise(category(cid, value, pct, owner))
-
     main = unpivot_metrics(wide, keys, [
         category(10, F.col("eligible")),
         category(13, F.col("owner_rows")),
-        zeroed(20, F.col("other_errors"), owner_share(F.col("other_errors"), total)),
-        zeroed(11, total),
-        zeroed(12, F.col("error_rate")),
-        zeroed(14, F.col("excess_cost")),
+        zero_filled(z, 20, F.col("other_errors"), owner_share(F.col("other_errors"), total)),
+        zero_filled(z, 11, total),
+        zero_filled(z, 12, F.col("error_rate")),
+        zero_filled(z, 14, F.col("excess_cost")),
     ])
     filled = (F.col("owner_rows") > F.col("slot")) if mode == "as_written" else (F.col("owner_rows") >= F.col("slot"))
     count = F.col("mu_error_count").cast("long")

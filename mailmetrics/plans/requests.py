@@ -41,11 +41,11 @@ def request_dedup(requests: DataFrame) -> DataFrame:
 def known_locations(tables: dict[str, DataFrame], names: list[str] | None = None) -> DataFrame:
     """Distinct non-NULL locations seen in any of the summary feeds, in any month."""
     names = names or SUMMARY_FEEDS
-    parts = [tables[n].select("company_loc_id").where(F.col("company_loc_id").isNotNull()).distinct()
-             for n in names]
+    parts = [tables[n].select("company_loc_id").where(F.col("company_loc_id").isNotNull()) for n in names]
     out = parts[0]
     for p in parts[1:]:
         out = out.union(p)
+    # One distinct over the union: each task reduces its rows before the single shuffle.
     return out.distinct()
 
 
