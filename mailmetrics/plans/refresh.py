@@ -20,6 +20,7 @@ from mailmetrics.plans.move_update import move_update_frames, move_update_rows,
 from mailmetrics.plans.requests import known_locations
 from mailmetrics.plans.seamless import seamless_rows, seamless_summary, seamless_wide
 from mailmetrics.sources.files import (
+    append_rows,
     committed_path, has_marker, list_names, read_marker, write_marker, write_once, write_table,
 )
 
@@ -53,7 +54,7 @@ def replace_summary(old: DataFrame, new: DataFrame, requests: DataFrame, scope:
         kept = old.join(requested_pairs(requests), PAIR, "left_anti")
     else:
         raise ValueError(f"unknown scope {scope!r}")
-    return summary_layout(kept).unionByName(summary_layout(new))
+    return append_rows(summary_layout(kept), summary_layout(new))
 
 
 def refresh_summary(old: DataFrame, tables: dict[str, DataFrame], requests: DataFrame, as_of,
