@@ -111,36 +111,13 @@ def approx_distinct_owner_crids(tables: dict[str, DataFrame], rsd: float = 0.01)
 def heavy_owner_crids(mailed: DataFrame, threshold: float = 0.0045) -> DataFrame:
     """Owner CRIDs holding at least ``threshold`` of all mailed error rows, with their share.
 
-    One scan: rows are counted per CRID (partially, before the shuffle) and the grand
-    total comes from the same reduced counts, joined back as a one-row broadcast.
+    Rows are counted per CRID in one pass, reduced before the shuffle, so a CRID with a
+    large share never lands whole in one task. The grand total is a single number (a
+    Parquet row count comes from file metadata) used as a literal.
     """
+    total = mailed.count()
     counts = mailed.groupBy("mail_owner_crid").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total")).withColumn("_one", F.lit(1))
-    joined = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    share = (F.col("n") / F.col("total")).alias("row_share")
-    return joined.select("mail_owner_crid", share).where(F.col("row_share") >= threshold)
-
-
-_FEEDS = ["combined_totals", "mailed_errors", "kul_errors", "redirect93_errors", "unmatched_errors", "owner_errors"]
-_LATE = "epoch_us(loaded_at) >= epoch_us(CAST(period + INTERVAL 2 MONTH AS DATE)::TIMESTAMP)"
-
-# DuckDB: volume and dirt per summary feed.
-LOAD_SUMMARY_INPUTS_SQL = "\nUNION ALL\n".join(f"""
-SELECT '{t}' AS table_name, count(*) AS rows, count(*) FILTER (WHERE company_loc_id IS NULL) AS null_location_rows,
-  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows,
-  count(*) FILTER (WHERE {_LATE}) AS late_rows, count(DISTINCT company_loc_id) AS locations,
-  min(period) AS first_period, max(period) AS last_period
-FROM {t}""" for t in _FEEDS)
-
-# DuckDB: rows that can never count toward a scorecard, per feed and reason.
-QUARANTINE_ERROR_ROWS_SQL = "\nUNION ALL\n".join(f"""
-SELECT '{t}' AS table_name, reason, count(*) AS rows FROM (
-  SELECT CASE WHEN company_loc_id IS NULL THEN 'null_location' WHEN period IS NULL THEN 'null_period'
-    WHEN day(period) <> 1 THEN 'period_not_month_start' END AS reason FROM {t})
-WHERE reason IS NOT NULL GROUP BY reason""" for t in _FEEDS)
-
-# DuckDB: late rows per feed and location-month with the largest whole-day delay.
-LATE_ERROR_ROWS_SQL = "\nUNION ALL\n".join(f"""
-SELECT '{t}' AS table_name, company_loc_id, period, count(*) AS late_rows,
-  max(floor((epoch_us(loaded_at) - epoch_us(period::TIMESTAMP)) / 86400000000))::BIGINT AS max_delay_days
-FROM {t} WHERE company_loc_id IS NOT NULL AND {_LATE} GROUP BY company_loc_id, period""" for t in _FEEDS)
+    if total == 0:
+        return counts.select("mail_owner_crid", F.lit(None).cast("double").alias("row_share")).limit(0)
+    share = (F.col("n") / F.lit(float(total))).alias("row_share")
+    return counts.select("mail_owner_crid", share).where(F.col("row_share") >= threshold)

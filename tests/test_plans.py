@@ -30,10 +30,11 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
-def test_no_python_udf(spark, sf0001, name):
+def test_no_python_udf_and_no_pair_joins(spark, sf0001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf0001))
-    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
-        assert marker not in plan, f"{name} runs Python: {marker}"
+    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas",
+                   "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert marker not in plan, f"{name} plan holds {marker}"
 
 
 def test_scorecard_filters_reach_the_scan(spark, sf0001):
