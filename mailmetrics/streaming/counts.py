@@ -36,8 +36,11 @@ def run_error_stream_counts(spark: SparkSession, landing: dict[str, str], table_
     streams = {n: feed_stream(spark, landing[n], n, max_files_per_trigger) for n in ERROR_FEEDS}
     agg = error_stream_counts(streams)
     builder = (agg.writeStream.outputMode("update")
-               .foreachBatch(lambda df, batch_id: log.commit(df, batch_id)))
+               .foreachBatch(lambda df, batch_id: log.commit_keyed(df, batch_id, KEY)))
     run_until_idle(builder, checkpoint)
+    last = log.last_batch()
+    if last is not None:
+        log.compact(KEY, last)
     return current_error_counts(log)
 
 

@@ -23,6 +23,7 @@ from mailmetrics.streaming.changelog import BATCH, ChangeLog
 from mailmetrics.streaming.sources import feed_stream, run_until_idle
 
 KEY = ["company_loc_id", "period"]
+SUMMARY_KEY = ["company_loc_id", "program_id", "period", "category_id"]
 ENVELOPE = ["company_loc_id", "period", "loaded_at", "seamless_eligible", "seamless_scanned",
             "move_update_eligible", "statement_piece_count", "job_piece_count", "mail_owner_crid",
             "mail_owner_name", "mu_error_count"]
@@ -75,10 +76,11 @@ class IncrementalSummary:
         if not periods:
             return
         history = self.landed.history().where(F.col("period").isin(periods) & (F.col(BATCH) <= batch_id))
-        self.summary.commit(scorecard_rows(feeds_from_envelope(history), touched, periods), batch_id)
+        self.summary.commit_keyed(scorecard_rows(feeds_from_envelope(history), touched, periods), batch_id,
+                                  SUMMARY_KEY)
 
     def current(self) -> DataFrame | None:
-        cur = self.summary.current(["company_loc_id", "program_id", "period", "category_id"])
+        cur = self.summary.current(SUMMARY_KEY)
         return None if cur is None else cur.select(*SUMMARY_COLUMNS)
 
 

@@ -35,8 +35,12 @@ def run_totals_merge(spark: SparkSession, landing: str, table_path: str, checkpo
     merged = totals_merge(feed_stream(spark, landing, "combined_totals", max_files_per_trigger))
     flat = merged.select(*KEY, *[F.col(f"chosen.{c}").alias(c) for c in TOTAL_COLUMNS],
                          "total_rows", F.size("triples").cast("long").alias("versions"))
-    builder = flat.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: log.commit(df, batch_id))
+    builder = (flat.writeStream.outputMode("update")
+               .foreachBatch(lambda df, batch_id: log.commit_keyed(df, batch_id, KEY)))
     run_until_idle(builder, checkpoint)
+    last = log.last_batch()
+    if last is not None:
+        log.compact(KEY, last)
     return current_totals(log)
 
 

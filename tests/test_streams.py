@@ -108,3 +108,16 @@ def test_request_stream_sees_feeds_as_of_each_request(spark, tmp_path):
     assert final[(june, 7)] == 2 and final[(june, 3)] == D("2") and final[(july, 22)] is None
     status = {r.request_id: r.status for r in request_statuses(spark, out).collect()}
     assert status == {1: "Complete", 2: "Incomplete", 3: "Complete"}
+
+
+def test_compacted_log_reads_like_the_full_log(spark, tmp_path):
+    from mailmetrics.streaming.changelog import ChangeLog
+    log = ChangeLog(spark, str(tmp_path / "log"))
+    for batch_id, rows in enumerate([[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 21), (3, 31)]]):
+        log.commit(spark.createDataFrame(rows, "k long, v long"), batch_id)
+        if batch_id == 1:
+            log.compact(["k"], batch_id)
+    log.compact(["k"], 2)
+    log.compact(["k"], 2)
+    assert sorted(log.current(["k"]).collect()) == sorted(
+        spark.createDataFrame([(1, 11), (2, 21), (3, 31)], "k long, v long").collect())
