@@ -106,3 +106,18 @@ def test_directory_moves(spark):
     assert moved == ["/data/SuppdocPRO/x", "/data/SuppdocPROPRO/x", "SuppdocPRO_old", "/data/suppdoc/", None]
     back = [r.directory for r in rewrite_directory(doc, "SuppdocPRO", "Suppdoc").orderBy("document_id").collect()]
     assert back == ["/data/Suppdoc/x", "/data/Suppdoc/x", "Suppdoc_old", "/data/suppdoc/", None]
+
+
+def test_email_list_by_group(spark):
+    company = spark.createDataFrame(
+        [(1, "a@x", "east"), (2, "b@x", "west"), (3, "c@x", "east"), (4, None, "west")],
+        "company_id long, company_email string, region string")
+    got = {r.region: r.email_list for r in email_list(company, "", by=["region"]).collect()}
+    assert got == {"east": "c@x;a@x;", "west": "b@x;"}
+
+
+def test_command_line_shows_a_job(sf0001, capsys, spark):
+    from mailmetrics.__main__ import main
+    main(["request_dedup", sf0001, "--show", "3"])
+    out = capsys.readouterr().out
+    assert "request_count" in out and "last_request_id" in out
