@@ -57,3 +57,13 @@ def test_history_reports_aggregate_partially(spark, sf0001):
     exchanges = [line for line in plan.splitlines() if line.startswith("(") and line.endswith(") Exchange")]
     assert len(exchanges) == 1
     assert "partial_count" in plan
+
+
+def test_move_update_filters_reach_the_scan(spark, sf0001):
+    plan = plan_of(jobs.move_update_summary(spark, sf0001))
+    owner_scans = [line for line in plan.splitlines()
+                   if line.startswith("ReadSchema") and "mu_error_count" in line]
+    assert owner_scans and all("loaded_at" not in line for line in owner_scans)
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert len(pushed) >= len(owner_scans)
+    assert all("In(period, [2024-11-01,2024-12-01])" in line for line in pushed)
