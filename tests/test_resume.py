@@ -49,3 +49,17 @@ def test_export_appends_each_batch_once(spark, tmp_path):
     out = read_export(spark, export)
     assert sorted(str(r.batch) for r in out.collect()) == ["2024-12-15", "2025-01-15"]
     assert out.first().period == "20241101"
+
+
+def test_all_locations_table_is_stored_by_period(spark, sf0001, tmp_path):
+    import datetime as dt
+    import os
+    from mailmetrics.plans.refresh import summary_all_locations
+    from mailmetrics.sources.files import committed_path
+    tables = load_tables(spark, sf0001, FEEDS)
+    out = str(tmp_path / "all")
+    rows = summary_all_locations(tables, dt.date(2024, 12, 15), out)
+    folder = committed_path(spark, out).removeprefix("file:")
+    assert sorted(n for n in os.listdir(folder) if n.startswith("period=")) == ["period=2024-11-01",
+                                                                                "period=2024-12-01"]
+    assert rows.count() == 42 * rows.select("company_loc_id").distinct().count()
