@@ -11,9 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailmetrics.llm.importance import importance_sample
 from mailmetrics.llm.minhash import near_duplicates
 from mailmetrics.llm.mixing import mix_sources
 from mailmetrics.llm.token_files import read_tokens, write_tokens
+from mailmetrics.llm.warc import capture_histories, write_archives
 from mailmetrics.llm.winnowing import benchmark_overlap
 from mailmetrics.session import new_run_dir
 
@@ -51,3 +53,21 @@ def token_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all sources by weight into a corpus as large as the documents."""
     return mix_sources(_table(spark, data_dir, "documents"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages and list the captures as the archives' merged index has them.
+
+    The pages carry no crawl time, so their ids, taken as seconds, stand in for it.
+    """
+    path = f"{new_run_dir(spark, 'page-archive')}/archives"
+    pages = _table(spark, data_dir, "pages")
+    write_archives(pages.select(F.col("page_id").alias("capture_id"), "url", F.col("html").alias("payload"),
+                                F.timestamp_seconds(F.pmod("page_id", F.lit(10 ** 9))).alias("captured_at")), path)
+    return capture_histories(spark, path).select(
+        F.col("capture_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh all documents by how much they are like labelled good ones, and draw the best."""
+    return importance_sample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
