@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailmetrics.llm import toxicity
 from mailmetrics.llm.importance import importance_sample
+from mailmetrics.llm.knn import top_matches
 from mailmetrics.llm.minhash import near_duplicates
 from mailmetrics.llm.mixing import mix_sources
 from mailmetrics.llm.token_files import read_tokens, write_tokens
@@ -71,3 +73,18 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh all documents by how much they are like labelled good ones, and draw the best."""
     return importance_sample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity; a quarter of the ids is held out from learning."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.fit(documents, _table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return top_matches(vectors, F.col("vec_id") % 20 == 0, k=20, scale=64.0)
