@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailmetrics.llm import toxicity
+from mailmetrics.llm import personal_data, toxicity
 from mailmetrics.llm.importance import importance_sample
 from mailmetrics.llm.knn import top_matches
 from mailmetrics.llm.minhash import near_duplicates
@@ -88,3 +88,16 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding among all others."""
     vectors = _table(spark, data_dir, "embeddings")
     return top_matches(vectors, F.col("vec_id") % 20 == 0, k=20, scale=64.0)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in all documents; counts and ``base_sha256`` are of the exact patterns."""
+    documents = _table(spark, data_dir, "documents")
+    found = personal_data.personal_data(documents, personal_data.fit(documents))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    base = F.filter("spans", lambda s: s.by_pattern)
+    counts = [F.size(F.filter(base, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
