@@ -16,6 +16,7 @@ from mailmetrics.llm.importance import importance_sample
 from mailmetrics.llm.knn import top_matches
 from mailmetrics.llm.minhash import near_duplicates
 from mailmetrics.llm.mixing import mix_sources
+from mailmetrics.llm.repeats import remove_repeats
 from mailmetrics.llm.token_files import read_tokens, write_tokens
 from mailmetrics.llm.warc import capture_histories, write_archives
 from mailmetrics.llm.winnowing import benchmark_overlap
@@ -101,3 +102,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s.by_pattern)
     counts = [F.size(F.filter(base, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 200 bytes and more that occur twice, and say how much is left."""
+    found = remove_repeats(_table(spark, data_dir, "documents"))
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return found.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
