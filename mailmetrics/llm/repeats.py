@@ -174,13 +174,15 @@ def remove_repeats(documents: DataFrame, span: int = SPAN, id_column: str = "doc
     All copies go, the first included; strings are judged on the input. Returns per row the
     id, ``n_bytes`` (UTF-8), ``removed`` (``start`` and ``end`` byte of each maximal run),
     ``kept`` (the other bytes, joined; a cut may fall inside a character) and their
-    ``kept_sha256``. NULL counts as empty, and a text shorter than ``span`` stays whole. Ids
+    ``kept_sha256``. A NULL text counts as empty, and a text shorter than ``span`` stays whole. Ids
     should be unique; equal rows repeat each other. Other columns are not read. An empty
     table gives no rows.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
+    # An id that cannot be NULL keeps both joins below on the same rows, so they share one shuffle of the texts.
+    key = F.coalesce(F.col(id_column).cast("long"), F.lit(-1 << 63)).alias("id")
+    texts = documents.select(key, F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
     ranges = write_once(_share(
-        documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).mapInArrow(_anchor_rows(span), _MEMBERS))
+        documents.select(key, F.col(text_column).alias("text")).mapInArrow(_anchor_rows(span), _MEMBERS))
         .where("covered or open"), f"{new_run_dir(documents.sparkSession, 'repeats')}/ranges")
 
     def grouped(rows: DataFrame) -> DataFrame:
@@ -190,4 +192,4 @@ def remove_repeats(documents: DataFrame, span: int = SPAN, id_column: str = "doc
     covered = ranges.where("covered").select("id", "low", "high").union(_share(starts).where("covered").select("id", "low", "high"))
     return (texts.join(grouped(covered), "id", "left").select("id", "text", "ranges")
             .mapInArrow(_cut(span), "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary, kept_sha256 string")
-            .withColumnRenamed("id", id_column))
+            .select(F.when(F.col("id") > (-1 << 63), F.col("id")).alias(id_column), "n_bytes", "removed", "kept", "kept_sha256"))
