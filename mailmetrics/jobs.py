@@ -125,14 +125,15 @@ def email_list_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.email_list(_tables(spark, data_dir, ["company"])["company"], mode="as_written")
 
 
-def _purge(spark: SparkSession, data_dir: str, job: str):
-    t = _tables(spark, data_dir, ACCOUNT_INPUTS)
-    return purge.purge_company(t, PURGE_IDS, new_run_dir(spark, job))
-
-
 def purge_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge company 44; rows before, deleted and after per account table."""
-    return _purge(spark, data_dir, "purge_company")[0]
+    return purge.purge_company(_tables(spark, data_dir, ACCOUNT_INPUTS), PURGE_IDS, new_run_dir(spark, "purge_company"))[0]
+
+
+def _surviving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One account table after the purge; only the key set is written."""
+    t = _tables(spark, data_dir, sorted({*ACCOUNT_INPUTS, name}))
+    return purge.surviving_tables(t, purge_keys(spark, data_dir))[name]
 
 
 def purge_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,27 +145,37 @@ def purge_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_company_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company table after purging company 44."""
-    return _purge(spark, data_dir, "purge_company_rows")[1]["company"]
+    return _surviving(spark, data_dir, "company")
 
 
 def purge_company_crid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRID table after purging company 44."""
-    return _purge(spark, data_dir, "purge_company_crid_rows")[1]["company_crid"]
+    return _surviving(spark, data_dir, "company_crid")
 
 
 def purge_incident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident table after purging company 44."""
-    return _purge(spark, data_dir, "purge_incident_rows")[1]["incident"]
+    return _surviving(spark, data_dir, "incident")
 
 
 def purge_document_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident-document table after purging company 44."""
-    return _purge(spark, data_dir, "purge_document_rows")[1]["incident_document"]
+    return _surviving(spark, data_dir, "incident_document")
 
 
 def purge_kul_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known-undocumented-mail table after purging company 44."""
-    return _purge(spark, data_dir, "purge_kul_rows")[1]["known_undocumented_mail"]
+    return _surviving(spark, data_dir, "known_undocumented_mail")
+
+
+def purge_app_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user table after purging company 44."""
+    return _surviving(spark, data_dir, "app_user")
+
+
+def purge_incident_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incident-detail table after purging company 44."""
+    return _surviving(spark, data_dir, "incident_detail")
 
 
 def purge_impact(spark: SparkSession, data_dir: str) -> DataFrame:

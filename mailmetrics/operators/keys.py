@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailmetrics.operators.scope import bounded_broadcast
 
 
 def purge_keys(company: DataFrame, company_crid: DataFrame, ids: DataFrame) -> DataFrame:
@@ -21,7 +20,7 @@ def purge_keys(company: DataFrame, company_crid: DataFrame, ids: DataFrame) -> D
     company has no row is never reached.
     """
     chosen = ids.select("company_id").where(F.col("company_id").isNotNull()).distinct()
-    existing = company.select("company_id").join(bounded_broadcast(chosen), "company_id", "left_semi")
+    existing = company.select("company_id").join(chosen, "company_id", "left_semi")
     return (company_crid.select("company_id", "company_crid_id")
             .join(existing, "company_id", "left_semi"))
 

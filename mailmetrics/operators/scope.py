@@ -10,19 +10,6 @@ from pyspark.sql import functions as F
 from mailmetrics.functions.periods import reporting_period, reporting_period_as_written
 
 MOVE_UPDATE = 2
-# Key sets up to this many rows are shipped to every task instead of shuffling the big side.
-BROADCAST_ROWS = 2_000_000
-# Location sets up to this size become an IN list that the Parquet scan itself applies.
-IN_LIST_ROWS = 5_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger sets join by shuffle.
-
-    The count is a cheap job on a small, already-reduced key set and is the proof of
-    size that makes the broadcast safe.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def route_program(program: Column) -> Column:
@@ -77,43 +64,16 @@ def spine_periods(as_of, months: int = 2, mode: str = "corrected") -> list[dt.da
     return out
 
 
-class LocationScope:
-    """A set of locations, sized once, applied to any number of feeds.
-
-    Up to ``IN_LIST_ROWS`` locations become an ``IN`` list pushed into the Parquet scan;
-    up to ``BROADCAST_ROWS`` a broadcast semi-join filters each feed where it is read;
-    a larger set is a shuffle semi-join. The size is counted once per plan.
-    """
-
-    def __init__(self, locations: DataFrame):
-        keys = locations.select("company_loc_id").where(F.col("company_loc_id").isNotNull()).distinct()
-        head = [r[0] for r in keys.limit(IN_LIST_ROWS + 1).collect()]
-        small = len(head) <= IN_LIST_ROWS
-        self.values = head if small else None
-        self.keys = keys if small else bounded_broadcast(keys)
-
-    def apply(self, df: DataFrame) -> DataFrame:
-        if self.values is not None:
-            if not self.values:
-                return df.where(F.lit(False))
-            # Location ids are integers: one SQL IN expression is built in a single call.
-            ids = ", ".join(str(int(v)) for v in self.values)
-            return df.where(F.expr(f"company_loc_id IN ({ids})"))
-        return df.join(self.keys, "company_loc_id", "left_semi")
-
-
-def filter_scope(df: DataFrame, periods: list[dt.date] | None = None,
-                 locations: "DataFrame | LocationScope | None" = None) -> DataFrame:
+def filter_scope(df: DataFrame, periods: list[dt.date] | None = None, locations: DataFrame | None = None) -> DataFrame:
     """Keep rows of the given periods and locations.
 
-    Periods become an ``IN`` list that reaches the Parquet scan; locations are applied
-    through a :class:`LocationScope`.
+    Periods become an ``IN`` list that reaches the Parquet scan; locations are one
+    semi-join, for which Spark picks a broadcast or a shuffle from the sizes it sees.
     """
     if periods is not None:
         df = df.where(F.col("period").isin(periods))
     if locations is not None:
-        scope = locations if isinstance(locations, LocationScope) else LocationScope(locations)
-        df = scope.apply(df)
+        df = df.join(locations.select("company_loc_id").distinct(), "company_loc_id", "left_semi")
     return df
 
 
@@ -122,9 +82,9 @@ def view_scope(df: DataFrame, views: DataFrame, periods: list[dt.date] | None =
 
     ``views`` holds ``company_loc_id``, ``period``, the view's own key columns and
     ``cutoff``; a feed row joins every view of its location-month and stays in those
-    whose cutoff it does not pass. The view set is counted before it is broadcast.
+    whose cutoff it does not pass.
     """
     if periods is not None:
         df = df.where(F.col("period").isin(periods))
-    joined = df.join(bounded_broadcast(views), ["company_loc_id", "period"])
+    joined = df.join(views, ["company_loc_id", "period"])
     return joined.where(F.col("loaded_at") <= F.col("cutoff")).drop("cutoff")

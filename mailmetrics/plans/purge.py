@@ -185,6 +185,18 @@ SELECT * FROM known_undocumented_mail m
 WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.company_crid_id = m.company_crid_id)
 """
 
+# DuckDB: users after a purge of company 44.
+PURGE_APP_USER_ROWS_SQL = f"""WITH {_KEYS}
+SELECT * FROM app_user u
+WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.company_crid_id = u.company_crid_id)
+"""
+
+# DuckDB: incident details after a purge of company 44.
+PURGE_INCIDENT_DETAIL_ROWS_SQL = f"""WITH {_KEYS}
+SELECT * FROM incident_detail d
+WHERE NOT EXISTS (SELECT 1 FROM incident i JOIN keys k ON k.company_crid_id = i.company_crid_id WHERE i.incident_id = d.incident_id)
+"""
+
 # DuckDB: rows before, deleted and after per table for a purge of company 44.
 PURGE_COMPANY_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_before, "

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mailmetrics.functions.periods import month_range, period_key
 from mailmetrics.operators.reshape import summary_layout
 from mailmetrics.plans.move_update import move_update_frames, move_update_rows, move_update_summary
-from mailmetrics.plans.requests import known_locations
+from mailmetrics.plans.requests import known_locations, refresh_status
 from mailmetrics.plans.seamless import seamless_rows, seamless_summary, seamless_wide
 from mailmetrics.sources.files import (
     append_rows,
@@ -51,7 +51,11 @@ def replace_summary(old: DataFrame, new: DataFrame, requests: DataFrame, scope:
         wipe = requests.where(F.col("company_loc_id").isNotNull() & F.col("program_id").isNotNull()).limit(1).count() > 0
         kept = old.limit(0) if wipe else old
     elif scope == "requested":
-        kept = old.join(requested_pairs(requests), PAIR, "left_anti")
+        pairs = requested_pairs(requests)
+        same = F.lit(True)
+        for name in PAIR:  # a request without a location replaces the rows without one
+            same &= old[name].eqNullSafe(pairs[name])
+        kept = old.join(pairs, same, "left_anti")
     else:
         raise ValueError(f"unknown scope {scope!r}")
     return append_rows(summary_layout(kept), summary_layout(new))
@@ -63,10 +67,13 @@ def refresh_summary(old: DataFrame, tables: dict[str, DataFrame], requests: Data
     """Recompute the requested scorecards and commit the refreshed table to ``out_path``.
 
     Returns the committed table. ``out_path`` must be a new folder; a rerun with the
-    same folder after a stop commits once and returns the same table.
+    same folder after a stop commits once and returns the same table. The status of each
+    request is committed after the table, to ``<out_path>_status``.
     """
     new = summary_rows(tables, requests, as_of, months, mode)
-    return write_once(replace_summary(old, new, requests, scope), out_path)
+    refreshed = write_once(replace_summary(old, new, requests, scope), out_path)
+    write_once(refresh_status(requests), f"{out_path.rstrip('/')}_status")
+    return refreshed
 
 
 def stored_layout(summary: DataFrame) -> DataFrame:

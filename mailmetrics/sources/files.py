@@ -46,19 +46,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def _input_paths(df: DataFrame) -> list[str]:
-    try:
-        return [str(x) for x in df.inputFiles()]
-    except Exception:
-        return []
+def _input_folders(df: DataFrame) -> list[str]:
+    """The folders and files that the plan's scans name, without listing what is in them."""
+    leaves, found = df._jdf.queryExecution().analyzed().collectLeaves(), []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots = leaf.relation().location().rootPaths()
+            found += [roots.apply(k).toUri().getPath() for k in range(roots.size())]
+    return found
 
 
 def _refuse_self_overwrite(df: DataFrame, path: str) -> None:
-    target = path.rstrip("/")
-    bare = target.split("://", 1)[-1].lstrip("/")
-    for src in _input_paths(df):
-        if bare and bare in src.split("://", 1)[-1]:
-            raise ValueError(f"refusing to write {path}: the plan reads from it")
+    target = _hadoop_path(df.sparkSession, path)[0].toUri().getPath().rstrip("/")
+    if any(f"{source.rstrip('/')}/".startswith(f"{target}/") for source in _input_folders(df)):
+        raise ValueError(f"refusing to write {path}: the plan reads from it")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -122,11 +124,13 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     spark = df.sparkSession
     folder = path.rstrip("/")
     if not has_marker(spark, folder):
+        _refuse_self_overwrite(df, folder)
         attempt = f"attempt={uuid.uuid4().hex}"
         write_table(df, f"{folder}/{attempt}", partition_by=partition_by, marker=False)
         write_marker(spark, folder, text=attempt)
-    # Partition columns come back last; restore the written column order.
-    return spark.read.parquet(committed_path(spark, folder)).select(*df.columns)
+    # A partitioned table without rows has no file to tell its columns. Partition columns come
+    # back last; restore the written column order.
+    return spark.read.schema(df.schema).parquet(committed_path(spark, folder)).select(*df.columns)
 
 
 def committed_path(spark: SparkSession, path: str) -> str | None:

@@ -38,6 +38,8 @@ CASES = {
     "purge_incident_rows": (jobs.purge_incident_rows, purge.PURGE_INCIDENT_ROWS_SQL, ACCOUNTS),
     "purge_document_rows": (jobs.purge_document_rows, purge.PURGE_DOCUMENT_ROWS_SQL, ACCOUNTS),
     "purge_kul_rows": (jobs.purge_kul_rows, purge.PURGE_KUL_ROWS_SQL, ACCOUNTS),
+    "purge_app_user_rows": (jobs.purge_app_user_rows, purge.PURGE_APP_USER_ROWS_SQL, [*ACCOUNTS, "app_user"]),
+    "purge_incident_detail_rows": (jobs.purge_incident_detail_rows, purge.PURGE_INCIDENT_DETAIL_ROWS_SQL, [*ACCOUNTS, "incident_detail"]),
     "purge_impact": (jobs.purge_impact, purge.PURGE_IMPACT_SQL, ACCOUNTS),
     "purge_company_batch": (jobs.purge_company_batch, purge.PURGE_COMPANY_BATCH_SQL, ACCOUNTS),
     "rewrite_document_directory": (jobs.rewrite_document_directory, purge.REWRITE_DOCUMENT_DIRECTORY_SQL, ACCOUNTS),

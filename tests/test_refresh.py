@@ -61,3 +61,12 @@ def test_null_program_changes_nothing(spark, tmp_path):
         out = refresh_summary(old, _tables(spark), req, AS_OF, str(tmp_path / scope), scope=scope)
         assert sorted(out.collect()) == sorted(old.collect())
     assert [r.status for r in refresh_status(req).collect()] == ["Incomplete"]
+
+
+def test_reruns_with_missing_locations_add_nothing(spark, tmp_path):
+    req = _requests(spark, [(None, 1), (None, 2), (1, 1)])
+    runs = [_old_summary(spark)]
+    for name in "abc":
+        runs.append(refresh_summary(runs[-1], _tables(spark), req, AS_OF, str(tmp_path / name)))
+    assert sorted(map(repr, runs[1].collect())) == sorted(map(repr, runs[2].collect())) == sorted(map(repr, runs[3].collect()))
+    assert {r.status for r in spark.read.parquet(f"{tmp_path}/a_status/attempt=*").collect()} == {"Complete"}

@@ -1,39 +1,16 @@
-"""The location scope picks an IN list, a broadcast or a shuffle by the size of the set."""
+"""Feeds are cut to the wanted months and locations."""
 
 from __future__ import annotations
 
-import contextlib
-import io
+import datetime as dt
 
-from mailmetrics.operators import scope
+from mailmetrics.operators.scope import filter_scope
 
 
-def _plan(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    return out.getvalue()
-
-
-def test_scope_strategy_follows_size(spark, monkeypatch):
-    feed = spark.createDataFrame([(i % 50, i) for i in range(500)], "company_loc_id long, x long")
-    locs = spark.createDataFrame([(i,) for i in range(0, 50, 5)] + [(None,)], "company_loc_id long")
-    expected = feed.where("company_loc_id % 5 = 0").count()
-
-    small = scope.LocationScope(locs)
-    assert small.values is not None and small.apply(feed).count() == expected
-
-    monkeypatch.setattr(scope, "IN_LIST_ROWS", 3)
-    mid = scope.LocationScope(locs)
-    assert mid.values is None and mid.apply(feed).count() == expected
-    assert "BroadcastHashJoin" in _plan(mid.apply(feed))
-
-    monkeypatch.setattr(scope, "BROADCAST_ROWS", 3)
-    large = scope.LocationScope(locs)
-    assert large.apply(feed).count() == expected
-
-
-def test_empty_scope_keeps_nothing(spark):
-    feed = spark.createDataFrame([(1, 1)], "company_loc_id long, x long")
-    empty = scope.LocationScope(spark.createDataFrame([], "company_loc_id long"))
-    assert empty.apply(feed).count() == 0
+def test_rows_of_the_wanted_locations_stay_once(spark):
+    month = dt.date(2024, 1, 1)
+    feed = spark.createDataFrame([(i % 50 or None, month, i) for i in range(500)], "company_loc_id long, period date, x long")
+    wanted = spark.createDataFrame([(i,) for i in range(5, 50, 5)] * 2 + [(None,)], "company_loc_id long")
+    assert filter_scope(feed, [month], wanted).count() == 90
+    assert filter_scope(feed, [dt.date(2024, 2, 1)], wanted).count() == 0
+    assert filter_scope(feed, None, wanted.limit(0)).count() == 0
