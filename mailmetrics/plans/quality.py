@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,10 +51,12 @@ def quarantine_error_rows(tables: dict[str, DataFrame], out_path: str,
                           names: list[str] | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Split each feed into quarantined and passed rows and commit both; count per reason.
 
-    Quarantined rows go to one side table with ``table_name`` and ``reason``; the
-    passed rows of each feed are committed unchanged for the summary jobs. Dropping
-    the quarantined rows cannot change a scorecard, since no such row ever matches a
-    location-month of a scorecard.
+    Quarantined rows go to one side table with ``table_name``, ``reason`` and a struct
+    named after each feed that holds the whole row in its own types, so
+    ``select("mailed_errors.*")`` restores the rows of that feed. The passed rows of each
+    feed are committed unchanged for the summary jobs. Dropping the quarantined rows
+    cannot change a scorecard, since no such row ever matches a location-month of a
+    scorecard.
     """
     names = names or SUMMARY_FEEDS
     frames: dict[str, DataFrame] = {}
@@ -62,8 +66,8 @@ def quarantine_error_rows(tables: dict[str, DataFrame], out_path: str,
         frames[n] = tagged.where(F.col("_reason").isNull()).drop("_reason")
         side.append(tagged.where(F.col("_reason").isNotNull())
                     .select(F.lit(n).alias("table_name"), F.col("_reason").alias("reason"),
-                            F.to_json(F.struct(*[F.col(c) for c in tables[n].columns])).alias("row")))
-    frames["quarantine"] = _union(side)
+                            F.struct(*[F.col(c) for c in tables[n].columns]).alias(n)))
+    frames["quarantine"] = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), side)
     committed = write_tables_once(frames, out_path)
     counts = committed["quarantine"].groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
     return counts, committed

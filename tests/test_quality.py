@@ -42,6 +42,11 @@ def test_quarantine_sets_aside_rows_that_cannot_count(spark, odd, tmp_path):
     expected_nulls = tables["mailed_errors"].where(F.col("company_loc_id").isNull()).count()
     assert got[("mailed_errors", "null_location")] == expected_nulls
     assert committed["quarantine"].count() == sum(got.values())
+    for name in SUMMARY_FEEDS:
+        feed = tables[name]
+        restored = committed["quarantine"].where(F.col("table_name") == name).select(f"{name}.*")
+        assert restored.dtypes == feed.dtypes
+        assert rows_of(restored.unionByName(committed[name])) == rows_of(feed)
     months = month_range(dt.date(2024, 1, 1), dt.date(2024, 6, 1))
     passed = {n: committed[n] for n in SUMMARY_FEEDS}
     raw = backfill_rows(tables, known_locations(tables), months)
