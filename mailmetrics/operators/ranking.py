@@ -70,7 +70,8 @@ def slot_frame(keys_df: DataFrame, n: int = 5) -> DataFrame:
     return keys_df.select("*", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("slot"))
 
 
-def balanced_row_number(df: DataFrame, keys: list[str], order: list, name: str = "row_number") -> DataFrame:
+def balanced_row_number(df: DataFrame, keys: list[str], order: list, name: str = "row_number",
+                        sums: dict[str, str] | None = None) -> DataFrame:
     """``row_number()`` within ``keys`` by ``order``, without putting a whole group in one task.
 
     A window sends every row of a group to one task, so one group holding a large share
@@ -81,9 +82,13 @@ def balanced_row_number(df: DataFrame, keys: list[str], order: list, name: str =
     (task, group), a key that is balanced by construction. Rows equal in ``keys`` and
     ``order`` take consecutive numbers in any order. The sorted rows are checkpointed
     (in the shared folder) so both uses see the same placement.
+
+    ``sums`` maps new columns to columns whose group total they hold; the totals are
+    taken over the runs and come back with the same join.
     """
     from mailmetrics.session import shared_dir
 
+    sums = sums or {}
     shared_dir(df.sparkSession)
     part, pos = "_part", "_pos"
     sort_cols = [F.col(k).asc_nulls_last() for k in keys] + list(order)
@@ -91,16 +96,19 @@ def balanced_row_number(df: DataFrame, keys: list[str], order: list, name: str =
               .withColumn(part, F.spark_partition_id())
               .withColumn(pos, F.monotonically_increasing_id())
               .checkpoint())
-    runs = placed.groupBy(part, *keys).agg(F.min(pos).alias("_run_start"), F.count(F.lit(1)).alias("_run_rows"))
-    earlier = (Window.partitionBy(*keys).orderBy(part)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    runs = runs.withColumn("_before", F.coalesce(F.sum("_run_rows").over(earlier), F.lit(0)))
-    joined = _join_runs(placed, runs, part, keys)
+    runs = placed.groupBy(part, *keys).agg(F.min(pos).alias("_run_start"), F.count(F.lit(1)).alias("_run_rows"),
+                                           *[F.sum(c).alias(total) for total, c in sums.items()])
+    group = Window.partitionBy(*keys).orderBy(part)
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = runs.withColumns({"_before": F.coalesce(F.sum("_run_rows").over(earlier), F.lit(0)),
+                             **{total: F.sum(total).over(whole) for total in sums}})
+    joined = _join_runs(placed, runs, part, keys, list(sums))
     number = (F.col("_before") + (F.col(pos) - F.col("_run_start")) + F.lit(1)).cast("int")
     return joined.withColumn(name, number).drop(part, pos, "_run_start", "_before")
 
 
-def _join_runs(placed: DataFrame, runs: DataFrame, part: str, keys: list[str]) -> DataFrame:
-    r = runs.select(*[F.col(c).alias(f"_r_{c}") for c in [part, *keys]], "_run_start", "_before")
+def _join_runs(placed: DataFrame, runs: DataFrame, part: str, keys: list[str], totals: list[str]) -> DataFrame:
+    r = runs.select(*[F.col(c).alias(f"_r_{c}") for c in [part, *keys]], "_run_start", "_before", *totals)
     cond = [placed[c].eqNullSafe(r[f"_r_{c}"]) for c in [part, *keys]]
     return placed.join(r, cond).drop(*[f"_r_{c}" for c in [part, *keys]])

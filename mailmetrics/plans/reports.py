@@ -194,15 +194,13 @@ def owner_ranking(owners: DataFrame) -> DataFrame:
 
     Ranks come from a balanced global sort rather than a per-group window, so even a
     location-month holding a large share of all owner rows is numbered by many tasks.
-    The group totals are a partial aggregate joined back on the group key.
+    The group totals come from the same few rows per task and group as the ranks.
     """
     errors = F.coalesce(F.col("mu_error_count").cast("long"), F.lit(0).cast("long"))
     rows = owners.select(*KEY, "mail_owner_crid", "mail_owner_name", "mu_error_count", errors.alias("errors"))
-    ranked = balanced_row_number(rows, KEY, owner_order(), "owner_rank")
-    totals = rows.groupBy(*KEY).agg(F.sum("errors").alias("group_errors"))
-    joined = ranked.join(totals, KEY)
+    ranked = balanced_row_number(rows, KEY, owner_order(), "owner_rank", {"group_errors": "errors"})
     share = F.when(F.col("group_errors") != 0, percent_half_up(F.col("errors"), F.col("group_errors"), 2))
-    return joined.select(*KEY, F.col("owner_rank").cast("int"), "mail_owner_crid", "mail_owner_name",
+    return ranked.select(*KEY, F.col("owner_rank").cast("int"), "mail_owner_crid", "mail_owner_name",
                          "errors", share.cast("decimal(18,2)").alias("share_pct"))
 
 
