@@ -13,7 +13,7 @@ import numpy as np
 
 from mailmetrics.llm.words import prefix_hashes, slices, span_hashes
 
-#: Remembered pieces; beyond that the memory starts anew.
+#: Remembered pieces; beyond that the memory starts anew, with all pieces of the slice at hand.
 MOST_PIECES = 3_000_000
 
 _BLANK = np.isin(np.arange(256), [0x20, 0x0A])
@@ -64,8 +64,6 @@ class PieceTokenizer:
             found += rest
             sizes.append(np.array([len(x) for x in rest], np.int64))
         ids, sizes = np.concatenate(found), np.concatenate(sizes)
-        if len(self.keys) + len(keys) > MOST_PIECES:
-            self._forget()
         if self.used + len(ids) > len(self.pool):
             self.pool = np.concatenate([self.pool[:self.used], np.zeros(self.used + 2 * len(ids), np.uint32)])
         self.pool[self.used:self.used + len(ids)] = ids
@@ -97,12 +95,10 @@ class PieceTokenizer:
         piece[order] = np.cumsum(head) - 1
         new = ~np.isin(keys, self.keys, assume_unique=True)
         if new.any():
-            known = len(self.keys)
+            if len(self.keys) + int(new.sum()) > MOST_PIECES:
+                self._forget()
+                new[:] = True
             self._learn(data, keys[new], starts[example[new]], ends[example[new]])
-            if len(self.keys) < known + int(new.sum()):  # it started anew
-                old = ~new
-                if old.any():
-                    self._learn(data, keys[old], starts[example[old]], ends[example[old]])
         entry = np.searchsorted(self.keys, keys)[piece]
         sizes = self.sizes[entry]
         after = np.cumsum(sizes)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from mailmetrics.llm import token_files as files
+from mailmetrics.llm import tokens
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = [None, "", " ", "\n", "a\tb  c", "x y", "  lead", "trail  ", "a\n\n b", "<|endoftext|> x", "é è\x85 f", "don't  we'll\r\n x",
@@ -32,6 +33,14 @@ def test_documents_come_back_in_order(spark, tmp_path):
         start += len(ids)
 
 
+def test_a_text_with_more_pieces_than_are_remembered(monkeypatch):
+    monkeypatch.setattr(tokens, "MOST_PIECES", 50)
+    encoder = tokens.PieceTokenizer(TOKENIZER)
+    for text in (" ".join(f"w{i}" for i in range(a, b)) for a, b in ((0, 30), (10, 200), (150, 190), (0, 90))):
+        ids, rows = encoder.encode(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids and rows.tolist() == [0, len(ids)]
+
+
 def test_empty_corpus(spark, tmp_path):
     files.write_tokens(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "none"), TOKENIZER, 2)
     assert files.read_tokens(spark, str(tmp_path / "none")).count() == 0
