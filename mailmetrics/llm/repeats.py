@@ -138,10 +138,11 @@ def _share(rows: DataFrame) -> DataFrame:
     asks = F.col("weight") > 0
     rows = rows.withColumns({"times": F.sum("weight").over(same),
                              "place": F.row_number().over(same.orderBy("id", "low"))})
-    rows = rows.withColumns({"together": F.sum("members").over(bucket), "fewest": F.min("times").over(bucket)})
+    rows = rows.withColumns({"together": F.sum("members").over(bucket), "fewest": F.min("times").over(bucket),
+                             "crowded": F.max("open").over(bucket)})
     again = asks & (F.col("times") > 1)
-    # One of each group of equal members stands witness for those that have none.
-    refine = asks & (F.col("fewest") == 1) & (F.col("together") > 1) & ((F.col("times") == 1) | (F.col("place") == 1))
+    # One of each group of equal members stands witness for those that have none, also for a crowd's.
+    refine = asks & ((F.col("fewest") == 1) | F.col("crowded")) & (F.col("together") > 1) & ((F.col("times") == 1) | (F.col("place") == 1))
     return rows.select("id", "low", "high", (F.col("covered") | again).alias("covered"), (F.col("open") | refine).alias("open"))
 
 

@@ -43,6 +43,21 @@ def test_removed_bytes_match_a_full_comparison(spark, monkeypatch, span, crowd):
     assert sorted(got) == _expected(rows, span)
 
 
+def test_crowded_passage_whose_other_holders_all_have_copies(spark):
+    """One text of the crowd shares more than the popular passage, and only with a pair of exact copies."""
+    rng = random.Random(2)
+    own = lambda n: "".join(rng.choices("abcdefghij", k=n))
+    popular, more = own(260), own(30)
+    crowd = [own(150) + popular + own(150) for _ in range(repeats.CROWD + 20)]
+    crowd[40] = own(150) + popular + more + own(150)
+    pair = own(150) + popular + more + own(150)
+    rows = list(enumerate([*crowd, crowd[0], pair, pair, *[""] * (len(crowd) - 3)]))
+    frame = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")  # the crowd is one half
+    got = [(r.doc_id, r.n_bytes, sum(x.end - x.start for x in r.removed), len(r.removed), r.kept_sha256)
+           for r in repeats.remove_repeats(frame).collect()]
+    assert sorted(got) == _expected(rows, repeats.SPAN)
+
+
 def test_equal_rows_and_empty_table(spark):
     frame = spark.createDataFrame([(1, "q" * 50 + "r" * 200)] * 2, "doc_id long, text string")
     assert [(r.n_bytes, r.kept) for r in repeats.remove_repeats(frame).collect()] == [(250, b"")] * 2
