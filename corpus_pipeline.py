@@ -4,6 +4,9 @@
 the folder of the other tables; all but the last return documents with their columns as
 they were. ``run`` writes every stage's result before the next one reads it, so a lost
 executor never sends the work back further than one stage.
+
+Ids may be NULL or shared by different texts: verdicts belong to a row's content (id, text and
+source), known by its 64-bit hash.
 """
 
 from __future__ import annotations
@@ -21,30 +24,41 @@ from mailmetrics.session import new_run_dir
 from mailmetrics.sources.files import write_once
 
 
+CONTENT = ["doc_id", "text", "source"]
+KEY = "content_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    # The hash passes over NULL, so it also takes in where those are.
+    return docs.withColumn(KEY, F.xxhash64(*CONTENT, *(F.col(c).isNull() for c in CONTENT)))
+
+
 def _keep(docs: DataFrame, verdicts: DataFrame, keep) -> DataFrame:
-    ids = verdicts.where(keep).select("doc_id").distinct()
-    return docs.join(ids, "doc_id", "left_semi").select(*docs.columns)
+    keys = verdicts.where(keep).select(KEY).distinct()
+    return _keyed(docs).join(keys, KEY, "left_semi").select(*docs.columns)
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the importance weights reject."""
-    return _keep(docs, importance_sample(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")), F.col("kept"))
+    keyed = _keyed(docs)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality").join(keyed.select("doc_id", KEY), "doc_id")
+    return _keep(docs, importance_sample(keyed, labels, id_column=KEY), F.col("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row of each id."""
-    return _keep(docs, near_duplicates(docs), F.col("kept")).dropDuplicates(["doc_id"])
+    """Keep one document of each group of near duplicates, and one of equal rows."""
+    return _keep(docs, near_duplicates(_keyed(docs), id_column=KEY), F.col("kept")).dropDuplicates(CONTENT)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat benchmark items for a twentieth of their words or more."""
-    return _keep(docs, benchmark_overlap(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")), ~F.col("contaminated"))
+    return _keep(docs, benchmark_overlap(_keyed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=KEY), ~F.col("contaminated"))
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources meet their weights."""
-    repeats = mix_sources(docs).groupBy("doc_id").agg(F.max("repeats").alias("times")).where("times > 0")
-    return docs.join(repeats, "doc_id").withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
+    repeats = mix_sources(_keyed(docs), id_column=KEY).groupBy(KEY).agg(F.max("repeats").alias("times")).where("times > 0")
+    return _keyed(docs).join(repeats, KEY).withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
