@@ -6,9 +6,10 @@ weight: near or above zero for texts like the target, far below for texts made o
 the target hardly has. Documents are then drawn without replacement by the Gumbel top-k
 rule: weight plus seeded Gumbel noise, largest first.
 
-The n-grams describe form, not topic or language: four successive kinds of character
-(runs of letters or digits count once, every mark for itself), and for two successive
-words whether they repeat one of the three before.
+The n-grams describe form and wording. Form is four successive kinds of character (runs of
+letters or digits count once, every mark for itself), and for two successive words whether
+they repeat one of the three before. Wording is single words and pairs of successive
+words, each counted once a document, so a topic's own terms do not outweigh the rest.
 """
 
 from __future__ import annotations
@@ -20,23 +21,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailmetrics.llm.words import mix, slices, words
+from mailmetrics.llm.words import LETTERS_AND_DIGITS, mix, slices, words
 from mailmetrics.session import new_run_dir
 from mailmetrics.sources.files import write_once
 
 BUCKET_BITS = 16
+#: Buckets of words and word pairs; they follow those of form.
+WORD_BITS = 20
 #: Labelled documents that the target model and the cut are fitted on.
 LABELLED_SAMPLE = 20_000
-#: Weight of the corpus model in the target model, in n-grams.
+#: Weight of the corpus model in the target model, in n-grams of form.
 PRIOR = 1000.0
+#: Documents by which each word's ratio leans towards none; rare words say little.
+WORD_PRIOR = 8.0
 
 _KIND = np.array([0 if b >= 0x80 or 0x61 <= b <= 0x7A else 1 if 0x41 <= b <= 0x5A else 2 if 0x30 <= b <= 0x39 else 3 + b
                   for b in range(256)], np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_FORMS = 1 << BUCKET_BITS
+_SIZE = _FORMS + (1 << WORD_BITS)
 
 
 def ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of a slice's n-grams and the row of each."""
+    """Buckets of a slice's n-grams of form and the row of each."""
     kinds = _KIND[data]
     rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     new = np.ones(len(kinds), bool)
@@ -61,23 +68,58 @@ def ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return buckets.astype(np.int64), np.concatenate([rows, word_rows])
 
 
+def wording(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the words and word pairs that each row of a slice holds, and the row of each."""
+    found = words(data, offsets, LETTERS_AND_DIGITS)
+    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(found.rows))
+    together = rows[1:] == rows[:-1]
+    pairs = (found.hashes[:-1] * _STEP + found.hashes[1:])[together]
+    buckets = mix(np.concatenate([found.hashes, pairs])) >> np.uint64(64 - WORD_BITS)
+    held = np.unique((np.concatenate([rows, rows[1:][together]]) << WORD_BITS) + buckets.astype(np.int64))
+    return _FORMS + (held & (1 << WORD_BITS) - 1), held >> WORD_BITS
+
+
+def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(map(np.concatenate, zip(ngrams(data, offsets), wording(data, offsets))))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros((2, 1 << BUCKET_BITS), np.int64)
+    total = np.zeros((2, _SIZE), np.int64)
     for batch in batches:
         good = batch.column("good").to_numpy(zero_copy_only=False) == 1
         for first, data, offsets in slices(batch.column("text")):
-            buckets, rows = ngrams(data, offsets)
+            buckets, rows = _features(data, offsets)
             total[0] += np.bincount(buckets, minlength=total.shape[1])
             total[1] += np.bincount(buckets[good[first + rows]], minlength=total.shape[1])
     seen = np.flatnonzero(total[0])
     yield pa.record_batch([pa.array(seen), pa.array(total[0, seen]), pa.array(total[1, seen])], ["bucket", "raw", "target"])
 
 
-def _weigh(ratios: np.ndarray):
+def fit_ratios(buckets: np.ndarray, raw: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log-ratios of target and corpus by bucket, for other texts and for those of the target.
+
+    A text of the target is weighed by the words of the others there, as if it were new.
+    """
+    ratios = np.zeros((2, _SIZE))
+    form = buckets < _FORMS
+    if target[form].sum():
+        share = raw[form] / raw[form].sum()
+        ratios[:, buckets[form]] = np.log((target[form] + PRIOR * share) / (target[form].sum() + PRIOR) / share)
+    if target[~form].sum():
+        expected = raw[~form] * (target[~form].sum() / raw[~form].sum()) + WORD_PRIOR
+        for own in (0, 1):
+            ratios[own, buckets[~form]] = np.log((np.maximum(target[~form] - own, 0) + WORD_PRIOR) / expected)
+    return ratios
+
+
+def _weigh(spark, ratios: np.ndarray):
+    shared = spark.sparkContext.broadcast(ratios)  # of fixed size
+
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            weights = [np.bincount(rows, ratios[buckets], minlength=len(offsets) - 1)
-                       for _, data, offsets in slices(batch.column("text")) for buckets, rows in [ngrams(data, offsets)]]
+            own = (batch.column("good").to_numpy(zero_copy_only=False) == 1).astype(np.int64)
+            weights = [np.bincount(rows, shared.value[own[first + rows], buckets], minlength=len(offsets) - 1)
+                       for first, data, offsets in slices(batch.column("text")) for buckets, rows in [_features(data, offsets)]]
             yield pa.record_batch([batch.column("id"), batch.column("good"),
                                    pa.array(np.concatenate([np.zeros(0), *weights]))], ["id", "good", "log_weight"])
     return weigh
@@ -121,8 +163,8 @@ def importance_sample(documents: DataFrame, labels: DataFrame, seed: int = 23, i
     ``labels`` has the id and 1 for good or 0 for bad; NULL labels are ignored. At most
     ``LABELLED_SAMPLE`` labelled documents, chosen by hash, serve as the target and set
     where good and bad part; counts and weights cover every document. As many are drawn as
-    weigh more than that. Returns per row the id, ``log_weight`` and ``kept``. NULL, empty
-    and very short texts have no n-grams and a weight of 0. Repeated rows are drawn
+    weigh more than that. Returns per row the id, ``log_weight`` and ``kept``. NULL and
+    empty texts have no n-grams and a weight of 0. Repeated rows are drawn
     together. Without good or without bad examples all documents are kept. Other columns
     are not read. An empty table gives no rows.
     """
@@ -133,15 +175,11 @@ def importance_sample(documents: DataFrame, labels: DataFrame, seed: int = 23, i
     texts = (documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
              .join(F.broadcast(sample), "id", "left"))
     counts = (texts.select("text", "good").mapInArrow(_count, "bucket long, raw long, target long")
-              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
-    ratios = np.zeros(1 << BUCKET_BITS)
-    if counts["target"].sum():
-        raw = counts["raw"] / counts["raw"].sum()
-        target = (counts["target"] + PRIOR * raw) / (counts["target"].sum() + PRIOR)
-        ratios[counts["bucket"]] = np.log(target / raw)
+              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow())
+    ratios = fit_ratios(*(counts[c].to_numpy() for c in ("bucket", "raw", "target")))
 
     noise = -F.log(-F.log((F.pmod(F.xxhash64(F.lit(seed + 1), "id"), F.lit(1 << 40)) + 0.5) / float(1 << 40)))
-    weighed = write_once(texts.mapInArrow(_weigh(ratios), "id long, good int, log_weight double")
+    weighed = write_once(texts.mapInArrow(_weigh(spark, ratios), "id long, good int, log_weight double")
                          .withColumn("draw", F.col("log_weight") + noise), f"{new_run_dir(spark, 'importance')}/weights")
     known = weighed.where("good is not null").toPandas()
     cut = separating_weight(*(known["log_weight"][known["good"] == x].to_numpy() for x in (1, 0)))
