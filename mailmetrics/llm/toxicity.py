@@ -6,6 +6,10 @@ toxic texts, so new endings of a known stem score like the stem. Less a small dr
 scores of clean text fall on average, and a linear scan finds all maximal segments that
 rise: the candidate passages.
 
+A word that a passage repeats counts once in its height, so repetition alone never makes
+one. Of two passages with words in common, the lower adds only what the higher lacks to the
+document's evidence; each is still found by its own height.
+
 How high segments rise by chance follows an extreme-value law that depends on the length
 of the text. Its two parameters are fitted on clean labelled texts. A document's evidence
 is the sum, over its passages, of how unlikely each is, and a logistic curve turns that
@@ -101,26 +105,58 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(a, b, high - low) for a, b, low, high in found]
 
 
+def highest_run(scores: np.ndarray, rising: list[int]) -> tuple[float, int, int]:
+    """The run that rises most if each rising word counts once: height, first and last rise.
+
+    ``rising`` has the words with scores above 0.
+    """
+    rises = np.flatnonzero(scores > 0)
+    fallen = np.append(0.0, np.cumsum(np.minimum(scores, 0)))[rises]
+    gain, seen, best = -fallen, {}, (0.0, 0, 0)  # gain: by the rise that a run starts with
+    for i, (word, score, fall) in enumerate(zip(rising, scores[rises].tolist(), fallen.tolist())):
+        first = seen.get(word, -1) + 1
+        part = gain[first:i + 1]
+        part += score
+        start = int(part.argmax())
+        if part[start] + fall > best[0]:
+            best = float(part[start] + fall), first + start, i
+        seen[word] = i
+    return best
+
+
+def weigh(found: list[tuple[int, int, float]], scores: np.ndarray, word: np.ndarray) -> list[tuple[int, int, float, float]]:
+    """Segments with their height and the part of it that no higher segment of the text has told."""
+    rises = np.flatnonzero(scores > 0)
+    if len(np.unique(word[rises])) == len(rises):
+        return [(a, b, s, s) for a, b, s in found]
+    rising, gains, runs = word[rises].tolist(), scores[rises].tolist(), []
+    for (a, b, s), (x, y) in zip(found, np.searchsorted(rises, [x[:2] for x in found]).tolist()):
+        if len(set(rising[x:y])) < y - x:
+            s, first, last = highest_run(scores[a:b], rising[x:y])
+            x, y = x + first, x + last + 1
+        runs.append((a, b, s, x, y))
+    told, added = set(), [0.0] * len(runs)
+    for i in sorted(range(len(runs)), key=lambda i: -runs[i][2]):
+        _, _, s, x, y = runs[i]
+        own = dict(zip(rising[x:y], gains[x:y]))
+        added[i] = s - sum(own[w] for w in own.keys() & told)
+        told.update(own)
+    return [(a, b, s, new) for (a, b, s, _, _), new in zip(runs, added)]
+
+
 def _passages(data: np.ndarray, offsets: np.ndarray, log_odds: np.ndarray):
-    """Words and maximal segments of each row of a slice."""
+    """Words and weighed maximal segments of each row of a slice."""
     found = words(data, offsets, LETTERS_AND_DIGITS)
     word, stem = _buckets(data, found)
     scores = log_odds[0, word]
     scores = np.where(np.isnan(scores), log_odds[1, stem], scores) - DRIFT
-    # A word that a text repeats is evidence once.
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(found.rows))
-    rising = np.flatnonzero(scores > 0)
-    _, once = np.unique(word[rising] + (row[rising] << BUCKET_BITS), return_index=True)
-    again = np.ones(len(rising), bool)
-    again[once] = False
-    scores[rising[again]] = -DRIFT
     for a, b in zip(found.rows[:-1].tolist(), found.rows[1:].tolist()):
-        yield found.starts[a:b], found.ends[a:b], segments(scores[a:b])
+        yield found.starts[a:b], found.ends[a:b], weigh(segments(scores[a:b]), scores[a:b], word[a:b])
 
 
-def evidence(found: list[tuple[int, int, float]], n_words: int, rate: float, scale: float) -> float:
-    """How unlikely the segments are in clean text of that length, as a sum of logarithms."""
-    chance = np.log(scale * max(n_words, 1)) - rate * np.array([s for _, _, s in found])
+def evidence(heights: list[float], n_words: int, rate: float, scale: float) -> float:
+    """How unlikely segments of such heights are in clean text of that length, as a sum of logarithms."""
+    chance = np.log(scale * max(n_words, 1)) - rate * np.array(heights)
     return float(-np.minimum(chance, 0).sum())
 
 
@@ -137,7 +173,7 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def _heights(log_odds: np.ndarray):
     def heights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(starts), sorted((s for _, _, s in found), reverse=True)[:50])
+            rows = [(len(starts), sorted((new for *_, new in found), reverse=True)[:50])
                     for _, data, offsets in slices(batch.column("text")) for starts, _, found in _passages(data, offsets, log_odds)]
             yield pa.record_batch([batch.column("toxic"), pa.array([n for n, _ in rows], pa.int64()),
                                    pa.array([s for _, s in rows], pa.list_(pa.float64()))], ["toxic", "n_words", "heights"])
@@ -173,7 +209,7 @@ def fit(documents: DataFrame, labels: DataFrame, seed: int = 5, id_column: str =
         # The spread of a Gumbel variable gives the rate, its mean the scale.
         rate = float(np.pi / np.sqrt(6) / max(top.std(), 0.3))
         scale = float(np.exp(np.mean(rate * top - length) - np.euler_gamma))
-    x = np.array([evidence([(0, 0, s) for s in r.heights], r.n_words, rate, scale) for r in rows])
+    x = np.array([evidence(r.heights, r.n_words, rate, scale) for r in rows])
     y = np.array([float(r.toxic) for r in rows])
     return Model(log_odds, rate, scale, _fit_curve(x, y) if len(x) else (-3.0, 1.0))
 
@@ -187,10 +223,10 @@ def _score(spark, model: Model):
             scores, passages = [], []
             for _, data, offsets in slices(batch.column("text")):
                 for offset, (starts, ends, found) in zip(offsets, _passages(data, offsets, log_odds)):
-                    x = evidence(found, len(starts), rate, scale)
+                    x = evidence([new for *_, new in found], len(starts), rate, scale)
                     scores.append(1 / (1 + np.exp(-np.clip(base + slope * x, -30, 30))))
                     passages.append([{"start": int(starts[a] - offset), "end": int(ends[b - 1] - offset), "score": s}
-                                     for a, b, s in found if rate * s > np.log(scale * len(starts))])
+                                     for a, b, s, _ in found if rate * s > np.log(scale * len(starts))])
             yield pa.record_batch([batch.column("id"), pa.array(scores, pa.float64()), pa.array(passages, pa.list_(
                 pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])))], ["id", "score", "passages"])
     return score

@@ -6,7 +6,9 @@ import random
 
 import numpy as np
 
+from mailmetrics.llm import toxicity
 from mailmetrics.llm.toxicity import fit, score_toxicity, segments
+from mailmetrics.llm.words import LETTERS_AND_DIGITS, words
 
 SCHEMA, LABELS = "doc_id long, text string, score string", "doc_id long, toxic int"
 
@@ -52,6 +54,31 @@ def test_held_out_texts_and_odd_rows(spark):
     assert 0 <= passage.passages[0].start < passage.passages[0].end <= len(text)
 
 
+def test_highest_run_counts_each_rising_word_once():
+    rng = random.Random(7)
+    for _ in range(300):
+        kinds = [rng.randrange(8) for _ in range(rng.randrange(1, 12))]
+        scores = np.array([k - 3.5 for k in kinds])
+        runs = [sum({k: s for k, s in zip(kinds[a:b], scores[a:b]) if s > 0}.values()) + scores[a:b].clip(max=0).sum()
+                for a in range(len(kinds)) for b in range(a + 1, len(kinds) + 1)]
+        got = toxicity.highest_run(scores, [k for k in kinds if k > 3])[0]
+        assert np.isclose(got, max(0, *runs))
+
+
+def test_every_passage_is_found_though_its_words_occurred_before(spark):
+    bad = b"zugo xanti zzyxa morv"  # made up for the test
+    log_odds = np.full((2, 1 << toxicity.BUCKET_BITS), -1, np.float32)
+    data = np.frombuffer(bad, np.uint8)
+    log_odds[0] = -1
+    log_odds[0, toxicity._buckets(data, words(data, np.array([0, len(data)]), LETTERS_AND_DIGITS))[0]] = 5
+    model, dense, clean = toxicity.Model(log_odds, 1.0, 1.0, (-3.0, 1.0)), bad.decode(), "plain words here " * 20
+    texts = [clean + dense + " " + clean + dense, clean.join(f"{w} " for w in dense.split()) + clean + dense, clean + dense]
+    frame = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r for r in score_toxicity(frame, model).collect()}
+    assert [[texts[i][p.start:p.end] for p in got[i].passages] for i in range(3)] == [[dense] * 2, [dense], [dense]]
+    assert min(r.score for r in got.values()) > 0.9
+
+
 def test_no_labels_and_no_rows(spark):
     frame = spark.createDataFrame([(1, "a b", "")], SCHEMA)
     model = fit(frame, spark.createDataFrame([], LABELS))
