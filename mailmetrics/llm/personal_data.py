@@ -3,8 +3,9 @@
 E-mail addresses, IP addresses, payment cards and phone numbers of the usual form are found
 by pattern. A character-level bidirectional LSTM with CRF transitions learns from those
 spans, in numpy, and tags whole texts, so it also finds variants that the patterns miss.
-Texts are read in long overlapping windows; a character takes its tag from the window in
-which it stands further from the edge, and spans are cut from the joined tags.
+Each text is read in long overlapping windows of its own, so its neighbours never matter; a
+character takes its tag from the window in which it stands further from the edge, and spans
+are cut from the joined tags.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ EXCERPT = 64
 HIDDEN = 6
 WINDOW = 512
 OVERLAP = 64
+#: Lengths that the last window of a text is padded to; windows of one length are read together.
+LENGTHS = (64, 128, 256, WINDOW)
+#: Stands after the end of a text.
+PAD = 10
 #: Digits that a tagged number has at least.
 LEAST_DIGITS = 7
 
@@ -241,20 +246,32 @@ def train(classes: np.ndarray, tags: np.ndarray, rounds: int = 300, seed: int =
     return Tagger(*(w.astype(np.float32) for w in weights))
 
 
-def tag_characters(model: Tagger, classes: np.ndarray) -> np.ndarray:
-    """Tags of a long run of characters, read in overlapping windows."""
-    step = WINDOW - OVERLAP
-    count = max(1, -(-(len(classes) - OVERLAP) // step))
-    padded = np.full(count * step + OVERLAP, 10, np.int64)
-    padded[:len(classes)] = classes
-    windows = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::step].T
-    tags = _decode(_scores(model, np.ascontiguousarray(windows)), model.moves).T
-    half = OVERLAP // 2
-    return np.concatenate([tags[0, :half], tags[:, half:WINDOW - half].ravel(), tags[-1, WINDOW - half:]])[:len(classes)]
+def tag_characters(model: Tagger, classes: np.ndarray, offsets: np.ndarray | None = None) -> np.ndarray:
+    """Tags of the characters of some texts (default: of one), each read in overlapping windows."""
+    offsets = np.array([0, len(classes)]) if offsets is None else offsets
+    step, half = WINDOW - OVERLAP, OVERLAP // 2
+    sizes = np.diff(offsets)
+    count = np.where(sizes > 0, np.maximum(1, -(-(sizes - OVERLAP) // step)), 0)
+    row = np.repeat(np.arange(len(sizes)), count)
+    number = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    start, stop = offsets[row] + number * step, offsets[row + 1]
+    size = np.minimum(stop - start, WINDOW)
+    low, high = np.where(number > 0, half, 0), np.where(number + 1 < count[row], WINDOW - half, size)
+    kind, tags = np.searchsorted(LENGTHS, size), np.zeros(len(classes), np.int8)
+    for k, length in enumerate(LENGTHS):
+        chosen = np.flatnonzero(kind == k)
+        if len(chosen):
+            place = np.arange(length)
+            at = start[chosen, None] + place
+            windows = np.where(place < size[chosen, None], classes[np.minimum(at, len(classes) - 1)], PAD)
+            found = _decode(_scores(model, np.ascontiguousarray(windows.T)), model.moves).T
+            own = (place >= low[chosen, None]) & (place < high[chosen, None])
+            tags[at[own]] = found[own]
+    return tags
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Labelled excerpts: around spans, and one from the middle of every text."""
+    """Labelled excerpts: around spans, and one from the middle of every text; short texts are padded."""
     for batch in batches:
         texts, labels = [], []
         for _, data, offsets in slices(batch.column("text")):
@@ -263,11 +280,12 @@ def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for kind, a, b in spans:
                 tags[a:b] = kind + 1
             starts = [a - (17 * i) % 40 for i, (_, a, _) in enumerate(spans)] + ((offsets[1:] + offsets[:-1]) // 2).tolist()
-            for a in starts:
-                a = max(0, min(a, len(data) - EXCERPT))
-                if len(data) >= EXCERPT:
-                    texts.append(data[a:a + EXCERPT].tobytes())
-                    labels.append(tags[a:a + EXCERPT].tobytes())
+            rows = [*(np.searchsorted(offsets, [a for _, a, _ in spans], "right") - 1).tolist(), *range(len(offsets) - 1)]
+            for a, low, high in zip(starts, offsets[rows].tolist(), offsets[1:][rows].tolist()):
+                a = max(low, min(a, high - EXCERPT))
+                if high > low:
+                    texts.append(data[a:min(a + EXCERPT, high)].tobytes().ljust(EXCERPT, bytes([PAD])))
+                    labels.append(tags[a:min(a + EXCERPT, high)].tobytes().ljust(EXCERPT, b"\0"))
         yield pa.record_batch([pa.array(texts, pa.binary()), pa.array(labels, pa.binary())], ["text", "tags"])
 
 
@@ -290,7 +308,7 @@ def _added(model: Tagger, data: np.ndarray, offsets: np.ndarray, known: list) ->
     if not len(whole):
         return []
     tags = np.zeros(len(data) + 1, np.int8)
-    tags[whole] = tag_characters(model, _CLASS[data[whole]])
+    tags[whole] = tag_characters(model, _CLASS[data[whole]], np.searchsorted(whole, offsets))
     follow = np.flatnonzero((data & 0xC0) == 0x80)
     for _ in range(3):  # the other bytes of a character share its tag
         tags[follow] = tags[follow - 1]

@@ -66,6 +66,26 @@ def test_windows_agree_on_joined_tags():
         assert len(pd.tag_characters(model, np.full(n, 97))) == n
 
 
+def test_spans_do_not_depend_on_neighbours():
+    """Texts of many lengths with an address at both ends, made up for the test."""
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdeinorst", k=rng.randrange(2, 8)))
+    text = lambda n: " ".join([f"{word()}@{word()}", *(word() for _ in range(n)), f"{word()}@{word()}"])
+    excerpts = [text(9).ljust(pd.EXCERPT)[:pd.EXCERPT] for _ in range(400)]
+    tags = [[int(m[0].count("@") > 0) for m in re.finditer(r"\S+|\s", t) for _ in m[0]] for t in excerpts]
+    model = pd.train(np.array([list(t.encode()) for t in excerpts]), np.array(tags), rounds=150)
+
+    def spans(column):
+        _, data, offsets = next(slices(pa.array(column)))
+        found = pd._added(model, data, offsets, [])
+        return [[(k, a - x, b - x) for k, a, b in found if x <= a < y] for x, y in zip(offsets[:-1], offsets[1:])]
+
+    texts = [text(n) for n in [*range(40), 90, 91, 92, 200, 400]] + [""]
+    alone = [spans([t])[0] for t in texts]
+    assert spans(texts) == alone and spans(texts[::-1]) == alone[::-1]
+    assert sum(map(len, alone)) > len(texts)
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
     assert pd.personal_data(frame, pd.fit(frame)).count() == 0
