@@ -154,7 +154,7 @@ def _passages(data: np.ndarray, offsets: np.ndarray, log_odds: np.ndarray):
         yield found.starts[a:b], found.ends[a:b], weigh(segments(scores[a:b]), scores[a:b], word[a:b])
 
 
-def evidence(heights: list[float], n_words: int, rate: float, scale: float) -> float:
+def evidence(heights: np.ndarray | list[float], n_words: int, rate: float, scale: float) -> float:
     """How unlikely segments of such heights are in clean text of that length, as a sum of logarithms."""
     chance = np.log(scale * max(n_words, 1)) - rate * np.array(heights)
     return float(-np.minimum(chance, 0).sum())
@@ -173,7 +173,7 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def _heights(log_odds: np.ndarray):
     def heights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(starts), sorted((new for *_, new in found), reverse=True)[:50])
+            rows = [(len(starts), [new for *_, new in found])
                     for _, data, offsets in slices(batch.column("text")) for starts, _, found in _passages(data, offsets, log_odds)]
             yield pa.record_batch([batch.column("toxic"), pa.array([n for n, _ in rows], pa.int64()),
                                    pa.array([s for _, s in rows], pa.list_(pa.float64()))], ["toxic", "n_words", "heights"])
@@ -201,16 +201,18 @@ def fit(documents: DataFrame, labels: DataFrame, seed: int = 5, id_column: str =
     log_odds = fit_log_odds(pair >> BUCKET_BITS + 1, pair >> 1 & size - 1, pair & 1, n, share)
 
     rows = texts.where(~first).select("text", "toxic").mapInArrow(
-        _heights(log_odds), "toxic int, n_words long, heights array<double>").collect()
-    clean = [(r.heights[0] if r.heights else 0.0, np.log(r.n_words)) for r in rows if not r.toxic and r.n_words]
+        _heights(log_odds), "toxic int, n_words long, heights array<double>").toArrow()
+    toxic, n_words = (rows[c].to_numpy() for c in ("toxic", "n_words"))
+    heights = [x.values.to_numpy() for x in rows["heights"]]
+    clean = [(h.max(initial=0.0), np.log(n)) for h, n, bad in zip(heights, n_words, toxic) if not bad and n]
     rate, scale = 1.0, 1.0
     if len(clean) > 1:
         top, length = np.array(clean).T
         # The spread of a Gumbel variable gives the rate, its mean the scale.
         rate = float(np.pi / np.sqrt(6) / max(top.std(), 0.3))
         scale = float(np.exp(np.mean(rate * top - length) - np.euler_gamma))
-    x = np.array([evidence(r.heights, r.n_words, rate, scale) for r in rows])
-    y = np.array([float(r.toxic) for r in rows])
+    x = np.array([evidence(h, n, rate, scale) for h, n in zip(heights, n_words)])
+    y = toxic.astype(np.float64)
     return Model(log_odds, rate, scale, _fit_curve(x, y) if len(x) else (-3.0, 1.0))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from mailmetrics.llm import toxicity
 from mailmetrics.llm.toxicity import fit, score_toxicity, segments
@@ -79,6 +80,15 @@ def test_every_passage_is_found_though_its_words_occurred_before(spark):
     assert min(r.score for r in got.values()) > 0.9
 
 
+def test_learning_sees_every_passage():
+    bad = [f"zugo{i}" for i in range(80)]  # made up for the test
+    data = np.frombuffer(" ".join(bad).encode(), np.uint8)
+    log_odds = np.full((2, 1 << toxicity.BUCKET_BITS), -9, np.float32)
+    log_odds[0, toxicity._buckets(data, words(data, np.array([0, len(data)]), LETTERS_AND_DIGITS))[0]] = 5
+    batch = pa.record_batch([pa.array([" plain ".join(bad)]), pa.array([1], pa.int32())], ["text", "toxic"])
+    assert [x["heights"] for b in toxicity._heights(log_odds)([batch]) for x in b.to_pylist()] == [[4.0] * 80]
+
+
 def test_no_labels_and_no_rows(spark):
     frame = spark.createDataFrame([(1, "a b", "")], SCHEMA)
     model = fit(frame, spark.createDataFrame([], LABELS))
