@@ -32,8 +32,8 @@ OVERLAP = 64
 LENGTHS = (64, 128, 256, WINDOW)
 #: Stands after the end of a text.
 PAD = 10
-#: Digits that a tagged number has at least.
-LEAST_DIGITS = 7
+#: Digits that a tagged span of each kind has at least.
+LEAST_DIGITS = (0, 4, 7, 7)
 
 _BYTES = np.arange(256)
 _LOCAL = np.isin(_BYTES, list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"))
@@ -321,7 +321,7 @@ def _added(model: Tagger, data: np.ndarray, offsets: np.ndarray, known: list) ->
         count = np.append(0, np.cumsum(characters))
         return count[ends] - count[starts]
 
-    number = (held((data >= 0x30) & (data <= 0x39)) >= LEAST_DIGITS) & (held(~_NUMBER[data]) == 0)
+    number = (held((data >= 0x30) & (data <= 0x39)) >= np.append(0, LEAST_DIGITS)[tags[starts]]) & (held(~_NUMBER[data]) == 0)
     tagged = np.where(tags[starts] == 1, held(data == 0x40) > 0, number & (tags[starts] > 1))
     taken = np.zeros(len(data) + 1, np.int64)
     for _, a, b in known:

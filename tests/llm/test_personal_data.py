@@ -86,6 +86,14 @@ def test_spans_do_not_depend_on_neighbours():
     assert sum(map(len, alone)) > len(texts)
 
 
+def test_tagged_addresses_may_have_few_digits(monkeypatch):
+    text = b"at 10. 0. 0. 1 now"
+    for kind, expected in ((1, [(1, 3, 14)]), (2, []), (3, [])):
+        tags = np.array([kind + 1 if 3 <= i < 14 else 0 for i in range(len(text))], np.int8)
+        monkeypatch.setattr(pd, "tag_characters", lambda *_: tags)
+        assert pd._added(None, np.frombuffer(text, np.uint8), np.array([0, len(text)]), []) == expected
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
     assert pd.personal_data(frame, pd.fit(frame)).count() == 0
