@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailmetrics.llm import personal_data, toxicity
+from mailmetrics.llm.alignment import align_tokens, link_statistics
+from mailmetrics.llm.byte_pairs import decode_tokens, encode_texts
 from mailmetrics.llm.importance import importance_sample
 from mailmetrics.llm.knn import top_matches
 from mailmetrics.llm.minhash import near_duplicates
@@ -29,9 +31,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The byte-level tokenizer file in ``folder`` (default: the one ``TOKENIZER_DIR`` names)."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file in ``folder`` (default: the one ``TOKENIZER_DIR`` names)."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +114,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = remove_repeats(_table(spark, data_dir, "documents"))
     size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return found.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two tokenizers over all documents and say how usual each document's token links are."""
+    aligned = align_tokens(_table(spark, data_dir, "documents"), tokenizer_path(), tokenizer_path(name="piece_bpe_32k.model"))
+    return link_statistics(aligned).withColumnRenamed("digest", "groups_sha256")
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents with a tokenizer for many languages, decode the ids, and give digests of both."""
+    ranks = tokenizer_path(name="byte_bpe_multi_50k.tiktoken")
+    decoded = decode_tokens(encode_texts(_table(spark, data_dir, "documents"), ranks), ranks)
+    ids = F.array_join(F.col("tokens").cast("array<string>"), ",").cast("binary")
+    return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))

@@ -48,7 +48,7 @@ class PieceTokenizer:
 
     def _learn(self, data: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         """Encode new pieces; those framed by blanks and letters go through in one text."""
-        joined = _BLANK[data[starts]] & _ends_word(data, ends)
+        joined = _BLANK[data[starts]] & ends_word(data, ends)
         order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
         keys, starts, ends = keys[order], starts[order], ends[order]
         n = int(joined.sum())
@@ -80,7 +80,7 @@ class PieceTokenizer:
         first = np.zeros(len(data) + 1, bool)
         first[offsets] = True
         at = np.flatnonzero(_BLANK[data])
-        first[at[_ends_word(data, at) & (at > 0)]] = True
+        first[at[ends_word(data, at) & (at > 0)]] = True
         first[-1] = False
         starts = np.flatnonzero(first)
         ends = np.append(starts[1:], len(data))
@@ -106,7 +106,7 @@ class PieceTokenizer:
         return ids, np.append(0, after)[np.searchsorted(starts, offsets)]
 
 
-def _ends_word(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+def ends_word(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Whether the character before each position is known not to be white space."""
     one, two = data[np.maximum(at - 1, 0)], data[np.maximum(at - 2, 0)]
     return _PRINTABLE[one] | ((one >= 0x80) & _LETTER_START[two] & (at > 1))

@@ -11,7 +11,8 @@ from mailmetrics.llm import jobs
 @pytest.mark.parametrize(("job", "table"), [
     (jobs.near_duplicate_groups, "documents"), (jobs.benchmark_contamination, "documents"), (jobs.token_corpus, "documents"),
     (jobs.source_mix, "documents"), (jobs.personal_data_spans, "documents"), (jobs.toxic_documents, "documents"),
-    (jobs.page_archive, "pages"), (jobs.quality_selection, "documents"), (jobs.repeated_passages, "documents")])
+    (jobs.page_archive, "pages"), (jobs.quality_selection, "documents"), (jobs.repeated_passages, "documents"),
+    (jobs.token_alignment, "documents"), (jobs.byte_pair_round_trip, "documents")])
 def test_one_row_for_each_input_row(spark, data_root, folder, job, table):
     assert job(spark, str(data_root / folder)).toPandas().shape[0] == spark.read.parquet(str(data_root / folder / f"{table}.parquet")).count()
 
