@@ -16,18 +16,18 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, reduce
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailmetrics.llm.byte_pairs import MOST_DISTINCT, MOST_WORDS
+from mailmetrics.llm.byte_pairs import MOST_DISTINCT, MOST_WORDS, joined_space, numbered, spread
 from mailmetrics.llm.tokens import ends_word
 from mailmetrics.session import new_run_dir
 from mailmetrics.sources.files import write_once
@@ -35,7 +35,7 @@ from mailmetrics.sources.files import write_once
 #: Longer texts are aligned in ranges of so many bytes, and so many neighbours are joined at a time.
 RANGE_BYTES, JOINED = 1 << 16, 8
 #: Words aligned together, and tokens whose links share a list of pairs.
-BATCH_WORDS, BLOCK_TOKENS = 1 << 19, 1 << 21
+BATCH_WORDS, BLOCK_TOKENS = 1 << 18, 1 << 20
 #: Groups with more links than this are counted by distinct pairs.
 LARGE_GROUP = 4096
 
@@ -70,10 +70,11 @@ class _Encoded(NamedTuple):
 
     def of(self, words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tokens of words in a row, the byte where each ends, and the row that it is in."""
-        n = np.diff(self.cuts)[words]
-        after = np.cumsum(n)
-        at = np.repeat(self.cuts[words] - (after - n), n) + np.arange(after[-1] if len(n) else 0)
-        return self.ids[at], np.cumsum(self.sizes[at]), np.repeat(rows, n)
+        at = spread(self.cuts, words)
+        return self.ids[at], np.cumsum(self.sizes[at]), np.repeat(rows, np.diff(self.cuts)[words])
+
+
+_NO_WORDS = _Encoded(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(1, np.int64))
 
 
 class Tokenizers:
@@ -95,17 +96,35 @@ class Tokenizers:
         self.b_sizes = np.array([len(p) for p in self.pieces])
         self.space = self.b.piece_to_id("▁")
 
-    def encode(self, words: list[str]) -> tuple[_Encoded, _Encoded, np.ndarray]:
-        """Tokens of words that begin with a space, and which words the pieces spell differently."""
-        def encoded(ids: list[list[int]], sizes: np.ndarray) -> _Encoded:
-            cuts = np.append(0, np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))))
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, cuts[-1])
-            return _Encoded(flat, sizes[flat], cuts)
-
-        b = [ids or [self.space] for ids in self.b.encode([w[1:] for w in words], num_threads=1)]
-        piece = self.pieces.__getitem__
-        wrong = np.fromiter((b"".join(map(piece, ids)) != w.encode() for w, ids in zip(words, b)), bool, len(words))
-        return encoded([e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)], self.a_sizes), encoded(b, self.b_sizes), wrong
+    def encode(self, words: list[str]) -> tuple[_Encoded, _Encoded, np.ndarray, np.ndarray]:
+        """Tokens of words with a space before each, the words' bytes, and which of them the pieces spell differently."""
+        data = [f" {w}".encode() for w in words]
+        size = np.fromiter(map(len, data), np.int64, len(data))
+        b = self._encoded([ids or [self.space] for ids in self.b.encode(words, num_threads=1)], self.b_sizes)
+        wrong = np.add.reduceat(b.sizes, b.cuts[:-1]) != size
+        if wrong.any() or b"".join(map(self.pieces.__getitem__, b.ids.tolist())) != b"".join(data):
+            wrong = np.array([b"".join(map(self.pieces.__getitem__, b.ids[x:y].tolist())) != w for x, y, w in zip(b.cuts, b.cuts[1:], data)])
+        return self._encode_bytes(words, size), b, size, wrong
+
+    def _encode_bytes(self, words: list[str], size: np.ndarray) -> _Encoded:
+        # Words that end in white space would join the next one's space; the others go through in one text.
+        apart = np.fromiter((not w or w[-1].isspace() for w in words), bool, len(words))
+        joined = [f" {w}" for w, alone in zip(words, apart) if not alone]
+        together = [self.a.encode_batch_fast(["".join(joined[i:i + 50_000])], add_special_tokens=False)[0].ids for i in range(0, len(joined), 50_000)]
+        together = self._encoded(together, self.a_sizes)
+        single = [self.a.encode(f" {words[i]}", add_special_tokens=False).ids for i in np.flatnonzero(apart).tolist()]
+        n = np.zeros(len(words), np.int64)
+        n[~apart] = np.diff(np.searchsorted(np.cumsum(together.sizes), np.cumsum(size[~apart])) + 1, prepend=0)
+        n[apart] = [len(x) for x in single]
+        out = np.empty(n.sum(), np.int32)
+        of_single = np.repeat(apart, n)
+        out[~of_single], out[of_single] = together.ids, np.fromiter(chain.from_iterable(single), np.int32)
+        return _Encoded(out, self.a_sizes[out], np.append(0, np.cumsum(n)))
+
+    def _encoded(self, ids: list[list[int]], sizes: np.ndarray) -> _Encoded:
+        cuts = np.append(0, np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))))
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, cuts[-1])
+        return _Encoded(flat, sizes[flat], cuts)
 
 
 def _shared(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,14 +165,10 @@ def _align(paths: tuple[str, str], ranges: bool):
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = Tokenizers(*paths)
-        seen: defaultdict[str, int] = defaultdict()
-        seen.default_factory = seen.__len__  # a new word gets the next number
-        rows, size = [], 0
+        seen, rows, size = numbered(), [], 0  # words without the space before them
 
         def finished() -> Iterator[pa.RecordBatch]:
-            words = list(seen)
-            a, b, wrong = tokenizers.encode(words)
-            bytes_of = np.fromiter((len(w.encode()) for w in words), np.int64, len(words))
+            a, b, bytes_of, wrong = tokenizers.encode(list(seen)) if seen else (_NO_WORDS, _NO_WORDS, *_NO_WORDS[1:])
             first, count = 0, 0
             for last, row in enumerate(rows, 1):
                 count += len(row[-1])
@@ -164,8 +179,8 @@ def _align(paths: tuple[str, str], ranges: bool):
         for batch in batches:
             more = ([batch.column(c).to_pylist() for c in ("part", "skip", "take")] if ranges else [[None] * batch.num_rows] * 3)
             for key, part, skip, take, text in zip(batch.column("id").to_pylist(), *more, batch.column("text")):
-                text = text.as_py() or ""
-                words = _words(text if ranges else f" {text}") if text else []
+                text = (text.as_py() or "")[1 if ranges else 0:]
+                words = ([] if not (text or ranges) else [w[1:] for w in _words(f" {text}")] if text[:1].isspace() or joined_space(text) else text.split(" "))
                 rows.append((key, part, skip, take, np.fromiter(map(seen.__getitem__, words), np.int32, len(words))))
                 size += len(words)
                 if size > MOST_WORDS or len(seen) > MOST_DISTINCT:
@@ -267,7 +282,13 @@ def _links(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarra
     return np.concatenate(pairs), np.concatenate(groups), np.concatenate(weights)
 
 
-def _spell(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray, table: list[str]) -> str:
+@cache
+def _marked(bits: int) -> np.ndarray:
+    """The text of each id with each mark behind it, in eight bytes."""
+    return np.array([f"{i}{mark}" for i in range(1 << bits) for mark in ",|;"], "S8").view(np.uint64)
+
+
+def _spell(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> bytes:
     """The groups as text: ``a1,a2|b1;a3|b2,b3``."""
     sizes = np.column_stack([a_sizes, b_sizes]).ravel()
     ends = np.cumsum(sizes)
@@ -277,28 +298,32 @@ def _spell(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarra
     ids *= 3
     ids[ends[::2] - 1] += 1
     ids[ends[1::2] - 1] += 2
-    return "".join(map(table.__getitem__, ids.tolist()))[:-1]
+    text = _marked(max(16, int(ids.max() // 3).bit_length()))[ids].view(np.uint8)
+    return text[text != 0].tobytes()[:-1]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of several texts with the distinct pairs of their links, in how many texts each occurs, and each text's pairs by place."""
-    table = [f"{i}{mark}" for i in range(1 << 16) for mark in ",|;"]
     texts, tokens = [], 0
 
     def block() -> pa.RecordBatch:
         n_groups = np.array([len(x.a_sizes) for _, x in texts])
         joined = Fragment(*map(np.concatenate, zip(*(x for _, x in texts))))
         pair, group, weight = _links(*joined)
-        pairs, place = np.unique(pair, return_inverse=True)
-        text = np.repeat(np.arange(len(texts)), n_groups)[group]
-        held, where = np.unique(text * max(len(pairs), 1) + place, return_inverse=True)
+        place, pairs = pd.factorize(pair)
+        held = np.repeat(np.arange(len(texts)), n_groups)[group] * max(len(pairs), 1) + place
+        if (weight == 1).all():
+            held, weight = np.unique(held, return_counts=True)
+        else:
+            held, where = np.unique(held, return_inverse=True)
+            weight = np.bincount(where, weight, len(held)).astype(np.int64)
         text, place = np.divmod(held, max(len(pairs), 1))
         values = {
             "block": int.from_bytes(os.urandom(8), "little", signed=True), "ids": [i for i, _ in texts],
             "n_a": [len(x.a) for _, x in texts], "n_b": [len(x.b) for _, x in texts], "n_groups": n_groups,
-            "digests": [hashlib.sha256(_spell(*x, table).encode()).hexdigest() if len(x.a) else "" for _, x in texts],
+            "digests": [hashlib.sha256(_spell(*x)).hexdigest() if len(x.a) else "" for _, x in texts],
             "pairs": pairs, "texts": np.bincount(place, minlength=len(pairs)), "sizes": np.bincount(text, minlength=len(texts)),
-            "places": place.astype(np.int32).tobytes(), "weights": np.bincount(where, weight, len(held)).astype(np.int64).tobytes()}
+            "places": place.astype(np.int32).tobytes(), "weights": weight.astype(np.int64).tobytes()}
         kinds = dict(zip(_BLOCK_NAMES, (pa.int64(), *[pa.list_(pa.int64())] * 4, pa.list_(pa.string()), *[pa.list_(pa.int64())] * 3, pa.binary(), pa.binary())))
         return pa.record_batch([pa.array([values[k]], kinds[k]) for k in _BLOCK_NAMES], _BLOCK_NAMES)
 

@@ -1,15 +1,16 @@
 """Byte-level BPE for whole text columns, by replaying the merges over a vocabulary.
 
-Texts are split into words by the tokenizer's pattern, and every distinct word is kept once
-for all texts of a task, so a merge is applied to all of them at a time. An index from pairs
-to the places where they stand gives each merge its places; only the pairs beside them
-change, and these are entered in the index anew. Merges run in the order of their ranks.
+The distinct words of all texts of a task form one vocabulary, so a merge is applied to all
+texts at a time. An index from pairs to the places where they stand gives each merge its
+places; only the pairs beside them change, and these are entered in the index anew. Merges
+run in the order of their ranks.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -20,42 +21,42 @@ from pyspark.sql import functions as F
 
 #: How texts are split; no merge crosses a split.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words of texts, distinct or not, after which a vocabulary is encoded and the next one begins.
-MOST_WORDS, MOST_DISTINCT = 6_000_000, 500_000
+#: Chunks of texts, all or distinct, after which a vocabulary is encoded and the next one begins.
+MOST_WORDS, MOST_DISTINCT = 4_000_000, 250_000
 #: Ids or bytes in one batch of results; a longer text has a batch of its own.
 BATCH = 1 << 21
 
 _NONE = np.int32(2 ** 31 - 1)
+#: A space before white space or the end of a text may belong to what stands before it; every other one starts a word.
+joined_space = re.compile(r" (?=\s|\Z)").search
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Tokens and their ranks from a file with a base64 token and its rank on each line."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
 class Merges:
-    """The ranks of a vocabulary: tokens by id, and the token that each pair of tokens makes."""
+    """The ranks of a vocabulary, and the token that each pair of tokens makes."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
+        self.size = max(ranks.values()) + 1
         self.bytes = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
         pairs = {}
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    pairs[left * len(self.tokens) + right] = rank
+                    pairs[left * self.size + right] = rank
         self.keys = np.array(sorted(pairs), np.int64)
         self.made = np.array([pairs[k] for k in self.keys.tolist()], np.int32)
 
-    @classmethod
-    def read(cls, path: str) -> Merges:
-        """Ranks from a file with a base64 token and its rank on each line."""
-        with open(path, "rb") as lines:
-            return cls({base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())})
-
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         if not len(self.keys):
             return np.full(len(left), _NONE)
-        wanted = left.astype(np.int64) * len(self.tokens) + right
+        wanted = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where(self.keys[at] == wanted, self.made[at], _NONE)
 
@@ -76,7 +77,7 @@ def replay(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
     n = int(sizes.sum())
     token = np.append(merges.bytes[np.frombuffer(b"".join(words), np.uint8)], 0).astype(np.int32)
     # Place n stands for "no neighbour".
-    after, before = np.arange(1, n + 2), np.arange(-1, n)
+    after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
     ends = np.cumsum(sizes)
     starts = ends - sizes
     after[ends[sizes > 0] - 1] = n
@@ -88,16 +89,15 @@ def replay(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
     pair[inner] = merges.pair_ranks(token[inner], token[inner + 1])
 
     inner = inner[pair[inner] != _NONE]
-    inner = inner[np.argsort(pair[inner], kind="stable")]
+    inner = inner[np.argsort(pair[inner], kind="stable")].astype(np.int32)
     ranks, first = np.unique(pair[inner], return_index=True)
-    places: dict[int, list[int]] = defaultdict(list)
-    for rank, found in zip(ranks.tolist(), np.split(inner, first[1:])):
-        places[rank] = found.tolist()
+    at_first = dict(zip(ranks.tolist(), np.split(inner, first[1:])))
+    places: dict[int, list[int]] = {rank: [] for rank in at_first}
     queue = ranks.tolist()
     again = []
     while queue:
         rank = heapq.heappop(queue)
-        at = np.array(places.pop(rank))
+        at = np.append(at_first.pop(rank, inner[:0]), np.array(places.pop(rank), np.int32))
         at = at[pair[at] == rank]
         if len(at) > 1:
             at.sort()
@@ -132,6 +132,7 @@ def replay(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
             for new, place in zip(made.tolist(), changed.tolist()):
                 if new not in places:
                     heapq.heappush(queue, new)
+                    places[new] = []
                 places[new].append(place)
     ids = token[:n][alive[:n]]
     cuts = np.append(0, np.cumsum(alive[:n]))[np.append(starts, n)]
@@ -144,6 +145,20 @@ def replay(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
     return ids, cuts
 
 
+def numbered() -> defaultdict:
+    """A dictionary that gives each new key the next number."""
+    numbers = defaultdict()
+    numbers.default_factory = numbers.__len__
+    return numbers
+
+
+def spread(cuts: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """All places from ``cuts[i]`` up to ``cuts[i + 1]``, for each i in ``at``."""
+    n = np.diff(cuts)[at]
+    after = np.cumsum(n)
+    return np.repeat(cuts[at] - (after - n), n) + np.arange(after[-1] if len(n) else 0)
+
+
 def encode_vocabulary(words: list[str], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
     """Like :func:`replay`, but a word that is a token itself has that one id."""
     data = [w.encode() for w in words]
@@ -166,35 +181,44 @@ def _encode(path: str, pattern: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
 
-        merges, split = Merges.read(path), regex.compile(pattern).findall
-        seen: defaultdict[str, int] = defaultdict()
-        seen.default_factory = seen.__len__  # a new word gets the next number
+        merges, split = Merges(read_ranks(path)), regex.compile(pattern).findall
+        # Chunks of texts; those in a tuple have no space before them, the others do.
+        seen = numbered()
         keys, texts, size = [], [], 0
 
         def finished() -> Iterator[pa.RecordBatch]:
-            ids, cuts = encode_vocabulary(list(seen), merges)
+            words, parts, ends = numbered(), [], [0]
+            for chunk in seen:
+                parts += map(words.__getitem__, split(chunk[0] if isinstance(chunk, tuple) else f" {chunk}"))
+                ends.append(len(parts))
+            ids, cuts = encode_vocabulary(list(words), merges)
+            # From words to the chunks that they make up.
+            parts = np.array(parts, np.int64)
+            ids, cuts = ids[spread(cuts, parts)], np.append(0, np.cumsum(np.diff(cuts)[parts]))[ends]
             lengths = np.diff(cuts)
-            sums = [int(lengths[words].sum()) for words in texts]
+            sums = [int(lengths[chunks].sum()) for chunks in texts]
             first = 0
             while first < len(texts):
                 last, total = first + 1, sums[first]
                 while last < len(texts) and total + sums[last] <= BATCH:
                     total += sums[last]
                     last += 1
-                words = np.concatenate(texts[first:last])
-                n = lengths[words]
-                places = np.repeat(cuts[words] - (np.cumsum(n) - n), n) + np.arange(total)
                 offsets = np.append(0, np.cumsum(sums[first:last])).astype(np.int32)
-                yield pa.record_batch([pa.array(keys[first:last], pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[places]))],
-                                      ["id", "tokens"])
+                tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[spread(cuts, np.concatenate(texts[first:last]))]))
+                yield pa.record_batch([pa.array(keys[first:last], pa.int64()), tokens], ["id", "tokens"])
                 first = last
 
         for batch in batches:
             for key, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                words = split(text.as_py() or "")
+                text = text.as_py() or ""
+                if joined_space(text):
+                    chunks = [(word,) for word in split(text)]
+                else:
+                    chunks = text.split(" ")
+                    chunks[0] = (chunks[0],)
                 keys.append(key)
-                texts.append(np.fromiter(map(seen.__getitem__, words), np.int32, len(words)))
-                size += len(words)
+                texts.append(np.fromiter(map(seen.__getitem__, chunks), np.int32, len(chunks)))
+                size += len(chunks)
                 if size > MOST_WORDS or len(seen) > MOST_DISTINCT:
                     yield from finished()
                     seen.clear()
@@ -206,9 +230,11 @@ def _encode(path: str, pattern: str):
 
 def _decode(path: str):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = Merges.read(path).tokens.__getitem__
+        ranks = read_ranks(path)
+        tokens = np.full(max(ranks.values()) + 1, b"", object)
+        tokens[list(ranks.values())] = list(ranks)
         for batch in batches:
-            data = [b"".join(map(token, ids.values.to_pylist())) if ids.is_valid else None for ids in batch.column("tokens")]
+            data = [b"".join(tokens[ids.values.to_numpy()].tolist()) if ids.is_valid else None for ids in batch.column("tokens")]
             yield pa.record_batch([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "data"])
     return decode
 

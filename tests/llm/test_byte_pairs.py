@@ -23,7 +23,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, monkeypatch, most_
     texts = [None, "", " ", "<|endoftext|>", "aaaaaaa", "a" * 3000, "the cat " * 20_000, *("".join(rng.choices(letters, k=rng.randrange(90))) for _ in range(400))]
     rows = [(i if i % 50 else None, t, 7) for i, t in enumerate([*texts, texts[9]])]
     frame = spark.createDataFrame(rows, "doc_id long, text string, tokens int").coalesce(2)
-    encoding = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=byte_pairs.Merges.read(RANKS).ranks, special_tokens={})
+    encoding = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=byte_pairs.read_ranks(RANKS), special_tokens={})
     got = byte_pairs.decode_tokens(byte_pairs.encode_texts(frame, RANKS), RANKS).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(str((i, encoding.encode_ordinary(t or ""), (t or "").encode())) for i, t, _ in rows)
 
