@@ -22,7 +22,6 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +34,7 @@ from mailmetrics.sources.files import write_once
 #: Longer texts are aligned in ranges of so many bytes, and so many neighbours are joined at a time.
 RANGE_BYTES, JOINED = 1 << 16, 8
 #: Words aligned together, and tokens whose links share a list of pairs.
-BATCH_WORDS, BLOCK_TOKENS = 1 << 18, 1 << 20
+BATCH_WORDS, BLOCK_TOKENS = 1 << 17, 1 << 19
 #: Groups with more links than this are counted by distinct pairs.
 LARGE_GROUP = 4096
 
@@ -231,26 +230,16 @@ def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    *(pa.array([x.astype(np.int32)], pa.list_(pa.int32())) for x in whole)], ["id", "part", "spoilt", *_NAMES])
 
 
-def align_tokens(documents: DataFrame, bytes_path: str, pieces_path: str, range_bytes: int = RANGE_BYTES,
-                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Tokens of two tokenizers over each text with a space before it, in groups that end at the same bytes.
-
-    ``bytes_path`` is a ``tokenizers`` file with a byte-level split (a), ``pieces_path`` a sentence-piece
-    model that adds the space itself (b); every executor must be able to read them. Special
-    tokens are plain text. Returns the id column, the token ids ``a`` and ``b``, and how many of each
-    lie in each group, ``a_sizes`` and ``b_sizes``. All four are empty for NULL and empty texts and for
-    those that the pieces do not spell exactly. Ids may be NULL or repeat. Other columns are not
-    read. An empty table gives no rows.
-    """
-    paths = (bytes_path, pieces_path)
-    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+def _aligned(rows: DataFrame, paths: tuple[str, str], range_bytes: int, then, schema: str) -> DataFrame:
+    """What ``then`` makes of the aligned texts of ``rows``; shorter ones reach it without leaving the task."""
     is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > range_bytes
-    short = rows.where(~is_long).mapInArrow(_align(paths, False), f"id long, {_FRAGMENT}")
+    align = _align(paths, False)
+    short = rows.where(~is_long).mapInArrow(lambda batches: then(align(batches)), schema)
     ranges = write_once(rows.where(is_long).mapInArrow(_ranges(range_bytes), "id long, part long, text string, skip long, take long, doc long"),
-                        f"{new_run_dir(documents.sparkSession, 'alignment')}/ranges")
+                        f"{new_run_dir(rows.sparkSession, 'alignment')}/ranges")
     most = ranges.agg(F.max("part")).first()[0]
     if most is None:
-        return short.withColumnRenamed("id", id_column)
+        return short
     fragments = ranges.repartition("id", "part").mapInArrow(_align(paths, True), f"id long, part long, spoilt boolean, {_FRAGMENT}")
     while most:
         together = F.sort_array(F.collect_list(F.struct("part", *_NAMES))).alias("fragments")
@@ -260,7 +249,26 @@ def align_tokens(documents: DataFrame, bytes_path: str, pieces_path: str, range_
     # A whole text ends at a shared border, so its last part is empty.
     ended = [F.when(F.col("spoilt"), F.array().cast("array<int>")).otherwise(F.col(c) if c in "ab" else F.slice(c, 1, F.size(c) - 1)).alias(c) for c in _NAMES]
     long = ranges.where("part = 0").select("id", "doc").join(fragments, "id").select(F.col("doc").alias("id"), *ended)
-    return short.union(long).withColumnRenamed("id", id_column)
+    return short.union(long.mapInArrow(then, schema))
+
+
+def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+
+
+def align_tokens(documents: DataFrame, bytes_path: str, pieces_path: str, range_bytes: int = RANGE_BYTES,
+                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Tokens of two tokenizers over each text with a space before it, in groups that end at the same bytes.
+
+    ``bytes_path`` is a ``tokenizers`` file with a byte-level split (a), ``pieces_path`` a sentence-piece
+    model that adds the space itself (b); every executor must be able to read them. Special
+    tokens are plain text. Returns the id column, the token ids ``a`` and ``b``, and how many of each
+    lie in each group, ``a_sizes`` and ``b_sizes``. All four are empty for NULL and empty texts and for
+    those that the pieces do not spell exactly. Ids may be NULL or repeat. Other columns are not
+    read. An empty table gives no rows.
+    """
+    rows = _texts(documents, id_column, text_column)
+    return _aligned(rows, (bytes_path, pieces_path), range_bytes, lambda batches: batches, f"id long, {_FRAGMENT}").withColumnRenamed("id", id_column)
 
 
 def _links(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -308,9 +316,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def block() -> pa.RecordBatch:
         n_groups = np.array([len(x.a_sizes) for _, x in texts])
-        joined = Fragment(*map(np.concatenate, zip(*(x for _, x in texts))))
+        joined = Fragment(*(np.concatenate(x).astype(np.int64) for x in zip(*(x for _, x in texts))))
         pair, group, weight = _links(*joined)
-        place, pairs = pd.factorize(pair)
+        pairs = np.unique(pair)
+        place = np.searchsorted(pairs, pair)
         held = np.repeat(np.arange(len(texts)), n_groups)[group] * max(len(pairs), 1) + place
         if (weight == 1).all():
             held, weight = np.unique(held, return_counts=True)
@@ -329,7 +338,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for i, *parts in zip(batch.column("id").to_pylist(), *(batch.column(c) for c in _NAMES)):
-            text = Fragment(*(x.values.to_numpy().astype(np.int64) for x in parts))
+            text = Fragment(*(x.values.to_numpy() for x in parts))
             if texts and tokens + len(text.a) > BLOCK_TOKENS:
                 yield block()
                 texts, tokens = [], 0
@@ -366,17 +375,18 @@ def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "digest"])
 
 
-def link_statistics(aligned: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def link_statistics(documents: DataFrame, bytes_path: str, pieces_path: str, range_bytes: int = RANGE_BYTES,
+                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """How usual the links between two tokenizers' tokens are in each text.
 
-    ``aligned`` comes from :func:`align_tokens`. Tokens of a group are all linked with each other. A pair
+    Texts are aligned as in :func:`align_tokens`, and tokens of a group are all linked with each other. A pair
     of ids counts in how many texts of the corpus it is linked. Returns the id column, ``n_a``, ``n_b``, ``n_groups``,
     ``n_links``, ``n_best`` (links whose count is the highest of their a token, ties included), ``count_sum`` (over all
     links) and ``digest`` (SHA-256 of the groups as ``a1,a2|b1;a3|b2``, empty without tokens). Texts without tokens have
     zeros. No rows give no rows.
     """
-    rows = aligned.select(F.col(id_column).alias("id"), *_NAMES)
-    blocks = write_once(rows.mapInArrow(_blocks, _BLOCK), f"{new_run_dir(aligned.sparkSession, 'alignment')}/blocks")
+    blocks = write_once(_aligned(_texts(documents, id_column, text_column), (bytes_path, pieces_path), range_bytes, _blocks, _BLOCK),
+                        f"{new_run_dir(documents.sparkSession, 'alignment')}/blocks")
     held = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "texts")).alias("at", "held")).select("block", "at", F.col("held.pairs").alias("pair"), "held.texts")
     counts = held.groupBy("pair").agg(F.sum("texts").alias("n"))
     most = counts.groupBy(F.shiftright("pair", 32).alias("a")).agg(F.max("n").alias("most"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailmetrics.llm import personal_data, toxicity
-from mailmetrics.llm.alignment import align_tokens, link_statistics
+from mailmetrics.llm.alignment import link_statistics
 from mailmetrics.llm.byte_pairs import decode_tokens, encode_texts
 from mailmetrics.llm.importance import importance_sample
 from mailmetrics.llm.knn import top_matches
@@ -118,8 +118,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align two tokenizers over all documents and say how usual each document's token links are."""
-    aligned = align_tokens(_table(spark, data_dir, "documents"), tokenizer_path(), tokenizer_path(name="piece_bpe_32k.model"))
-    return link_statistics(aligned).withColumnRenamed("digest", "groups_sha256")
+    links = link_statistics(_table(spark, data_dir, "documents"), tokenizer_path(), tokenizer_path(name="piece_bpe_32k.model"))
+    return links.withColumnRenamed("digest", "groups_sha256")
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

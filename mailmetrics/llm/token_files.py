@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailmetrics.llm.tokens import encode_column
+from mailmetrics.llm.tokens import encode_column, forget_pieces
 from mailmetrics.session import new_run_dir
 from mailmetrics.sources.files import write_once
 
@@ -154,6 +154,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _encode(table: Frequencies):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_pieces()
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
@@ -168,6 +169,7 @@ def _encode(table: Frequencies):
 
 def _decode(table: Frequencies):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_pieces()
         slots = symbol_slots(table)
         for batch in batches:
             for row in range(batch.num_rows):

@@ -14,7 +14,7 @@ import numpy as np
 from mailmetrics.llm.words import prefix_hashes, slices, span_hashes
 
 #: Remembered pieces; beyond that the memory starts anew, with all pieces of the slice at hand.
-MOST_PIECES = 3_000_000
+MOST_PIECES = 1_200_000
 
 _BLANK = np.isin(np.arange(256), [0x20, 0x0A])
 _PRINTABLE = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
@@ -115,6 +115,11 @@ def ends_word(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 _loaded: dict[str, PieceTokenizer] = {}
 
 
+def forget_pieces() -> None:
+    """Free the memory of tokenizers, which outlives a task, for other work in the same process."""
+    _loaded.clear()
+
+
 def encode_column(column, path: str) -> Iterator[np.ndarray]:
     """Token ids of each row of a text column; null counts as empty."""
     if path not in _loaded:

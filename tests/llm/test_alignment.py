@@ -58,7 +58,7 @@ def test_links_match_plain_loops(spark, monkeypatch, range_bytes, large):
     texts = ODD + ["".join(rng.choice(["", " ", " ", "  "]) + rng.choice(words) for _ in range(rng.randrange(80))) for _ in range(40)] + ["to and fro " * 900]
     rows = [(i if i % 9 else None, t) for i, t in enumerate([*texts, texts[20], texts[20]])]
     frame = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, a int").repartition(3)
-    got = alignment.link_statistics(alignment.align_tokens(frame, *PATHS, range_bytes=range_bytes)).collect()
+    got = alignment.link_statistics(frame, *PATHS, range_bytes=range_bytes).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, _expected(rows)))
 
 
@@ -73,4 +73,13 @@ def test_joining_fragments_is_associative():
 
 def test_no_documents(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
-    assert alignment.link_statistics(alignment.align_tokens(frame, *PATHS)).count() == 0
+    assert alignment.link_statistics(frame, *PATHS).count() == alignment.align_tokens(frame, *PATHS).count() == 0
+
+
+@pytest.mark.parametrize("range_bytes", [9, 1000])
+def test_groups_hold_all_tokens(spark, range_bytes):
+    frame = spark.createDataFrame([(1, "don't stop; 漢字 stops"), (2, None), (2, "x▁y")], "doc_id long, text string")
+    got = sorted(map(tuple, alignment.align_tokens(frame, *PATHS, range_bytes=range_bytes).collect()))
+    assert got[1:] == [(2, [], [], [], [])] * 2
+    _, a, b, a_sizes, b_sizes = got[0]
+    assert sum(a_sizes) == len(a) > len(a_sizes) == len(b_sizes) > 1 and sum(b_sizes) == len(b)
