@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from mailmetrics.operators import keys as keyops
 from mailmetrics.plans import (
-    accounts, contacts, forecast, move_update, owners, purge, quality, refresh, reports, requests,
+    accounts, charges, contacts, forecast, move_update, owners, purge, quality, refresh, reports, requests,
     restatement, seamless,
 )
 from mailmetrics.session import new_run_dir
-from mailmetrics.sources.files import stage_table, write_once
+from mailmetrics.sources.files import committed_path, stage_table, write_once
 from mailmetrics.sources.tables import load_tables
 
 AS_OF = dt.date(2024, 12, 15)
@@ -178,6 +178,20 @@ def purge_incident_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _surviving(spark, data_dir, "incident_detail")
 
 
+def purge_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows that a purge of company 44 will delete, saved whole beforehand."""
+    return purge.archive_purge(_tables(spark, data_dir, list(purge.ROW_IDS)), PURGE_IDS, new_run_dir(spark, "purge_archive"))[0]
+
+
+def restore_purged_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge the companies divisible by 7, put those divisible by 21 back, and count rows per table."""
+    t, run = _tables(spark, data_dir, list(purge.ROW_IDS)), new_run_dir(spark, "restore_purged_companies")
+    purged = t["company"].where(F.col("company_id") % 7 == 0).select("company_id")
+    archive = purge.archive_purge(t, purged, run)[1]
+    surviving = purge.surviving_tables(t, spark.read.parquet(committed_path(spark, f"{run}/keys")))
+    return purge.restore_companies(surviving, archive, purged.where(F.col("company_id") % 3 == 0), f"{run}/restored")[0]
+
+
 def purge_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company, what purging it alone would delete."""
     return purge.purge_impact(_tables(spark, data_dir, ACCOUNT_INPUTS))
@@ -227,6 +241,21 @@ def owner_errors_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.owner_errors_by_company(_tables(spark, data_dir, ["company_crid", "owner_errors"]))
 
 
+def company_error_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's monthly errors from all five error feeds."""
+    return accounts.company_error_statement(_tables(spark, data_dir, ["company_crid", *SUMMARY_INPUTS[2:]]))
+
+
+def excess_cost_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move Update cost above the allowance, charged to the owners whose errors caused it."""
+    return charges.excess_cost_chargeback(_tables(spark, data_dir, ["combined_totals", "owner_errors"]))
+
+
+def excess_cost_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same cost per company and month, with the addresses to notify."""
+    return charges.excess_cost_notices(_tables(spark, data_dir, ["company", "company_crid", "app_user", "combined_totals", "owner_errors"]))
+
+
 REPORT_FEEDS = ["combined_totals", "mailed_errors", "kul_errors", "redirect93_errors",
                 "unmatched_errors", "owner_errors"]
 

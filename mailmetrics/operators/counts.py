@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mailmetrics.functions.predicates import bucket_counts
-
 KEY = ["company_loc_id", "period"]
 FEED_COLUMNS = {"mailed_errors": "mailed", "kul_errors": "kul",
                 "redirect93_errors": "redirect93", "unmatched_errors": "unmatched"}
@@ -49,12 +47,3 @@ def error_counts(tagged: DataFrame, keys: list[str] | None = None) -> DataFrame:
     per_feed = [F.count_if(F.col("feed") == name).alias(f"{col}_rows")
                 for name, col in FEED_COLUMNS.items()]
     return tagged.groupBy(*keys).agg(*buckets, *per_feed)
-
-
-def mailed_bucket_counts(mailed: DataFrame, keys: list[str]) -> DataFrame:
-    """Payment buckets and row counts of the mailed feed per key."""
-    return mailed.groupBy(*keys).agg(F.count(F.lit(1)).alias("mailed_rows"), *bucket_counts())
-
-
-def count_by_key(df: DataFrame, keys: list[str], name: str = "rows") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -68,7 +68,8 @@ def filter_scope(df: DataFrame, periods: list[dt.date] | None = None, locations:
     """Keep rows of the given periods and locations.
 
     Periods become an ``IN`` list that reaches the Parquet scan; locations are one
-    semi-join, for which Spark picks a broadcast or a shuffle from the sizes it sees.
+    semi-join. Pass counts per location with them rather than raw feeds, which would be
+    shuffled by location where the wanted ones are too many to broadcast.
     """
     if periods is not None:
         df = df.where(F.col("period").isin(periods))

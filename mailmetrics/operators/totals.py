@@ -32,9 +32,3 @@ def first_totals_row(totals: DataFrame, with_counts: bool = False, keys: list[st
     out = totals.groupBy(*keys).agg(*aggs)
     extra = ["total_rows", "versions"] if with_counts else []
     return out.select(*keys, *[F.col(f"chosen.{c}").alias(c) for c in TOTAL_COLUMNS], *extra)
-
-
-def lookup_totals(spine: DataFrame, totals: DataFrame, columns: list[str]) -> DataFrame:
-    """Left-join the chosen totals onto the spine; NULL where a location-month has no row."""
-    chosen = first_totals_row(totals).select(*KEY, *columns)
-    return spine.join(chosen, KEY, "left")

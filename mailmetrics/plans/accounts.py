@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailmetrics.operators.counts import error_counts, tagged_feeds
+from mailmetrics.schemas import ERROR_FEEDS
+
 
 def orphan_accounts(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL parent reference matches no parent row."""
@@ -86,6 +89,32 @@ def owner_errors_by_company(tables: dict[str, DataFrame]) -> DataFrame:
                  F.min("period").alias("first_period"), F.max("period").alias("last_period")))
 
 
+def company_crids(company_crid: DataFrame) -> DataFrame:
+    """The distinct CRID strings of each company, as ``company_id`` and ``mail_owner_crid``."""
+    return company_crid.select("company_id", F.col("crid").alias("mail_owner_crid")).dropna().distinct()
+
+
+def company_error_statement(tables: dict[str, DataFrame]) -> DataFrame:
+    """Each company's errors per month from all five error feeds, through its CRIDs.
+
+    A CRID under two companies counts for both. The feeds are counted per CRID and month
+    first, so neither a busy CRID nor one that many companies share multiplies raw rows.
+    """
+    known = F.col("mail_owner_crid").isNotNull()
+    owner = ["mail_owner_crid", "period"]
+    counts = error_counts(tagged_feeds({n: tables[n].where(known) for n in ERROR_FEEDS}, keep=["mail_owner_crid"]), owner)
+    moved = tables["owner_errors"].where(known).groupBy(*owner).agg(
+        F.sum(F.coalesce(F.col("mu_error_count").cast("long"), F.lit(0).cast("long"))).alias("move_update_errors"))
+    names = {"paid": "paid", "unpaid": "unpaid", "partly_paid": "partly_paid", "kul_rows": "kul",
+             "redirect93_rows": "redirect93", "unmatched_rows": "unmatched"}
+    both = counts.select(*owner, *[F.col(c).alias(name) for c, name in names.items()]).unionByName(moved, allowMissingColumns=True)
+    figures = [*names.values(), "move_update_errors"]
+    found = (both.join(company_crids(tables["company_crid"]), "mail_owner_crid").groupBy("company_id", "period")
+             .agg(*[F.coalesce(F.sum(c), F.lit(0).cast("long")).alias(c) for c in figures]))
+    total = F.col("paid") + F.col("unpaid") + F.col("partly_paid") + F.col("redirect93") + F.col("unmatched")
+    return found.select("company_id", "period", *names.values(), total.alias("seamless_errors"), "move_update_errors")
+
+
 # DuckDB: child rows whose non-NULL parent reference dangles.
 ORPHAN_ACCOUNTS_SQL = """
 SELECT 'company_crid' AS table_name, company_crid_id AS row_id, company_id AS missing_id FROM company_crid x
@@ -129,3 +158,22 @@ SELECT c.company_id, count(*) AS owner_rows, coalesce(sum(o.mu_error_count), 0)
 FROM owner_errors o JOIN crids c ON c.crid = o.mail_owner_crid
 GROUP BY c.company_id
 """
+
+# DuckDB: errors per company and month from all five feeds.
+COMPANY_ERROR_STATEMENT_SQL = """
+WITH crids AS (SELECT DISTINCT company_id, crid FROM company_crid WHERE company_id IS NOT NULL),
+events AS (
+  SELECT mail_owner_crid AS crid, period, (statement_piece_count >= job_piece_count)::INT AS paid,
+    (statement_piece_count IS NULL OR statement_piece_count = 0)::INT AS unpaid,
+    (statement_piece_count > 0 AND statement_piece_count < job_piece_count)::INT AS partly_paid,
+    0 AS kul, 0 AS redirect93, 0 AS unmatched, 0 AS moved FROM mailed_errors
+  UNION ALL SELECT mail_owner_crid, period, 0, 0, 0, 1, 0, 0, 0 FROM kul_errors
+  UNION ALL SELECT mail_owner_crid, period, 0, 0, 0, 0, 1, 0, 0 FROM redirect93_errors
+  UNION ALL SELECT mail_owner_crid, period, 0, 0, 0, 0, 0, 1, 0 FROM unmatched_errors
+  UNION ALL SELECT mail_owner_crid, period, 0, 0, 0, 0, 0, 0, coalesce(mu_error_count, 0) FROM owner_errors)
+SELECT c.company_id, e.period, coalesce(sum(paid), 0) AS paid, sum(unpaid) AS unpaid, coalesce(sum(partly_paid), 0) AS partly_paid,
+  sum(kul) AS kul, sum(redirect93) AS redirect93, sum(unmatched) AS unmatched,
+  coalesce(sum(paid), 0) + sum(unpaid) + coalesce(sum(partly_paid), 0) + sum(redirect93) + sum(unmatched) AS seamless_errors,
+  sum(moved) AS move_update_errors
+FROM events e JOIN crids c ON c.crid = e.crid GROUP BY 1, 2
+"""

@@ -43,15 +43,14 @@ RATE = "decimal(18,8)"
 MONEY = "decimal(18,2)"
 
 
-def _inputs(spine, tables, periods, scope_locations, group, view_keys):
+def _inputs(spine, tables, periods, group, view_keys):
     if view_keys:
         views = spine.select(*group, "cutoff").distinct()
         totals = view_scope(tables["combined_totals"], views, periods)
         owners = view_scope(tables["owner_errors"], views, periods)
     else:
-        locs = spine.select("company_loc_id") if scope_locations else None
-        totals = filter_scope(tables["combined_totals"], periods, locs)
-        owners = filter_scope(tables["owner_errors"], periods, locs)
+        totals = filter_scope(tables["combined_totals"], periods)
+        owners = filter_scope(tables["owner_errors"], periods)
     chosen = first_totals_row(totals, keys=group).select(*group, F.col("move_update_eligible").alias("eligible"))
     top = (rank_owners(owners, group, TOP)
            .select(*group, F.col("owner_rank").alias("slot"), "mail_owner_crid",
@@ -60,7 +59,7 @@ def _inputs(spine, tables, periods, scope_locations, group, view_keys):
 
 
 def move_update_frames(spine: DataFrame, tables: dict[str, DataFrame], periods=None,
-                       scope_locations: bool = True, mode: str = "corrected",
+                       mode: str = "corrected",
                        keys: list[str] | None = None,
                        view_keys: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """The wide row per spine row and the five slot rows per spine row.
@@ -70,7 +69,7 @@ def move_update_frames(spine: DataFrame, tables: dict[str, DataFrame], periods=N
     """
     keys = keys or SPINE
     group = [*KEY, *(view_keys or [])]
-    chosen, totals, top = _inputs(spine, tables, periods, scope_locations, group, view_keys)
+    chosen, totals, top = _inputs(spine, tables, periods, group, view_keys)
     zero = F.lit(0).cast("long")
     wide = spine.join(chosen, group, "left").join(totals, group, "left").select(
         *keys, "eligible",
@@ -79,8 +78,6 @@ def move_update_frames(spine: DataFrame, tables: dict[str, DataFrame], periods=N
         F.coalesce("null_counts", zero).alias("null_counts"))
     top_sums = top.groupBy(*group).agg(
         F.coalesce(F.sum(F.col("mu_error_count").cast("long")), zero).alias("top_errors"),
-        F.struct(*[F.max(F.when(F.col("slot") == k, F.col("mu_error_count").isNull()))
-                   .alias(f"null_{k}") for k in range(1, TOP + 1)]).alias("slot_nulls"),
         *[F.sum(F.when(F.col("slot") == k, F.col("mu_error_count"))).cast("long").alias(f"count_{k}")
           for k in range(1, TOP + 1)])
     wide = wide.join(top_sums, group, "left")
@@ -169,8 +166,7 @@ def _slot_category(value, pct, owner):
 
 
 def move_update_summary(tables: dict[str, DataFrame], requests: DataFrame, as_of,
-                        months: int = 2, mode: str = "corrected",
-                     scope_locations: bool = True) -> DataFrame:
+                        months: int = 2, mode: str = "corrected") -> DataFrame:
     """Move Update category rows for every requested location with program 2.
 
     ``mode='as_written'`` reproduces the legacy loop: slots used only while the owner
@@ -181,7 +177,7 @@ def move_update_summary(tables: dict[str, DataFrame], requests: DataFrame, as_of
     units = summary_requests(requests, "move_update")
     spine = reporting_spine(units, as_of, months, mode)
     periods = spine_periods(as_of, months, mode)
-    wide, slots = move_update_frames(spine, tables, periods, scope_locations, mode=mode)
+    wide, slots = move_update_frames(spine, tables, periods, mode)
     return move_update_rows(wide, slots, mode)
 
 

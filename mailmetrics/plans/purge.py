@@ -146,6 +146,72 @@ def purge_company_batch(tables: dict[str, DataFrame], ids, out_path: str) -> tup
     return _with_reach(chosen, counts), committed
 
 
+# The company whose purge deletes an archived row.
+PURGED = "purged_company_id"
+ROW_IDS = {"company": "company_id", "company_crid": "company_crid_id", "incident": "incident_id",
+           "incident_document": "document_id", "incident_detail": "incident_detail_id",
+           "known_undocumented_mail": "kul_id", "app_user": "user_id"}
+
+
+def deleted_rows(tables: dict[str, DataFrame], keys: DataFrame) -> dict[str, DataFrame]:
+    """The rows that a purge of ``keys`` takes from each account table, whole, with the company that takes them."""
+    def reached(child: DataFrame, parents: DataFrame, on: str) -> DataFrame:
+        return child.join(parents, on).select(*child.columns, PURGED)
+
+    companies = keys.select("company_id", F.col("company_id").alias(PURGED)).distinct()
+    crids = keys.groupBy("company_crid_id").agg(F.min("company_id").alias(PURGED))
+    incidents = reached(tables["incident"], crids, "company_crid_id")
+    by_incident = incidents.groupBy("incident_id").agg(F.min(PURGED).alias(PURGED))
+    return {
+        "company": reached(tables["company"], companies, "company_id"),
+        "company_crid": reached(tables["company_crid"], companies, "company_id"),
+        "incident": incidents,
+        "incident_document": reached(tables["incident_document"], by_incident, "incident_id"),
+        "incident_detail": reached(tables["incident_detail"], by_incident, "incident_id"),
+        "known_undocumented_mail": reached(tables["known_undocumented_mail"], crids, "company_crid_id"),
+        "app_user": reached(tables["app_user"], crids, "company_crid_id"),
+    }
+
+
+def archive_purge(tables: dict[str, DataFrame], ids, out_path: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Save every row that a purge of ``ids`` will delete; return their list and the archive's tables.
+
+    The archive has one table per account table, with all columns and ``purged_company_id``. It is
+    committed under ``out_path`` with one marker; the account tables are not changed. With the
+    rows that survive the purge, it holds each table as it was.
+    """
+    spark, base = tables["company"].sparkSession, out_path.rstrip("/")
+    keys = stage_table(purge_keys(tables["company"], tables["company_crid"], ids_frame(spark, ids)), f"{base}/keys")
+    archive = write_tables_once(deleted_rows(tables, keys), f"{base}/archive")
+    listing = None
+    for name, rows in archive.items():
+        part = rows.select(F.lit(name).alias("table_name"), F.col(ROW_IDS[name]).cast("long").alias("row_id"), F.col(PURGED).alias("company_id"))
+        listing = part if listing is None else listing.unionByName(part)
+    return listing, archive
+
+
+def restore_companies(surviving: dict[str, DataFrame], archive: dict[str, DataFrame], ids,
+                      out_path: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Put archived rows of some purged companies back; return a report per table and the committed tables.
+
+    Rows that a table already holds again are left alone, so restoring twice changes nothing.
+    Companies that were not purged restore nothing.
+    """
+    spark = surviving["company"].sparkSession
+    chosen = ids_frame(spark, ids).where(F.col("company_id").isNotNull()).distinct().withColumnRenamed("company_id", PURGED)
+    back = {name: rows.join(chosen, PURGED, "left_semi").join(surviving[name].select(ROW_IDS[name]), ROW_IDS[name], "left_anti")
+            .select(*surviving[name].columns) for name, rows in archive.items()}
+    committed = write_tables_once({name: surviving[name].unionByName(rows) for name, rows in back.items()}, out_path)
+
+    report, none = None, F.lit(0).cast("long")
+    for name in archive:
+        counted = {"rows_purged": archive[name], "rows_restored": back[name], "rows_after": committed[name]}
+        for column, rows in counted.items():
+            part = rows.agg(F.lit(name).alias("table_name"), *[F.count(F.lit(1)).alias(c) if c == column else none.alias(c) for c in counted])
+            report = part if report is None else report.unionByName(part)
+    return report.groupBy("table_name").agg(*[F.sum(c).alias(c) for c in ("rows_purged", "rows_restored", "rows_after")]), committed
+
+
 def rewrite_directory(document: DataFrame, old: str = "Suppdoc", new: str = "SuppdocPRO") -> DataFrame:
     """Replace every exact, case-sensitive ``old`` in ``directory`` with ``new``.
 
@@ -233,3 +299,27 @@ RESTORE_DOCUMENT_DIRECTORY_SQL = """
 SELECT document_id, incident_id, replace(directory, 'SuppdocPRO', 'Suppdoc') AS directory,
   file_name, size_bytes, uploaded_at FROM incident_document
 """
+
+# DuckDB: every account row with the company whose purge would delete it, for the companies in {chosen}.
+ARCHIVE_SQL_TEMPLATE = """
+WITH keys AS (SELECT cc.company_id, cc.company_crid_id FROM company_crid cc
+  WHERE {chosen} AND EXISTS (SELECT 1 FROM company c WHERE c.company_id = cc.company_id)),
+reached AS (SELECT i.incident_id, k.company_id FROM incident i JOIN keys k USING (company_crid_id))
+SELECT 'company' AS table_name, company_id AS row_id, company_id FROM company WHERE company_id IN (SELECT company_id FROM keys)
+UNION ALL SELECT 'company_crid', company_crid_id, company_id FROM keys
+UNION ALL SELECT 'incident', incident_id, company_id FROM reached
+UNION ALL SELECT 'incident_document', d.document_id, r.company_id FROM incident_document d JOIN reached r USING (incident_id)
+UNION ALL SELECT 'incident_detail', d.incident_detail_id, r.company_id FROM incident_detail d JOIN reached r USING (incident_id)
+UNION ALL SELECT 'known_undocumented_mail', m.kul_id, k.company_id FROM known_undocumented_mail m JOIN keys k USING (company_crid_id)
+UNION ALL SELECT 'app_user', u.user_id, k.company_id FROM app_user u JOIN keys k USING (company_crid_id)
+"""
+PURGE_ARCHIVE_SQL = ARCHIVE_SQL_TEMPLATE.format(chosen="cc.company_id = 44")
+
+# DuckDB: rows per table after purging the companies divisible by 7 and restoring those divisible by 21.
+RESTORE_COMPANIES_SQL = f"""
+WITH archived AS ({ARCHIVE_SQL_TEMPLATE.format(chosen="cc.company_id % 7 = 0")}),
+sizes AS ({" UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS n FROM {name}" for name in ROW_IDS)})
+SELECT s.table_name, count(a.row_id) AS rows_purged, count(*) FILTER (WHERE a.company_id % 3 = 0) AS rows_restored,
+  any_value(s.n) - count(*) FILTER (WHERE a.company_id % 3 <> 0) AS rows_after
+FROM sizes s LEFT JOIN archived a USING (table_name) GROUP BY s.table_name
+"""

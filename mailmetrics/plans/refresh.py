@@ -28,10 +28,10 @@ PAIR = ["company_loc_id", "program_id"]
 
 
 def summary_rows(tables: dict[str, DataFrame], requests: DataFrame, as_of, months: int = 2,
-                 mode: str = "corrected", scope_locations: bool = True) -> DataFrame:
+                 mode: str = "corrected") -> DataFrame:
     """Both scorecards for the requests: program 2 to Move Update, any other to Seamless."""
-    return (seamless_summary(tables, requests, as_of, months, mode, scope_locations)
-            .unionByName(move_update_summary(tables, requests, as_of, months, mode, scope_locations)))
+    return (seamless_summary(tables, requests, as_of, months, mode)
+            .unionByName(move_update_summary(tables, requests, as_of, months, mode)))
 
 
 def requested_pairs(requests: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def location_program_units(locations: DataFrame, programs: tuple[int, ...] = (1,
 def summary_all_locations(tables: dict[str, DataFrame], as_of, out_path: str, months: int = 2) -> DataFrame:
     """Both scorecards for every location any feed knows, committed partitioned by period."""
     units = location_program_units(known_locations(tables))
-    rows = summary_rows(tables, units, as_of, months, scope_locations=False)
+    rows = summary_rows(tables, units, as_of, months)
     return write_once(rows, out_path, partition_by=["period"])
 
 

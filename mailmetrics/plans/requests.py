@@ -12,15 +12,15 @@ from mailmetrics.operators.scope import route_program
 from mailmetrics.schemas import SUMMARY_FEEDS
 
 
-def refresh_status(requests: DataFrame) -> DataFrame:
+def refresh_status(requests: DataFrame, *more: str) -> DataFrame:
     """One row per request: its branch and whether the refresh can complete.
 
     A request with a NULL program does nothing and stays ``Incomplete``; any other
-    request completes, even for a location with no data.
+    request completes, even for a location with no data. ``more`` names further columns to keep.
     """
     branch = route_program(F.col("program_id"))
     return requests.select(
-        "request_id", "company_loc_id", "program_id", branch.alias("branch"),
+        "request_id", "company_loc_id", "program_id", *more, branch.alias("branch"),
         F.when(F.col("program_id").isNull(), F.lit("Incomplete")).otherwise(F.lit("Complete")).alias("status"))
 
 

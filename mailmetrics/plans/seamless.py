@@ -35,19 +35,15 @@ COUNT_COLUMNS = ["paid", "unpaid", "partly_paid", "mailed_rows", "kul_rows",
                  "redirect93_rows", "unmatched_rows"]
 
 
-def scoped_inputs(tables: dict[str, DataFrame], names: list[str], periods=None,
-                  locations: DataFrame | None = None) -> dict[str, DataFrame]:
-    return {n: filter_scope(tables[n], periods, locations) for n in names}
-
-
 def seamless_wide(spine: DataFrame, tables: dict[str, DataFrame], periods=None,
-                  scope_locations: bool = True, mode: str = "corrected",
+                  mode: str = "corrected",
                   keys: list[str] | None = None, view_keys: list[str] | None = None) -> DataFrame:
     """One wide row per spine row with every Seamless figure.
 
-    ``periods`` (a list of dates) prunes the scans; ``scope_locations`` semi-joins the
-    feeds to the spine's locations before aggregating. With ``view_keys`` the spine
-    also carries a ``cutoff`` per view, and each view counts only rows loaded by it.
+    ``periods`` (a list of dates) prunes the scans. Feeds are counted per location and
+    month before they meet the spine, so no raw row is shuffled by location. With
+    ``view_keys`` the spine also carries a ``cutoff`` per view, and each view counts only
+    rows loaded by it.
     """
     keys = keys or SPINE
     names = ["combined_totals", *ERROR_FEEDS]
@@ -56,8 +52,7 @@ def seamless_wide(spine: DataFrame, tables: dict[str, DataFrame], periods=None,
         views = spine.select(*group, "cutoff").distinct()
         scoped = {n: view_scope(tables[n], views, periods) for n in names}
     else:
-        locs = spine.select("company_loc_id") if scope_locations else None
-        scoped = scoped_inputs(tables, names, periods, locs)
+        scoped = {n: filter_scope(tables[n], periods) for n in names}
     chosen = (first_totals_row(scoped["combined_totals"], keys=group)
               .select(*group, F.col("seamless_eligible").alias("eligible"),
                       F.col("seamless_scanned").alias("scanned")))
@@ -98,8 +93,7 @@ def seamless_rows(wide: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 
 def seamless_summary(tables: dict[str, DataFrame], requests: DataFrame, as_of,
-                     months: int = 2, mode: str = "corrected",
-                     scope_locations: bool = True) -> DataFrame:
+                     months: int = 2, mode: str = "corrected") -> DataFrame:
     """Seamless category rows for every requested (location, non-2 program) pair.
 
     ``requests`` needs ``company_loc_id`` and ``program_id``; pairs are deduplicated
@@ -110,7 +104,7 @@ def seamless_summary(tables: dict[str, DataFrame], requests: DataFrame, as_of,
     units = summary_requests(requests, "seamless")
     spine = reporting_spine(units, as_of, months, mode)
     periods = spine_periods(as_of, months, mode)
-    wide = seamless_wide(spine, tables, periods, scope_locations, mode=mode)
+    wide = seamless_wide(spine, tables, periods, mode)
     return summary_layout(seamless_rows(wide))
 
 

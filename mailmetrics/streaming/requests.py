@@ -23,6 +23,7 @@ from mailmetrics.streaming.sources import feed_stream, run_until_idle
 
 PAIR = ["company_loc_id", "program_id"]
 REQUEST = ["request_id", "requested_at"]
+STATUS_COLUMNS = ["request_id", "company_loc_id", "program_id", "requested_at", "status"]
 
 
 def latest_requests(requests: DataFrame) -> DataFrame:
@@ -65,8 +66,9 @@ def run_requests_stream(spark: SparkSession, tables: dict[str, DataFrame], landi
     status_log = ChangeLog(spark, f"{out_dir}/status")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        status_log.commit(refresh_status(batch), batch_id)
+        # A status follows its summary: a stop in between leaves requests without a status, never a false one.
         summary_log.commit(request_rows(tables, batch), batch_id)
+        status_log.commit(refresh_status(batch, "requested_at").select(*STATUS_COLUMNS), batch_id)
 
     stream = feed_stream(spark, landing, "summary_requests", max_files_per_trigger)
     run_until_idle(stream.writeStream.foreachBatch(process), checkpoint)
@@ -74,4 +76,13 @@ def run_requests_stream(spark: SparkSession, tables: dict[str, DataFrame], landi
 
 
 def request_statuses(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    return ChangeLog(spark, f"{out_dir}/status").current(["request_id"])
+    """The status of every request served so far; None before the first."""
+    statuses = ChangeLog(spark, f"{out_dir}/status").current(["request_id"])
+    return None if statuses is None else statuses.select(*STATUS_COLUMNS)
+
+
+# DuckDB: the status of every request once all are served.
+SERVED_STATUS_SQL = """
+SELECT request_id, company_loc_id, program_id, requested_at, CASE WHEN program_id IS NULL THEN 'Incomplete' ELSE 'Complete' END AS status
+FROM summary_requests
+"""

@@ -7,7 +7,7 @@ import pytest
 from helpers import assert_same_rows, duck_rows, rows_of
 from mailmetrics import jobs
 from mailmetrics.plans import (
-    accounts, contacts, move_update, purge, quality, refresh, reports, requests, restatement, seamless,
+    accounts, charges, contacts, move_update, purge, quality, refresh, reports, requests, restatement, seamless,
 )
 
 FEEDS = ["combined_totals", "mailed_errors", "kul_errors", "redirect93_errors", "unmatched_errors",
@@ -50,6 +50,11 @@ CASES = {
                                     accounts.DOCUMENT_STORAGE_BY_COMPANY_SQL, ACCOUNTS),
     "owner_errors_by_company": (jobs.owner_errors_by_company, accounts.OWNER_ERRORS_BY_COMPANY_SQL,
                                 ["company_crid", "owner_errors"]),
+    "purge_archive": (jobs.purge_archive, purge.PURGE_ARCHIVE_SQL, list(purge.ROW_IDS)),
+    "restore_purged_companies": (jobs.restore_purged_companies, purge.RESTORE_COMPANIES_SQL, list(purge.ROW_IDS)),
+    "company_error_statement": (jobs.company_error_statement, accounts.COMPANY_ERROR_STATEMENT_SQL, ["company_crid", *FEEDS]),
+    "excess_cost_chargeback": (jobs.excess_cost_chargeback, charges.EXCESS_COST_CHARGEBACK_SQL, FEEDS),
+    "excess_cost_notices": (jobs.excess_cost_notices, charges.EXCESS_COST_NOTICES_SQL, [*ACCOUNTS, "app_user", *FEEDS]),
     "chosen_totals": (jobs.chosen_totals, reports.CHOSEN_TOTALS_SQL, FEEDS),
     "seamless_scorecard_wide": (jobs.seamless_scorecard_wide, reports.SEAMLESS_SCORECARD_WIDE_SQL, FEEDS),
     "location_error_history": (jobs.location_error_history, reports.LOCATION_ERROR_HISTORY_SQL, FEEDS),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -40,7 +41,6 @@ def test_no_python_udf_and_no_pair_joins(spark, sf0001, name):
 def test_scorecard_filters_reach_the_scan(spark, sf0001):
     plan = plan_of(jobs.seamless_summary(spark, sf0001))
     assert "PushedFilters: [In(period, [2024-11-01,2024-12-01])" in plan
-    assert "In(company_loc_id" in plan
     mailed_scans = [line for line in plan.splitlines()
                     if line.startswith("ReadSchema") and "statement_piece_count" in line]
     assert len(mailed_scans) == 1
@@ -64,6 +64,20 @@ def test_move_update_filters_reach_the_scan(spark, sf0001):
     owner_scans = [line for line in plan.splitlines()
                    if line.startswith("ReadSchema") and "mu_error_count" in line]
     assert owner_scans and all("loaded_at" not in line for line in owner_scans)
-    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
-    assert len(pushed) >= len(owner_scans)
-    assert all("In(period, [2024-11-01,2024-12-01])" in line for line in pushed)
+    # The request queue has no months; every scan of a feed is cut to the wanted ones.
+    scans = [part for part in plan.split("Scan parquet")[1:] if "combined_totals" in part or "owner_errors" in part]
+    assert len(scans) >= len(owner_scans)
+    assert all("In(period, [2024-11-01,2024-12-01])" in part.split("ReadSchema")[0] for part in scans)
+
+
+@pytest.mark.parametrize("name", ["seamless_summary", "move_update_summary"])
+def test_feeds_are_reduced_before_they_are_shuffled(spark, sf0001, name):
+    """Also where no table is small enough to be broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = [line for line in plan.splitlines() if not re.search(r"- (\*\(\d+\) )?(Project|Filter|ColumnarToRow|Sort) ", line)]
+    for exchange, below in zip(lines, lines[1:]):
+        assert not ("Exchange" in exchange and "FileScan" in below and "_errors.parquet" in below), below
