@@ -18,7 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache, reduce
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -26,15 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailmetrics.llm.byte_pairs import MOST_DISTINCT, MOST_WORDS, joined_space, numbered, spread
+from mailmetrics.llm.byte_pairs import joined_space, numbered, spread
 from mailmetrics.llm.tokens import ends_word
 from mailmetrics.session import new_run_dir
 from mailmetrics.sources.files import write_once
 
 #: Longer texts are aligned in ranges of so many bytes, and so many neighbours are joined at a time.
 RANGE_BYTES, JOINED = 1 << 16, 8
-#: Words aligned together, and tokens whose links share a list of pairs.
-BATCH_WORDS, BLOCK_TOKENS = 1 << 17, 1 << 19
+#: Words aligned together, distinct words remembered, and tokens whose links share a list of pairs.
+BATCH_WORDS, MOST_DISTINCT, BLOCK_TOKENS = 1 << 17, 300_000, 1 << 18
 #: Groups with more links than this are counted by distinct pairs.
 LARGE_GROUP = 4096
 
@@ -67,6 +67,9 @@ class _Encoded(NamedTuple):
     sizes: np.ndarray
     cuts: np.ndarray
 
+    def with_more(self, more: _Encoded) -> _Encoded:
+        return _Encoded(np.append(self.ids, more.ids), np.append(self.sizes, more.sizes), np.append(self.cuts, self.cuts[-1] + more.cuts[1:]))
+
     def of(self, words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tokens of words in a row, the byte where each ends, and the row that it is in."""
         at = spread(self.cuts, words)
@@ -80,6 +83,7 @@ class Tokenizers:
     """A byte-level tokenizer (a) and a sentence-piece model (b) that starts each text with a space."""
 
     def __init__(self, bytes_path: str, pieces_path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks fill the cores already
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -165,15 +169,20 @@ def _align(paths: tuple[str, str], ranges: bool):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = Tokenizers(*paths)
         seen, rows, size = numbered(), [], 0  # words without the space before them
-
-        def finished() -> Iterator[pa.RecordBatch]:
-            a, b, bytes_of, wrong = tokenizers.encode(list(seen)) if seen else (_NO_WORDS, _NO_WORDS, *_NO_WORDS[1:])
-            first, count = 0, 0
-            for last, row in enumerate(rows, 1):
-                count += len(row[-1])
-                if count > BATCH_WORDS or last == len(rows):
-                    yield fragments(rows[first:last], a, b, bytes_of, wrong)
-                    first, count = last, 0
+        nothing = (_NO_WORDS, _NO_WORDS, np.zeros(0, np.int64), np.zeros(0, bool))
+        known = nothing
+
+        def finished() -> pa.RecordBatch:
+            nonlocal known
+            words = list(islice(seen, len(known[2]), None))
+            if words:
+                a, b, *more = tokenizers.encode(words)
+                known = (known[0].with_more(a), known[1].with_more(b), *map(np.append, known[2:], more))
+            batch = fragments(rows, *known)
+            if len(seen) > MOST_DISTINCT:
+                seen.clear()
+                known = nothing
+            return batch
 
         for batch in batches:
             more = ([batch.column(c).to_pylist() for c in ("part", "skip", "take")] if ranges else [[None] * batch.num_rows] * 3)
@@ -182,12 +191,11 @@ def _align(paths: tuple[str, str], ranges: bool):
                 words = ([] if not (text or ranges) else [w[1:] for w in _words(f" {text}")] if text[:1].isspace() or joined_space(text) else text.split(" "))
                 rows.append((key, part, skip, take, np.fromiter(map(seen.__getitem__, words), np.int32, len(words))))
                 size += len(words)
-                if size > MOST_WORDS or len(seen) > MOST_DISTINCT:
-                    yield from finished()
-                    seen.clear()
+                if size > BATCH_WORDS:
+                    yield finished()
                     rows, size = [], 0
         if rows:
-            yield from finished()
+            yield finished()
     return align
 
 
@@ -325,14 +333,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, weight = np.unique(held, return_counts=True)
         else:
             held, where = np.unique(held, return_inverse=True)
-            weight = np.bincount(where, weight, len(held)).astype(np.int64)
+            weight = np.bincount(where, weight, len(held))
         text, place = np.divmod(held, max(len(pairs), 1))
         values = {
             "block": int.from_bytes(os.urandom(8), "little", signed=True), "ids": [i for i, _ in texts],
             "n_a": [len(x.a) for _, x in texts], "n_b": [len(x.b) for _, x in texts], "n_groups": n_groups,
             "digests": [hashlib.sha256(_spell(*x)).hexdigest() if len(x.a) else "" for _, x in texts],
             "pairs": pairs, "texts": np.bincount(place, minlength=len(pairs)), "sizes": np.bincount(text, minlength=len(texts)),
-            "places": place.astype(np.int32).tobytes(), "weights": weight.astype(np.int64).tobytes()}
+            "places": place.astype(np.int32).tobytes(), "weights": weight.astype(np.int32 if weight.max(initial=0) < 1 << 31 else np.int64).tobytes()}
         kinds = dict(zip(_BLOCK_NAMES, (pa.int64(), *[pa.list_(pa.int64())] * 4, pa.list_(pa.string()), *[pa.list_(pa.int64())] * 3, pa.binary(), pa.binary())))
         return pa.record_batch([pa.array([values[k]], kinds[k]) for k in _BLOCK_NAMES], _BLOCK_NAMES)
 
@@ -358,7 +366,8 @@ def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(batch.num_rows):
             ids, n_a, n_b, n_groups, digests, sizes = (batch.column(c)[i].values for c in ("ids", "n_a", "n_b", "n_groups", "digests", "sizes"))
             place = np.frombuffer(batch.column("places")[i].as_buffer(), np.int32)
-            weight = np.frombuffer(batch.column("weights")[i].as_buffer(), np.int64)
+            weights = batch.column("weights")[i].as_buffer()
+            weight = np.frombuffer(weights, f"i{max(4, weights.size // max(1, len(place)))}").astype(np.int64)
             counts = np.zeros(int(place.max()) + 1 if len(place) else 0, np.int64)
             if len(place):
                 found = batch.column("counts")[i].values
