@@ -38,6 +38,8 @@ BANDS = 30
 BAND_SIZE = 5
 #: Shingles of one side of a block comparison.
 BLOCK_SHINGLES = 1 << 18
+#: Members of one side, which bound the matrix of their common shingles.
+BLOCK_MEMBERS = 1024
 
 
 def shingle_set(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -133,9 +135,10 @@ def _links_between(ids, labels, sets, left, least: Fraction) -> list[tuple[int,
     owner, column = owner[order], column[order]
     left, right = np.flatnonzero(left), np.arange(len(sets))
     shared = np.zeros((len(left), len(right)), np.float32)
+    width = min(int(often.sum()), 4096)
     for start in range(0, int(often.sum()), 4096):
         a, b = np.searchsorted(column, [start, start + 4096])
-        holds = np.zeros((len(sets), 4096), np.float32)
+        holds = np.zeros((len(sets), width), np.float32)
         holds[owner[a:b], column[a:b] - start] = 1
         shared += holds[left] @ holds.T
     total = sizes[left][:, None] + sizes[None, :] - shared
@@ -213,13 +216,13 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 def _links_left(members: DataFrame, sets: DataFrame, labels: DataFrame, similarity: Fraction) -> DataFrame:
     """Links inside buckets whose members the comparison with the smallest id left apart."""
     labelled = (members.join(labels, F.col("id") == F.col("node"), "left")
-                .select("bucket", "id", "center", "weight", F.coalesce("label", "id").alias("label")))
+                .select("bucket", "id", "center", "n", "weight", F.coalesce("label", "id").alias("label")))
     apart = (labelled.groupBy("bucket").agg(
         F.min(F.when(F.col("id") != F.col("center"), F.col("label"))).alias("low"),
         F.max(F.when(F.col("id") != F.col("center"), F.col("label"))).alias("high"),
         F.max(F.when(F.col("id") == F.col("center"), F.col("label"))).alias("center_label"))
         .where("low < high").select("bucket", "center_label"))
-    blocks = F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int")
+    blocks = F.ceil(F.greatest(F.col("weight") / BLOCK_SHINGLES, F.col("n") / BLOCK_MEMBERS)).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     every = F.sequence(F.lit(0), blocks - 1)
     open_members = labelled.join(apart, "bucket").withColumn("unreached", F.col("label") != F.col("center_label"))

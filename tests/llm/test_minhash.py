@@ -6,6 +6,7 @@ import random
 import re
 from fractions import Fraction
 
+from mailmetrics.llm import minhash
 from mailmetrics.llm.minhash import near_duplicates
 
 
@@ -56,3 +57,14 @@ def test_empty_table_and_repeated_rows(spark):
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
     got = near_duplicates(spark.createDataFrame([(4, "a b c")] * 2 + [(2, "a b c")], schema)).collect()
     assert sorted(tuple(r) for r in got) == [(2, 1, 2, True), (4, 1, 2, False), (4, 1, 2, False)]
+
+
+def test_short_texts_that_share_a_word_pair(spark, monkeypatch):
+    """Many small sets meet in a bucket without being alike; they are compared in blocks of few members."""
+    monkeypatch.setattr(minhash, "BLOCK_MEMBERS", 20)
+    common = [f"all the same {i}" for i in range(900)]
+    longer = [f"one two three four five six seven {'eight' if i % 2 else 'nine'} {i % 5}" for i in range(60)]
+    rows = list(enumerate(common + longer))
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates(frame, shingle_words=2, similarity=Fraction(4, 5))
+    assert sorted(tuple(r) for r in got.collect()) == _expected(rows)
