@@ -1,17 +1,21 @@
-"""Remove repeated passages by refining buckets of suffixes.
+"""Remove repeated passages by refining buckets of suffixes through the buckets of later offsets.
 
 A byte goes when some string of ``SPAN`` bytes that covers it starts anywhere else too.
-Comparing every start would take a row for each byte, so suffixes are bucketed coarsely
-first and only undecided buckets are refined:
-
-1. Each string is represented by the half-length gram in it whose hash is smallest. Equal
-   strings choose the same gram, and neighbouring strings mostly share theirs, so about
-   one start in fifty is an anchor. Anchors with the same gram share a bucket.
-2. Within a bucket, anchors are split by the text of all strings they stand for. Two that
-   agree there settle all their starts at once. That decides nearly everything inside long
-   repeats and, as lone buckets, nearly all unique text.
-3. What is left lies at the edges of repeats. There each start gets a bucket of its own,
-   by its whole string, and the same step decides those.
+Suffixes that start with the same eight bytes share a first bucket. A bucket is refined by
+the buckets that its members' later offsets are in, which tells strings of twice the length
+apart, and the refined buckets serve the next step in the same way. A bucket's id is a
+fingerprint of the ids it was refined from, so it means the same in every task and only the
+last word, how many members a bucket has, needs a shuffle. Shuffling a row for each byte
+would still be far too much, so most suffixes are decided in groups:
+
+1. Each string is represented by the half-length gram in it whose bucket id is smallest.
+   Equal strings choose the same gram, and neighbouring strings mostly share theirs, so
+   about one start in fifty is an anchor. Anchors with the same gram share a bucket.
+2. That bucket is refined by the buckets of the first and the last string an anchor stands
+   for. Two that agree there settle all their starts at once. That decides nearly everything
+   inside long repeats and, as lone buckets, nearly all unique text.
+3. What is left lies at the edges of repeats. There each start goes into the bucket of its
+   own string, and the same step decides those.
 
 Equal members of a bucket are combined before they are shuffled, and of very many unequal
 ones a single row tells the others that they exist. So no task gathers the copies of a
@@ -28,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailmetrics.llm.words import mix, prefix_hashes, slices, span_hashes
+from mailmetrics.llm.words import mix, slices
 from mailmetrics.session import new_run_dir
 from mailmetrics.sources.files import write_once
 
@@ -36,21 +40,43 @@ SPAN = 200
 #: Unequal members of a bucket in one batch, beyond which they are refined at once.
 CROWD = 64
 
-_MEMBERS = "bucket long, outer long, id long, low int, high int, weight int, members int, covered boolean, open boolean"
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_MEMBERS = "bucket long, outer long, id long, mark int, low int, high int, weight int, members int, covered boolean, open boolean"
 _NAMES = [x.split()[0] for x in _MEMBERS.split(", ")]
 
 
+def first_buckets(data: np.ndarray, length: int) -> np.ndarray:
+    """Bucket ids of the grams of up to eight bytes at every offset; different grams never share one."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    grams = np.ndarray(max(len(data) - length + 1, 0), "<u8", padded, strides=(1,))
+    return mix(grams & np.uint64((1 << 8 * length) - 1))
+
+
+def refine(ids: np.ndarray, length: int, reach: int) -> np.ndarray:
+    """Bucket ids of the strings of ``reach`` bytes at every offset, from those of ``length`` bytes.
+
+    Each step splits a bucket by the buckets its members' later offsets are in, as the step
+    before left them.
+    """
+    while length < reach:
+        later = min(length, reach - length)
+        ids = mix(ids[:-later] * _FACTOR + ids[later:])
+        length += later
+    return ids
+
+
 def anchors(data: np.ndarray, offsets: np.ndarray, span: int) -> tuple[np.ndarray, ...]:
-    """Gram hash, hash of all strings, row, first and last start (in the slice) of each anchor."""
+    """Bucket, refined bucket, row, first and last start (in the slice) of each anchor."""
     gram = (span + 1) // 2
+    shortest = min(8, gram)
     none = tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
     if len(data) < span:
         return none
-    sums = prefix_hashes(data)
-    n = len(data) - gram + 1
+    bucket = refine(first_buckets(data, shortest), shortest, gram)
+    n = len(bucket)
     place = np.arange(n, dtype=np.uint64)
     low_bits = np.uint64((1 << int(n).bit_length()) - 1)
-    lowest = (span_hashes(sums, place.astype(np.int64), place.astype(np.int64) + gram) & ~low_bits) | place
+    lowest = (bucket & ~low_bits) | place
     width, size = span - gram + 1, 1
     while 2 * size <= width:
         lowest = np.minimum(lowest[:-size], lowest[size:])
@@ -65,11 +91,15 @@ def anchors(data: np.ndarray, offsets: np.ndarray, span: int) -> tuple[np.ndarra
     first = np.flatnonzero(np.append(True, (chosen[1:] != chosen[:-1]) | (row[1:] != row[:-1])))
     last = np.append(first[1:], len(start)) - 1
     chosen, low, high = chosen[first], start[first], start[last]
-    outer = mix(span_hashes(sums, low, high + span) + (chosen - low).astype(np.uint64))
-    return span_hashes(sums, chosen, chosen + gram), outer, row[first], low, high
+    whole = refine(bucket, gram, span)
+    # The two strings overlap, so they and their distance fix all text in between.
+    distances = ((high - low) * span + chosen - low).astype(np.uint64)
+    outer = mix(mix(whole[low] * _FACTOR + whole[high]) + distances)
+    return bucket[chosen], outer, row[first], low, high
 
 
-def _combine(bucket: np.ndarray, outer: np.ndarray, ids: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
+def _combine(bucket: np.ndarray, outer: np.ndarray, ids: np.ndarray, marks: np.ndarray,
+             low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
     """Settle what one batch can, and leave one row each of what others must know.
 
     Equal members cover their starts whatever else there is. ``weight`` is how often a row's
@@ -87,8 +117,8 @@ def _combine(bucket: np.ndarray, outer: np.ndarray, ids: np.ndarray, low: np.nda
     speaks[crowded] = False
     speaks[leader[crowded[leader]]] = True
     # Settled rows move to a bucket of their own and are spread over all tasks.
-    own = mix(outer + ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + low.astype(np.uint64))
-    values = [np.where(speaks, bucket, own).view(np.int64), outer.view(np.int64), ids, low.astype(np.int32), high.astype(np.int32),
+    own = mix(outer + ids.astype(np.uint64) * _FACTOR + low.astype(np.uint64))
+    values = [np.where(speaks, bucket, own).view(np.int64), outer.view(np.int64), ids, marks, low.astype(np.int32), high.astype(np.int32),
               np.where(speaks, np.where(covered, 2, 1), 0).astype(np.int32),
               np.where(speaks, np.where(crowded, 2, 1), 0).astype(np.int32), covered, crowded]
     return pa.record_batch([pa.array(v) for v in values], _NAMES)
@@ -97,36 +127,47 @@ def _combine(bucket: np.ndarray, outer: np.ndarray, ids: np.ndarray, low: np.nda
 def _anchor_rows(span: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch.column("id").to_numpy(), []
+            ids, marks, found = batch.column("id").to_numpy(), batch.column("mark").to_numpy(), []
             for first, data, offsets in slices(batch.column("text")):
                 bucket, outer, row, low, high = anchors(data, offsets, span)
-                found.append((bucket, outer, ids[first + row], low - offsets[row], high - offsets[row]))
+                found.append((bucket, outer, ids[first + row], marks[first + row], low - offsets[row], high - offsets[row]))
             if found:
                 yield _combine(*map(np.concatenate, zip(*found)))
     return rows
 
 
 def _start_rows(span: int):
-    """A row for every undecided start, by its whole string."""
+    """A row for every undecided start, in the bucket of its own string."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        length = min(8, span)
         for batch in batches:
-            found = []
-            for text, i, ranges in zip(batch.column("text"), batch.column("id").to_pylist(), batch.column("ranges")):
-                sums = prefix_hashes(np.frombuffer(text.as_buffer(), np.uint8))
-                start = _starts(ranges)
-                found.append((span_hashes(sums, start, start + span), np.full(len(start), i), start))
-                if sum(len(x[0]) for x in found) > 500_000:
-                    bucket, ids, start = map(np.concatenate, zip(*found))
-                    yield _combine(bucket, bucket, ids, start, start)
-                    found = []
+            ids, marks, ranges = batch.column("id").to_numpy(), batch.column("mark").to_numpy(), batch.column("ranges")
+            cuts = ranges.offsets.to_numpy()
+            lows, highs = (ranges.values.field(k).to_numpy().astype(np.int64) for k in ("low", "high"))
+            found, size = [], 0
+            for first, data, offsets in slices(batch.column("text")):
+                cut = cuts[first:first + len(offsets)]
+                base = np.repeat(offsets[:-1], np.diff(cut))
+                start = _starts(lows[cut[0]:cut[-1]] + base, highs[cut[0]:cut[-1]] + base)
+                row = np.searchsorted(offsets, start, "right") - 1
+                bucket = refine(first_buckets(data, length), length, span)[start]
+                found.append((bucket, ids[first + row], marks[first + row], start - offsets[row]))
+                size += len(start)
+                if size > 500_000:
+                    yield _own_buckets(found)
+                    found, size = [], 0
             if found:
-                bucket, ids, start = map(np.concatenate, zip(*found))
-                yield _combine(bucket, bucket, ids, start, start)
+                yield _own_buckets(found)
     return rows
 
 
-def _starts(ranges: pa.ListScalar) -> np.ndarray:
-    low, high = (ranges.values.field(k).to_numpy().astype(np.int64) for k in ("low", "high"))
+def _own_buckets(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    bucket, ids, marks, start = map(np.concatenate, zip(*found))
+    return _combine(bucket, bucket, ids, marks, start, start)
+
+
+def _starts(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Every start of some ranges, once."""
     sizes = high - low + 1
     return np.unique(np.repeat(low - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum()))
 
@@ -137,13 +178,13 @@ def _share(rows: DataFrame) -> DataFrame:
     same, bucket = Window.partitionBy("bucket", "outer"), Window.partitionBy("bucket")
     asks = F.col("weight") > 0
     rows = rows.withColumns({"times": F.sum("weight").over(same),
-                             "place": F.row_number().over(same.orderBy("id", "low"))})
+                             "place": F.row_number().over(same.orderBy("id", "mark", "low"))})
     rows = rows.withColumns({"together": F.sum("members").over(bucket), "fewest": F.min("times").over(bucket),
                              "crowded": F.max("open").over(bucket)})
     again = asks & (F.col("times") > 1)
     # One of each group of equal members stands witness for those that have none, also for a crowd's.
     refine = asks & ((F.col("fewest") == 1) | F.col("crowded")) & (F.col("together") > 1) & ((F.col("times") == 1) | (F.col("place") == 1))
-    return rows.select("id", "low", "high", (F.col("covered") | again).alias("covered"), (F.col("open") | refine).alias("open"))
+    return rows.select("id", "mark", "low", "high", (F.col("covered") | again).alias("covered"), (F.col("open") | refine).alias("open"))
 
 
 def _cut(span: int):
@@ -175,22 +216,25 @@ def remove_repeats(documents: DataFrame, span: int = SPAN, id_column: str = "doc
     All copies go, the first included; strings are judged on the input. Returns per row the
     id, ``n_bytes`` (UTF-8), ``removed`` (``start`` and ``end`` byte of each maximal run),
     ``kept`` (the other bytes, joined; a cut may fall inside a character) and their
-    ``kept_sha256``. A NULL text counts as empty, and a text shorter than ``span`` stays whole. Ids
-    should be unique; equal rows repeat each other. Other columns are not read. An empty
+    ``kept_sha256``. A NULL text counts as empty, and a text shorter than ``span`` stays whole.
+    Rows may share an id or have none; each is judged as a document, so equal rows repeat each other. Other columns are not read. An empty
     table gives no rows.
     """
     # An id that cannot be NULL keeps both joins below on the same rows, so they share one shuffle of the texts.
     key = F.coalesce(F.col(id_column).cast("long"), F.lit(-1 << 63)).alias("id")
-    texts = documents.select(key, F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
+    # Tells the texts of rows with the same id apart.
+    mark = F.hash(F.coalesce(F.col(text_column), F.lit(""))).alias("mark")
+    texts = documents.select(key, mark, F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
     ranges = write_once(_share(
-        documents.select(key, F.col(text_column).alias("text")).mapInArrow(_anchor_rows(span), _MEMBERS))
+        documents.select(key, mark, F.col(text_column).alias("text")).mapInArrow(_anchor_rows(span), _MEMBERS))
         .where("covered or open"), f"{new_run_dir(documents.sparkSession, 'repeats')}/ranges")
 
     def grouped(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+        return rows.groupBy("id", "mark").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
 
-    starts = texts.join(grouped(ranges.where("open")), "id").select("id", "text", "ranges").mapInArrow(_start_rows(span), _MEMBERS)
-    covered = ranges.where("covered").select("id", "low", "high").union(_share(starts).where("covered").select("id", "low", "high"))
-    return (texts.join(grouped(covered), "id", "left").select("id", "text", "ranges")
+    row, place = ["id", "mark"], ["id", "mark", "low", "high"]
+    starts = texts.join(grouped(ranges.where("open")), row).select(*row, "text", "ranges").mapInArrow(_start_rows(span), _MEMBERS)
+    covered = ranges.where("covered").select(*place).union(_share(starts).where("covered").select(*place))
+    return (texts.join(grouped(covered), row, "left").select("id", "text", "ranges")
             .mapInArrow(_cut(span), "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary, kept_sha256 string")
             .select(F.when(F.col("id") > (-1 << 63), F.col("id")).alias(id_column), "n_bytes", "removed", "kept", "kept_sha256"))

@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from mailmetrics.llm import repeats
@@ -62,3 +63,23 @@ def test_equal_rows_and_empty_table(spark):
     frame = spark.createDataFrame([(1, "q" * 50 + "r" * 200)] * 2, "doc_id long, text string")
     assert [(r.n_bytes, r.kept) for r in repeats.remove_repeats(frame).collect()] == [(250, b"")] * 2
     assert repeats.remove_repeats(frame.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_documents_of_their_own(spark):
+    rng = random.Random(5)
+    own = lambda n: "".join(rng.choices("abcdefghij", k=n))
+    passage = own(230)
+    rows = [(7, own(900) + passage + own(90)), (7, passage + own(10)), (7, own(300)), (None, own(40) + passage), (None, own(5)), (8, own(400))]
+    got = {(r.doc_id, r.n_bytes): r.kept.decode() for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    # A start shared by chance just before or after the passage would belong to it too.
+    assert {k: len(v) for k, v in got.items()} == {(i, len(t)): len(t.replace(passage, "")) for i, t in rows}
+
+
+def test_buckets_of_later_offsets_tell_strings_apart():
+    rng = random.Random(9)
+    data = np.array(rng.choices(b"ab", k=4000), np.uint8)
+    first = repeats.first_buckets(data, 3)
+    for reach in (3, 5, 12):
+        ids = repeats.refine(first, 3, reach)
+        text = [data[i:i + reach].tobytes() for i in range(len(data) - reach + 1)]
+        assert len(ids) == len(text) and len(set(zip(ids.tolist(), text))) == len(set(text)) == len(set(ids.tolist()))
