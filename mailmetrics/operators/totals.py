@@ -9,7 +9,8 @@ KEY = ["company_loc_id", "period"]
 TOTAL_COLUMNS = ["seamless_eligible", "seamless_scanned", "move_update_eligible"]
 
 
-def _nulls_last(cols: list[str]):
+def nulls_last(cols: list[str]):
+    """A struct whose minimum is the lowest row by ``cols``, with NULLs after all values."""
     parts = []
     for c in cols:
         parts += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c)]
@@ -25,7 +26,7 @@ def first_totals_row(totals: DataFrame, with_counts: bool = False, keys: list[st
     ``total_rows`` and ``versions`` (distinct value triples, NULL equal to NULL).
     """
     keys = keys or KEY
-    aggs = [F.min(_nulls_last(TOTAL_COLUMNS)).alias("chosen")]
+    aggs = [F.min(nulls_last(TOTAL_COLUMNS)).alias("chosen")]
     if with_counts:
         aggs += [F.count(F.lit(1)).alias("total_rows"),
                  F.count_distinct(F.struct(*TOTAL_COLUMNS)).alias("versions")]

@@ -69,7 +69,14 @@ def move_update_frames(spine: DataFrame, tables: dict[str, DataFrame], periods=N
     """
     keys = keys or SPINE
     group = [*KEY, *(view_keys or [])]
-    chosen, totals, top = _inputs(spine, tables, periods, group, view_keys)
+    return move_update_figures(spine, *_inputs(spine, tables, periods, group, view_keys), mode, keys, group)
+
+
+def move_update_figures(spine: DataFrame, chosen: DataFrame, totals: DataFrame, top: DataFrame,
+                        mode: str = "corrected", keys: list[str] | None = None,
+                        group: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The wide and slot rows from the chosen totals, owner totals and top owner rows per ``group``."""
+    keys, group = keys or SPINE, group or KEY
     zero = F.lit(0).cast("long")
     wide = spine.join(chosen, group, "left").join(totals, group, "left").select(
         *keys, "eligible",

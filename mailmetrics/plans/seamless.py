@@ -57,6 +57,13 @@ def seamless_wide(spine: DataFrame, tables: dict[str, DataFrame], periods=None,
               .select(*group, F.col("seamless_eligible").alias("eligible"),
                       F.col("seamless_scanned").alias("scanned")))
     counts = error_counts(tagged_feeds({n: scoped[n] for n in ERROR_FEEDS}, keep=view_keys), keys=group)
+    return seamless_figures(spine, chosen, counts, mode, keys, group)
+
+
+def seamless_figures(spine: DataFrame, chosen: DataFrame, counts: DataFrame, mode: str = "corrected",
+                     keys: list[str] | None = None, group: list[str] | None = None) -> DataFrame:
+    """The wide rows from one row per ``group`` of chosen totals and one of error counts."""
+    keys, group = keys or SPINE, group or KEY
     wide = spine.join(chosen, group, "left").join(counts, group, "left")
     zero = F.lit(0).cast("long")
     wide = wide.select(*keys, "eligible", "scanned",

@@ -90,11 +90,22 @@ class ChangeLog:
         ids = [i for i, _ in self._committed(self.path, "batch=")]
         return max(ids) if ids else None
 
-    def commit_keyed(self, rows: DataFrame, batch_id: int, keys: list[str]) -> None:
+    def committed(self, batch_id: int) -> DataFrame | None:
+        """The rows of a micro-batch, if it has been committed."""
+        path = committed_path(self.spark, self.batch_path(batch_id))
+        return None if path is None else self.spark.read.parquet(path)
+
+    def before(self, batch_id: int, keys: list[str]) -> DataFrame | None:
+        """The latest row per key as it was before a micro-batch that is not yet committed."""
+        latest = self._latest(keys, None, batch_id - 1)
+        return None if latest is None else latest.drop(BATCH)
+
+    def commit_keyed(self, rows: DataFrame, batch_id: int, keys: list[str]) -> DataFrame:
         """Commit a micro-batch of keyed rows and compact on every ``COMPACT_EVERY``-th batch."""
-        self.commit(rows, batch_id)
+        rows = self.commit(rows, batch_id)
         if (batch_id + 1) % COMPACT_EVERY == 0:
             self.compact(keys, batch_id)
+        return rows
 
     def compact(self, keys: list[str], upto: int) -> None:
         """Fold every committed batch up to ``upto`` into one snapshot, committed once."""

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal as D
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helpers import make_df, rows_of
@@ -15,7 +17,7 @@ from mailmetrics.plans.requests import known_locations
 from mailmetrics.schemas import ERROR_FEEDS, SUMMARY_FEEDS
 from mailmetrics.sources.tables import load_tables
 from mailmetrics.streaming.counts import run_error_stream_counts
-from mailmetrics.streaming.incremental import run_incremental_summary
+from mailmetrics.streaming.incremental import IncrementalSummary, envelope, run_incremental_summary
 from mailmetrics.streaming.requests import request_statuses, run_requests_stream
 from mailmetrics.streaming.totals import run_totals_merge
 
@@ -79,6 +81,27 @@ def test_incremental_summary_survives_a_restart(spark, feeds, split_at, tmp_path
     assert rows_of(result) == rows_of(expected)
 
 
+def test_history_is_kept_without_the_feeds_that_came_before(spark, tmp_path):
+    """A late row and an empty arrival are merged with the kept figures alone."""
+    june, july = dt.date(2024, 6, 1), dt.date(2024, 7, 1)
+    owner = lambda crid, n: dict(company_loc_id=1, period=june, mail_owner_crid=crid, mail_owner_name=crid, mu_error_count=n)
+    first = {n: make_df(spark, n, []) for n in SUMMARY_FEEDS}
+    first["combined_totals"] = make_df(spark, "combined_totals", [
+        dict(company_loc_id=1, period=june, seamless_eligible=D("100"), move_update_eligible=D("100"))])
+    first["owner_errors"] = make_df(spark, "owner_errors", [owner("a", 1), owner("b", None), *[owner(c, 4) for c in "cdef"]])
+    second = {**first, "combined_totals": make_df(spark, "combined_totals", [
+        dict(company_loc_id=1, period=june, seamless_eligible=D("90"), move_update_eligible=None)]),
+        "owner_errors": make_df(spark, "owner_errors", [owner("z", 9), owner("c", 4)])}
+    job = IncrementalSummary(spark, str(tmp_path / "out"), june, july)
+    batches = [first, {n: df.limit(0) for n, df in first.items()}, second]
+    for batch_id, feeds in enumerate([*batches, second]):
+        rows = reduce(DataFrame.unionByName, [envelope(n, df) for n, df in feeds.items()])
+        job.process(rows, min(batch_id, 2))  # the last one is a repeat after a restart
+    landed = {n: first[n].unionByName(second[n]) if n in ("combined_totals", "owner_errors") else first[n] for n in first}
+    expected = backfill_rows(landed, known_locations(landed), [june, july])
+    assert rows_of(job.current()) == rows_of(expected)
+
+
 def test_request_stream_sees_feeds_as_of_each_request(spark, tmp_path):
     june, july = dt.date(2024, 6, 1), dt.date(2024, 7, 1)
     early, late = dt.datetime(2024, 6, 10), dt.datetime(2024, 7, 2)
