@@ -230,3 +230,38 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     table = Frequencies(np.frombuffer(row.symbols, np.uint32), np.frombuffer(row.frequencies, np.uint32), row.bits)
     return spark.read.parquet(f"{path}/blocks").mapInArrow(
         _decode(table), "doc_id long, start long, n_tokens long, ids binary")
+
+
+def _decode_range(table: Frequencies, first: int, end: int):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_pieces()
+        slots = symbol_slots(table)
+        for batch in batches:
+            for row in range(batch.num_rows):
+                start, size, words, states, places = (batch.column(c)[row] for c in ("start", "size", "words", "states", "places"))
+                start, size = start.as_py(), size.as_py()
+                low, high = max(first - start, 0), min(end - start, size)
+                lanes = min(LANES, size)
+                checkpoint = low // lanes // CHECKPOINT_STEPS
+                skipped = checkpoint * CHECKPOINT_STEPS * lanes
+                ids = decode_block(np.frombuffer(words.as_buffer(), np.uint32), np.frombuffer(states.as_buffer(), np.uint64),
+                                   places.values.to_numpy(), size, table, slots, checkpoint, -(-(high - skipped) // lanes))
+                yield pa.record_batch([pa.array([start + low]), pa.array([ids[low - skipped:high - skipped].tobytes()])], ["start", "ids"])
+    return decode
+
+
+def read_token_range(spark: SparkSession, path: str, first: int, end: int) -> DataFrame:
+    """Ids of a token corpus from place ``first`` up to, not including, ``end``.
+
+    Returns a row for each block that the range meets: ``start``, the place of its first id
+    returned, and ``ids`` as in :func:`read_tokens`. Decoding starts at the last checkpoint
+    before the range and stops at its end, so the checksum, which is of whole blocks, is not
+    compared. Places outside the corpus hold nothing.
+    """
+    row = spark.read.parquet(f"{path}/frequencies").first()
+    table = Frequencies(np.frombuffer(row.symbols, np.uint32), np.frombuffer(row.frequencies, np.uint32), row.bits)
+    size = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)
+    first = max(first, 0)
+    blocks = (spark.read.parquet(f"{path}/blocks").where((F.col("start") < end) & (first < end))
+              .select("start", size.alias("size"), "words", "states", "places").where(F.col("start") + F.col("size") > first))
+    return blocks.mapInArrow(_decode_range(table, first, end), "start long, ids binary")

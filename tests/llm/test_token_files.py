@@ -33,6 +33,22 @@ def test_documents_come_back_in_order(spark, tmp_path):
         start += len(ids)
 
 
+def test_ranges_start_and_end_anywhere(spark, tmp_path):
+    rows = [(i, f"{i} " + "one two three " * n) for i, n in enumerate([5, 200_000, 0, 40, 90_000, 7])]
+    path = str(tmp_path / "corpus")
+    files.write_tokens(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), path, TOKENIZER, 2)
+    whole = np.concatenate([np.frombuffer(r.ids, "<u4") for r in sorted(files.read_tokens(spark, path).collect())])
+    n = len(whole)
+    assert n > 2 * files.CHECKPOINT_STEPS * files.LANES
+    for first, end in ((0, n), (0, 1), (n - 1, n + 9), (262_143, 262_145), (300_001, 300_700), (590_000, 640_000), (-5, 3), (7, 7), (9, 2), (n, n + 1)):
+        found, at = sorted(files.read_token_range(spark, path, first, end).collect()), max(first, 0)
+        for r in found:
+            assert r.start == at
+            at += len(r.ids) // 4
+        got = b"".join(bytes(r.ids) for r in found)
+        assert got == whole[max(first, 0):max(end, 0)].tobytes()
+
+
 def test_a_text_with_more_pieces_than_are_remembered(monkeypatch):
     monkeypatch.setattr(tokens, "MOST_PIECES", 50)
     encoder = tokens.PieceTokenizer(TOKENIZER)
